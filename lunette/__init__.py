@@ -10,3 +10,15 @@ Every job is a function over DataFrames; paths are always arguments.
 
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers need not have it installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
