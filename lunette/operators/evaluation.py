@@ -79,8 +79,9 @@ def mine(scored: DataFrame, mode: str = "semi-hard", margin: float = 0.3, batch_
     if mode != "semi-hard":
         raise ValueError(f"unknown mining mode {mode}")
     mask = (F.col("dp") < F.col("dn")) & (F.col("dn") < F.col("dp") + margin)
-    any_in_batch = F.max(mask.cast("int")).over(Window.partitionBy(batch_col))
-    return scored.where(mask | (any_in_batch == 0))
+    flagged = scored.withColumn("_keep", mask).withColumn(
+        "_any", F.max(F.col("_keep").cast("int")).over(Window.partitionBy(batch_col)))
+    return flagged.where(F.col("_keep") | (F.col("_any") == 0)).drop("_keep", "_any")
 
 
 def epoch_loss(scored: DataFrame, margin: float = 0.3, batch_col: str = "batch") -> DataFrame:
