@@ -20,7 +20,10 @@ WS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE_CHARS) + "]"
 # trailing ';' in the key: "amp" -> "&".
 _NAMED_REFERENCES = {name[:-1]: text for name, text in html.entities.html5.items() if name.endswith(";")}
 
-_REF_PATTERN = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+# Names that HTML also accepts without the closing ';' (legacy references such as "&amp").
+_LEGACY_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=lambda n: (-len(n), n))
+_REF_PATTERN = (r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;|(?:"
+                + "|".join(_LEGACY_NAMES) + "))")
 _TAG_PATTERN = r"<[^>]*>"
 
 
@@ -64,8 +67,7 @@ def _named_reference(name: Column) -> Column:
 
 
 def _decode_reference(ref: Column) -> Column:
-    body = F.substring(ref, 2, 1 << 30)
-    body = F.substring(body, 1, F.length(body) - 1)
+    body = F.regexp_replace(F.substring(ref, 2, 1 << 30), ";$", "")
     is_hex = F.lower(F.substring(body, 1, 2)) == "#x"
     is_dec = F.substring(body, 1, 1) == "#"
     hex_cp = F.conv(F.substring(body, 3, 1 << 30), 16, 10).cast("long")

@@ -125,3 +125,11 @@ def ingest_counts_per_run(spark: SparkSession, tables: str) -> DataFrame:
     # One row per crawl run: a single ordered window over this small result is fine.
     running = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
     return per_run.select("run_id", "rows_added", F.sum("rows_added").over(running).cast("long").alias("total_after"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) for rows added per crawl run and the running total.
+INGEST_COUNTS_SQL = """
+SELECT run_id, count(*) AS rows_added,
+       sum(count(*)) OVER (ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_after
+FROM lens_staging GROUP BY run_id
+"""

@@ -177,3 +177,26 @@ def match_logged_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return requests.select("query_id").join(best, "query_id", "left").select(
         F.col("query_id").alias("seq"), F.coalesce(F.col("label"), F.lit("unknown")).alias("predicted_label"),
         F.coalesce(F.col("score"), F.lit(0.0)).alias("confidence"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the size and signature status of each image.
+VALIDATE_IMAGE_BLOBS_SQL = """
+SELECT image_id, coalesce(octet_length(content), 0) AS byte_size,
+       CASE WHEN coalesce(octet_length(content), 0) > 5242880 THEN 'FILE_TOO_LARGE'
+            WHEN starts_with(hex(content), 'FFD8FF') OR starts_with(hex(content), '89504E47') THEN 'OK'
+            ELSE 'INVALID_FILE_TYPE' END AS status
+FROM engraving_images
+"""
+
+# Reference SQL for exact cosine top-5 of test vectors against train vectors of the same model.
+COSINE_TOP_K_SQL = """
+WITH q AS (SELECT ref_id, model, embedding::DOUBLE[] AS e FROM engraving_vectors WHERE split = 'test'),
+     g AS (SELECT ref_id, label, model, embedding::DOUBLE[] AS e FROM engraving_vectors WHERE split = 'train'),
+     s AS (SELECT q.ref_id AS query_id, g.ref_id, g.label,
+                  CASE WHEN list_dot_product(q.e, q.e) = 0 OR list_dot_product(g.e, g.e) = 0 THEN 0.0
+                       ELSE list_dot_product(q.e, g.e) / (sqrt(list_dot_product(q.e, q.e))
+                            * sqrt(list_dot_product(g.e, g.e))) END AS score
+           FROM q JOIN g ON q.model = g.model),
+     r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, ref_id) AS rank FROM s)
+SELECT query_id, rank, ref_id, label, score FROM r WHERE rank <= 5
+"""
