@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lunette.operators import catalog as cat
 from lunette.operators import cleaning
+from lunette.operators.extract import extract_listing_rows as extract
+from lunette.operators.extract import stage_rows
 from lunette.session import new_run_dir, new_run_name
 from lunette.sources.catalog_store import commit_run
 from lunette.sources.tables import read_table, write_table
@@ -133,3 +135,27 @@ SELECT run_id, count(*) AS rows_added,
        sum(count(*)) OVER (ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_after
 FROM lens_staging GROUP BY run_id
 """
+
+
+def extract_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw lens rows of every stored listing page, one per listing block."""
+    return extract(read_table(spark, tables, "listing_pages"))
+
+
+def stage_listing_rows(spark: SparkSession, tables: str, staging_root: str | None = None) -> DataFrame:
+    """Append one crawl run's extracted rows to staging, above the stored highest id and run id."""
+    stored = _staging(spark, tables, ["id", "run_id"]).agg(F.max("id").alias("id"), F.max("run_id").alias("run")).first()
+    rows = extract_listing_rows(spark, tables)
+    staged = stage_rows(rows, (stored["id"] or 0) + 1, (stored["run"] or 0) + 1)
+    target = staging_root or new_run_dir(spark, "staging")
+    staged.write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def rebuild_catalog_from_pages(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Stored pages to staging, then the whole catalogue rebuilt and published; table sizes reported."""
+    run_dir = f"{root.rstrip('/')}/{new_run_name()}" if root else new_run_dir(spark, "catalog_from_pages")
+    staged_path = f"{run_dir}/_staging"
+    stage_rows(extract(read_table(spark, tables, "listing_pages")), 1, 1).write.mode("overwrite").parquet(staged_path)
+    paths = publish_catalog_tables(spark.read.parquet(staged_path), run_dir)
+    return published_counts(spark, paths)
