@@ -200,3 +200,21 @@ WITH q AS (SELECT ref_id, model, embedding::DOUBLE[] AS e FROM engraving_vectors
      r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, ref_id) AS rank FROM s)
 SELECT query_id, rank, ref_id, label, score FROM r WHERE rank <= 5
 """
+
+# Reference SQL for class-vote search: class sums over the whole gallery, best 5 classes, their best 3 rows,
+# best 5 of those.
+VOTE_SEARCH_SQL = """
+WITH q AS (SELECT ref_id, model, embedding::DOUBLE[] AS e FROM engraving_vectors WHERE split = 'test'),
+     g AS (SELECT ref_id, label, model, embedding::DOUBLE[] AS e FROM engraving_vectors WHERE split = 'train'),
+     p AS (SELECT q.ref_id AS query_id, g.ref_id, g.label, exp(-1.5 * list_distance(q.e, g.e)) AS s
+           FROM q JOIN g ON q.model = g.model),
+     w AS (SELECT query_id, ref_id, label, CASE WHEN s > 0.5 THEN pow(s, 2) ELSE pow(s, 3) END AS w FROM p),
+     c AS (SELECT query_id, label, sum(w) AS cs FROM w GROUP BY query_id, label),
+     tc AS (SELECT query_id, label FROM (
+              SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY cs DESC, label) AS r FROM c) WHERE r <= 5),
+     tr AS (SELECT * FROM (
+              SELECT w.*, row_number() OVER (PARTITION BY w.query_id, w.label ORDER BY w.w DESC, w.ref_id) AS r
+              FROM w JOIN tc ON w.query_id = tc.query_id AND w.label = tc.label) WHERE r <= 3),
+     f AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY w DESC, ref_id) AS rank FROM tr)
+SELECT query_id, rank, ref_id, label, w AS score FROM f WHERE rank <= 5
+"""
