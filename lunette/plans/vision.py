@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lunette.operators import evaluation, images, sampling, vectors
+from lunette.operators.ann import approx_cosine_top_k as approx
 from lunette.session import new_run_dir
 from lunette.sources.tables import read_table
 
@@ -218,3 +219,9 @@ WITH q AS (SELECT ref_id, model, embedding::DOUBLE[] AS e FROM engraving_vectors
      f AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY w DESC, ref_id) AS rank FROM tr)
 SELECT query_id, rank, ref_id, label, w AS score FROM f WHERE rank <= 5
 """
+
+
+def approx_cosine_top_k(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Approximate top-k cosine search of test vectors with a calibrated recall."""
+    queries, gallery = _test_and_train(spark, tables)
+    return approx(queries.drop("true_label"), gallery, k)
