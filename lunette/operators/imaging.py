@@ -1,0 +1,312 @@
+"""Image-table jobs: upscaling, model input preparation, query variants, augmentation, embedding.
+
+Each job keeps Spark in charge of the rows: fan-out (variants, augmented
+copies) is an ``explode``, random parameters are seeded hash columns, and only
+the pixel arithmetic runs in ``mapInPandas`` over Arrow batches. Unreadable
+files give a null result with an ``error`` instead of failing the job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lunette.functions.hashing import uniform
+from lunette.functions.paths import file_stem
+from lunette.operators import pixels as px
+
+UNREADABLE = "UNREADABLE_IMAGE"
+
+
+def _decoded(content) -> np.ndarray | None:
+    return px.decode_png(bytes(content)) if content is not None else None
+
+
+def upscale_images(images: DataFrame, factor: int = 2) -> DataFrame:
+    """RGBA PNG of each image with both sides multiplied by ``factor`` (Lanczos resampling)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out, errors, widths, heights = [], [], [], []
+            for content in pdf["content"]:
+                img = _decoded(content)
+                if img is None:
+                    out.append(None)
+                    errors.append(UNREADABLE)
+                    widths.append(None)
+                    heights.append(None)
+                    continue
+                rgba = px.to_rgba(img).astype(np.float64)
+                h, w = rgba.shape[:2]
+                big = px.to_uint8(px.resize(rgba, h * factor, w * factor, "lanczos"))
+                out.append(px.encode_png(big))
+                errors.append(None)
+                widths.append(w * factor)
+                heights.append(h * factor)
+            yield pd.DataFrame({"image_id": pdf["image_id"], "path": pdf["path"], "width": widths,
+                                "height": heights, "content": out, "error": errors})
+    schema = "image_id long, path string, width int, height int, content binary, error string"
+    return images.select("image_id", "path", "content").mapInPandas(run, schema)
+
+
+def _tensor_job(images: DataFrame, prepare: Callable[[np.ndarray], np.ndarray], keep: list[str]) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            tensors, errors = [], []
+            for content in pdf["content"]:
+                img = _decoded(content)
+                if img is None:
+                    tensors.append(None)
+                    errors.append(UNREADABLE)
+                else:
+                    tensors.append(prepare(px.to_gray(img)).astype(np.float32).ravel())
+                    errors.append(None)
+            out = pdf[keep].copy()
+            out["tensor"] = tensors
+            out["error"] = errors
+            yield out
+    fields = {f.name: f.dataType.simpleString() for f in images.schema.fields}
+    schema = ", ".join(f"{c} {fields[c]}" for c in keep) + ", tensor array<float>, error string"
+    return images.select(*keep, "content").mapInPandas(run, schema)
+
+
+def prepare_images(images: DataFrame, size: int = 224, keep: list[str] | None = None) -> DataFrame:
+    """Flat ``size`` x ``size`` grayscale tensors scaled to [-1, 1]: (x/255 - 0.5) / 0.5."""
+    def prepare(gray: np.ndarray) -> np.ndarray:
+        return (px.resize(gray, size, size, "linear") / 255.0 - 0.5) / 0.5
+    return _tensor_job(images, prepare, keep or ["image_id", "path"])
+
+
+def prepare_sketches(images: DataFrame, size: int = 64, keep: list[str] | None = None) -> DataFrame:
+    """Flat ``size`` x ``size`` tensors of drawings: 3x3 Gaussian blur, equalisation, resize, x/255."""
+    def prepare(gray: np.ndarray) -> np.ndarray:
+        flat = px.equalize(px.gaussian_blur(px.to_uint8(gray).astype(np.float64), 3))
+        return px.resize(flat, size, size, "linear") / 255.0
+    return _tensor_job(images, prepare, keep or ["image_id", "path"])
+
+
+VARIANTS = ("original", "rotate_plus_5", "rotate_minus_5", "shift_3_3", "dilate_2x2", "erode_2x2")
+
+
+def _variant(gray: np.ndarray, kind: str) -> np.ndarray:
+    h, w = gray.shape
+    if kind == "original":
+        return gray
+    if kind in ("rotate_plus_5", "rotate_minus_5"):
+        angle = 5.0 if kind == "rotate_plus_5" else -5.0
+        return px.apply(gray, px.rotation(angle, w / 2, h / 2))
+    if kind == "shift_3_3":
+        return px.apply(gray, px.translation(3, 3))
+    return px.morph(gray, "dilate" if kind == "dilate_2x2" else "erode")
+
+
+def query_variants(images: DataFrame) -> DataFrame:
+    """Six gray PNG variants of each drawing: original, +5 and -5 degree turns, a (3, 3) shift, 2x2 dilation, erosion."""
+    fanned = images.select("image_id", "content", F.posexplode(F.array(*[F.lit(v) for v in VARIANTS])).alias(
+        "variant_index", "variant"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out, errors = [], []
+            for content, kind in zip(pdf["content"], pdf["variant"]):
+                img = _decoded(content)
+                if img is None:
+                    out.append(None)
+                    errors.append(UNREADABLE)
+                else:
+                    out.append(px.encode_png(px.to_uint8(_variant(px.to_gray(img), kind))))
+                    errors.append(None)
+            yield pd.DataFrame({"image_id": pdf["image_id"], "variant_index": pdf["variant_index"],
+                                "variant": pdf["variant"], "content": out, "error": errors})
+    schema = "image_id long, variant_index int, variant string, content binary, error string"
+    return fanned.mapInPandas(run, schema)
+
+
+# Augmentation steps: (name, probability). Ranges: rotation +-15 degrees; shift +-10 % and scale +-10 %;
+# Gaussian blur kernel 1-3; brightness and contrast +-0.15; elastic alpha 100, sigma 5, affine 5;
+# perspective corner offsets 5-10 %; rescale +-10 %.
+AUGMENT_STEPS = (("rotate", 0.5), ("shift_scale", 0.4), ("blur", 0.3), ("brightness_contrast", 0.3),
+                 ("elastic", 0.3), ("perspective", 0.2), ("rescale", 0.3))
+
+
+def _draws(seed: int, image_id, index):
+    """Seeded parameter columns for one augmented copy."""
+    cols = {}
+    for step, p in AUGMENT_STEPS:
+        cols[f"on_{step}"] = (uniform(seed, f"{step}:on", image_id, index) < p) & (index > 0)
+        for j in range(8):
+            cols[f"{step}_{j}"] = uniform(seed, f"{step}:{j}", image_id, index)
+    return cols
+
+
+def _augment(gray: np.ndarray, r: dict) -> np.ndarray:
+    img = gray.astype(np.float64)
+    h, w = img.shape
+
+    def u(step, j, lo, hi):
+        return lo + (hi - lo) * r[f"{step}_{j}"]
+
+    if r["on_rotate"]:
+        img = px.apply(img, px.rotation(u("rotate", 0, -15, 15), w / 2, h / 2))
+    if r["on_shift_scale"]:
+        m = px.translation(u("shift_scale", 0, -0.1, 0.1) * w, u("shift_scale", 1, -0.1, 0.1) * h) @ px.rotation(
+            0.0, w / 2, h / 2, 1 + u("shift_scale", 2, -0.1, 0.1))
+        img = px.apply(img, m)
+    if r["on_blur"]:
+        size = 3 if r["blur_0"] >= 0.5 else 1
+        if size > 1:
+            img = px.gaussian_blur(img, size)
+    if r["on_brightness_contrast"]:
+        alpha = 1 + u("brightness_contrast", 0, -0.15, 0.15)
+        beta = u("brightness_contrast", 1, -0.15, 0.15) * 255
+        img = img * alpha + beta
+    if r["on_elastic"]:
+        rng = np.random.default_rng(int(r["elastic_0"] * 2 ** 31))
+        dx = px.gaussian_blur(rng.uniform(-1, 1, (h, w)), 2 * int(3 * 5) + 1, 5) * 100
+        dy = px.gaussian_blur(rng.uniform(-1, 1, (h, w)), 2 * int(3 * 5) + 1, 5) * 100
+        shift = px.translation(u("elastic", 1, -5, 5), u("elastic", 2, -5, 5))
+        img = px.apply(img, shift)
+        ys, xs = np.mgrid[0:h, 0:w]
+        sx = np.clip(np.rint(xs + dx), 0, w - 1).astype(int)
+        sy = np.clip(np.rint(ys + dy), 0, h - 1).astype(int)
+        img = img[sy, sx]
+    if r["on_perspective"]:
+        corners = np.array([[0, 0], [w - 1, 0], [w - 1, h - 1], [0, h - 1]], dtype=np.float64)
+        scale = u("perspective", 0, 0.05, 0.1)
+        jitter = np.array([[r["perspective_1"], r["perspective_2"]], [r["perspective_3"], r["perspective_4"]],
+                           [r["perspective_5"], r["perspective_6"]], [r["perspective_7"], r["perspective_0"]]])
+        moved = corners + (jitter - 0.5) * 2 * scale * np.array([w, h])
+        img = px.warp(img, np.linalg.inv(px.homography(corners, moved)))
+    if r["on_rescale"]:
+        factor = 1 + u("rescale", 0, -0.1, 0.1)
+        img = px.resize(img, max(1, int(round(h * factor))), max(1, int(round(w * factor))), "linear")
+    return np.clip(img, 0, 255)
+
+
+def augment_images(images: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
+    """The original (index 0) and ``n`` seeded random copies of each image, named ``<stem>_aug_<i>.jpg``.
+
+    Which steps apply to a copy, and their parameters, are hash columns of
+    (seed, image, copy), so a rerun makes the same copies. Unreadable files
+    give no rows.
+    """
+    fanned = images.select("image_id", "label", "file_name", "content",
+                           F.explode(F.sequence(F.lit(0), F.lit(n))).alias("aug_index"))
+    params = _draws(seed, F.col("image_id"), F.col("aug_index"))
+    with_params = fanned.select("*", *[c.alias(k) for k, c in params.items()])
+    names = list(params)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                img = _decoded(rec["content"])
+                if img is None:
+                    continue
+                gray = px.to_gray(img)
+                pixels = gray if rec["aug_index"] == 0 else _augment(gray, {k: rec[k] for k in names})
+                out.append((rec["image_id"], rec["label"], rec["aug_index"], rec["file_name"],
+                            px.encode_png(px.to_uint8(pixels))))
+            yield pd.DataFrame(out, columns=["image_id", "label", "aug_index", "source_file", "content"])
+    schema = "image_id long, label string, aug_index int, source_file string, content binary"
+    augmented = with_params.mapInPandas(run, schema)
+    return augmented.select("image_id", "label", "aug_index", F.concat(
+        file_stem(F.col("source_file")), F.lit("_aug_"), F.col("aug_index").cast("string"), F.lit(".jpg")).alias(
+        "file_name"), "content")
+
+
+class ProjectionModel:
+    """Average pooling then a seeded random linear map: a stand-in embedding model.
+
+    It keeps the input and output shapes of the trained network, so the
+    search and monitoring jobs run end to end without the weights. ``weights``
+    may be given instead of the seed (for example after training).
+    """
+
+    def __init__(self, side: int, pool: int = 1, out_dim: int = 256, seed: int = 7, weights=None):
+        self.side, self.pool, self.out_dim, self.seed = side, pool, out_dim, seed
+        self.weights = None if weights is None else np.asarray(weights, dtype=np.float64)
+
+    @property
+    def in_dim(self) -> int:
+        return (self.side // self.pool) ** 2
+
+    def features(self, batch: np.ndarray) -> np.ndarray:
+        n, cells = batch.shape[0], self.side // self.pool
+        imgs = batch.reshape(n, self.side, self.side)[:, :cells * self.pool, :cells * self.pool]
+        return imgs.reshape(n, cells, self.pool, cells, self.pool).mean(axis=(2, 4)).reshape(n, -1)
+
+    def __call__(self, batch: np.ndarray) -> np.ndarray:
+        if self.weights is None:
+            rng = np.random.default_rng(self.seed)
+            self.weights = rng.standard_normal((self.in_dim, self.out_dim)) / np.sqrt(self.in_dim)
+        return self.features(batch) @ self.weights
+
+
+class OnnxModel:
+    """An embedding network exported to ONNX, loaded once per Python worker."""
+
+    _sessions: dict = {}
+
+    def __init__(self, path: str, input_shape: tuple):
+        self.path, self.input_shape = path, input_shape
+
+    def __call__(self, batch: np.ndarray) -> np.ndarray:
+        import onnxruntime
+
+        session = self._sessions.get(self.path)
+        if session is None:
+            session = self._sessions[self.path] = onnxruntime.InferenceSession(self.path)
+        name = session.get_inputs()[0].name
+        out = session.run(None, {name: batch.reshape((-1, *self.input_shape)).astype(np.float32)})[0]
+        return np.asarray(out, dtype=np.float64)
+
+
+def embed_tensors(prepared: DataFrame, model: Callable[[np.ndarray], np.ndarray], keep: list[str]) -> DataFrame:
+    """One unit-length embedding per prepared tensor, computed in batches; unreadable rows keep a null."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            vectors = [None] * len(pdf)
+            ok = [i for i, t in enumerate(pdf["tensor"]) if t is not None]
+            if ok:
+                batch = np.stack([np.asarray(pdf["tensor"].iloc[i], dtype=np.float64) for i in ok])
+                out = _unit(model(batch))
+                for j, i in enumerate(ok):
+                    vectors[i] = out[j].astype(np.float32)
+            res = pdf[keep].copy()
+            res["embedding"] = vectors
+            yield res
+    fields = {f.name: f.dataType.simpleString() for f in prepared.schema.fields}
+    schema = ", ".join(f"{c} {fields[c]}" for c in keep) + ", embedding array<float>"
+    return prepared.select(*keep, "tensor").mapInPandas(run, schema)
+
+
+def _unit(m: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(m, axis=1, keepdims=True)
+    return np.divide(m, np.maximum(norms, 1e-12))
+
+
+def refuse_fetch(url: str) -> bytes:
+    """The default fetcher: contacts no host."""
+    raise ConnectionError("no fetcher configured")
+
+
+def fetch_urls(urls: DataFrame, fetcher: Callable[[str], bytes] | None = None) -> DataFrame:
+    """``(url, content, error)`` for each distinct URL; each failure stays on its own row."""
+    fetch = fetcher or refuse_fetch
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            contents, errors = [], []
+            for url in pdf["url"]:
+                try:
+                    contents.append(fetch(url))
+                    errors.append(None)
+                except Exception as exc:
+                    contents.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({"url": pdf["url"], "content": contents, "error": errors})
+    return urls.select("url").mapInPandas(run, "url string, content binary, error string")

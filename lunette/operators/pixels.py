@@ -1,0 +1,239 @@
+"""Pixel helpers used inside Arrow batches of the image jobs.
+
+A minimal PNG reader and writer (8-bit, non-interlaced) and the few array
+operations the jobs need: colour conversion, separable resampling, blur,
+histogram equalisation, affine and projective warps, and 2x2 morphology.
+Each works on one small NumPy array; Spark spreads the images over tasks.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+
+def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int32)
+    pos = 0
+    for y in range(height):
+        kind = raw[pos]
+        line = raw[pos + 1: pos + 1 + stride].astype(np.int32)
+        pos += 1 + stride
+        if kind == 0:
+            cur = line
+        elif kind == 2:
+            cur = (line + prev) & 0xFF
+        else:
+            cur = np.zeros(stride, dtype=np.int32)
+            for x in range(stride):
+                left = cur[x - bpp] if x >= bpp else 0
+                up = prev[x]
+                if kind == 1:
+                    pred = left
+                elif kind == 3:
+                    pred = (left + up) >> 1
+                else:
+                    upleft = prev[x - bpp] if x >= bpp else 0
+                    p = left + up - upleft
+                    pa, pb, pc = abs(p - left), abs(p - up), abs(p - upleft)
+                    pred = left if pa <= pb and pa <= pc else (up if pb <= pc else upleft)
+                cur[x] = (line[x] + pred) & 0xFF
+        out[y] = cur
+        prev = cur
+    return out
+
+
+def decode_png(data: bytes | None) -> np.ndarray | None:
+    """Pixels as (height, width, channels) uint8, or None when the bytes are not a readable PNG."""
+    if not data or not data.startswith(PNG_SIGNATURE):
+        return None
+    try:
+        pos, idat, palette, header = 8, [], None, None
+        while pos + 8 <= len(data):
+            length, kind = struct.unpack(">I4s", data[pos:pos + 8])
+            body = data[pos + 8: pos + 8 + length]
+            pos += 12 + length
+            if kind == b"IHDR":
+                header = struct.unpack(">IIBBBBB", body)
+            elif kind == b"PLTE":
+                palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
+            elif kind == b"IDAT":
+                idat.append(body)
+            elif kind == b"IEND":
+                break
+        if header is None:
+            return None
+        width, height, depth, colour, _, _, interlace = header
+        if depth != 8 or interlace != 0 or colour not in _CHANNELS:
+            return None
+        channels = _CHANNELS[colour]
+        raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
+        stride = width * channels
+        if raw.size < height * (stride + 1):
+            return None
+        pixels = _unfilter(raw, height, stride, channels).reshape(height, width, channels)
+        if colour == 3:
+            if palette is None:
+                return None
+            pixels = palette[np.minimum(pixels[..., 0], len(palette) - 1)]
+        return pixels
+    except (zlib.error, struct.error, ValueError, IndexError):
+        return None
+
+
+def encode_png(pixels: np.ndarray) -> bytes:
+    """PNG bytes of a (height, width[, channels]) uint8 array (1, 2, 3 or 4 channels)."""
+    img = pixels if pixels.ndim == 3 else pixels[:, :, None]
+    height, width, channels = img.shape
+    colour = {1: 0, 2: 4, 3: 2, 4: 6}[channels]
+    rows = np.concatenate([np.zeros((height, 1), dtype=np.uint8), img.reshape(height, width * channels)], axis=1)
+
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    header = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)
+    return PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows.tobytes(), 6)) + chunk(
+        b"IEND", b"")
+
+
+def to_gray(img: np.ndarray) -> np.ndarray:
+    """Luma (ITU-R 601) of a colour image as float, alpha ignored; gray images pass."""
+    f = img.astype(np.float64)
+    if img.shape[2] in (1, 2):
+        return f[..., 0]
+    return f[..., 0] * 0.299 + f[..., 1] * 0.587 + f[..., 2] * 0.114
+
+
+def to_rgba(img: np.ndarray) -> np.ndarray:
+    """Four channels: gray is repeated, missing alpha is opaque."""
+    h, w, c = img.shape
+    if c == 4:
+        return img
+    alpha = np.full((h, w, 1), 255, dtype=np.uint8)
+    if c == 1:
+        return np.concatenate([img, img, img, alpha], axis=2)
+    if c == 2:
+        return np.concatenate([img[..., :1]] * 3 + [img[..., 1:2]], axis=2)
+    return np.concatenate([img, alpha], axis=2)
+
+
+def _kernel(name: str):
+    if name == "linear":
+        return 1.0, lambda x: np.maximum(0.0, 1.0 - np.abs(x))
+    if name == "lanczos":
+        return 3.0, lambda x: np.where(np.abs(x) < 3.0, np.sinc(x) * np.sinc(x / 3.0), 0.0)
+    raise ValueError(name)
+
+
+def _weights(size_in: int, size_out: int, kernel: str) -> np.ndarray:
+    support, fn = _kernel(kernel)
+    scale = size_in / size_out
+    stretch = max(scale, 1.0)
+    centres = (np.arange(size_out) + 0.5) * scale
+    w = np.zeros((size_out, size_in))
+    for i, c in enumerate(centres):
+        lo, hi = int(np.floor(c - support * stretch)), int(np.ceil(c + support * stretch))
+        idx = np.arange(lo, hi + 1)
+        vals = fn((idx + 0.5 - c) / stretch)
+        idx = np.clip(idx, 0, size_in - 1)
+        np.add.at(w[i], idx, vals)
+        total = w[i].sum()
+        if total != 0:
+            w[i] /= total
+    return w
+
+
+def resize(img: np.ndarray, height: int, width: int, kernel: str = "linear") -> np.ndarray:
+    """Separable resampling of a (h, w) or (h, w, c) float array, antialiased when shrinking."""
+    wy = _weights(img.shape[0], height, kernel)
+    wx = _weights(img.shape[1], width, kernel)
+    if img.ndim == 2:
+        return wy @ img @ wx.T
+    return np.einsum("ij,jkc,lk->ilc", wy, img, wx)
+
+
+def gaussian_blur(img: np.ndarray, size: int = 3, sigma: float = 0.0) -> np.ndarray:
+    """Gaussian blur with mirrored borders; sigma 0 is derived from the kernel size."""
+    sigma = sigma or 0.3 * ((size - 1) * 0.5 - 1) + 0.8
+    x = np.arange(size) - (size - 1) / 2
+    k = np.exp(-(x ** 2) / (2 * sigma ** 2))
+    k /= k.sum()
+    pad = size // 2
+    padded = np.pad(img, pad, mode="reflect")
+    rows = sum(k[i] * padded[:, i:i + img.shape[1]] for i in range(size))
+    return sum(k[i] * rows[i:i + img.shape[0], :] for i in range(size))
+
+
+def equalize(img: np.ndarray) -> np.ndarray:
+    """Histogram equalisation of an 8-bit gray image."""
+    values = np.clip(np.rint(img), 0, 255).astype(np.uint8)
+    hist = np.bincount(values.ravel(), minlength=256)
+    cdf = hist.cumsum()
+    lowest = cdf[np.nonzero(hist)[0][0]] if hist.any() else 0
+    total = values.size
+    if total == lowest:
+        return values.astype(np.float64)
+    lut = np.clip(np.rint((cdf - lowest) * 255.0 / (total - lowest)), 0, 255)
+    return lut[values]
+
+
+def warp(img: np.ndarray, inverse: np.ndarray, fill: float = 0.0) -> np.ndarray:
+    """Bilinear inverse warp of a gray image by a 3x3 matrix mapping output to input coordinates."""
+    h, w = img.shape
+    ys, xs = np.mgrid[0:h, 0:w].astype(np.float64)
+    ones = np.ones_like(xs)
+    src = inverse @ np.stack([xs.ravel(), ys.ravel(), ones.ravel()])
+    sx, sy = src[0] / src[2], src[1] / src[2]
+    x0, y0 = np.floor(sx).astype(int), np.floor(sy).astype(int)
+    fx, fy = sx - x0, sy - y0
+    padded = np.pad(img.astype(np.float64), 1, constant_values=fill)
+
+    def at(yy, xx):
+        inside = (yy >= -1) & (yy <= h) & (xx >= -1) & (xx <= w)
+        return np.where(inside, padded[np.clip(yy + 1, 0, h + 1), np.clip(xx + 1, 0, w + 1)], fill)
+
+    top = at(y0, x0) * (1 - fx) + at(y0, x0 + 1) * fx
+    bottom = at(y0 + 1, x0) * (1 - fx) + at(y0 + 1, x0 + 1) * fx
+    return (top * (1 - fy) + bottom * fy).reshape(h, w)
+
+
+def rotation(angle_deg: float, cx: float, cy: float, scale: float = 1.0) -> np.ndarray:
+    """Forward 3x3 matrix rotating counter-clockwise by ``angle_deg`` about (cx, cy)."""
+    a = np.deg2rad(angle_deg)
+    c, s = np.cos(a) * scale, np.sin(a) * scale
+    return np.array([[c, s, (1 - c) * cx - s * cy], [-s, c, s * cx + (1 - c) * cy], [0, 0, 1.0]])
+
+
+def translation(dx: float, dy: float) -> np.ndarray:
+    return np.array([[1.0, 0, dx], [0, 1.0, dy], [0, 0, 1.0]])
+
+
+def apply(img: np.ndarray, forward: np.ndarray, fill: float = 0.0) -> np.ndarray:
+    return warp(img, np.linalg.inv(forward), fill)
+
+
+def homography(src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The projective matrix mapping four source corners to four destination corners."""
+    rows = []
+    for (x, y), (u, v) in zip(src, dst):
+        rows.append([x, y, 1, 0, 0, 0, -u * x, -u * y])
+        rows.append([0, 0, 0, x, y, 1, -v * x, -v * y])
+    sol = np.linalg.solve(np.array(rows, dtype=np.float64), dst.reshape(-1).astype(np.float64))
+    return np.append(sol, 1.0).reshape(3, 3)
+
+
+def morph(img: np.ndarray, op: str) -> np.ndarray:
+    """2x2 dilation (max) or erosion (min), anchored at the kernel's lower-right cell."""
+    padded = np.pad(img, ((1, 0), (1, 0)), mode="edge")
+    views = [padded[dy:dy + img.shape[0], dx:dx + img.shape[1]] for dy in (0, 1) for dx in (0, 1)]
+    return np.maximum.reduce(views) if op == "dilate" else np.minimum.reduce(views)
+
+
+def to_uint8(img: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(img), 0, 255).astype(np.uint8)

@@ -1,0 +1,187 @@
+"""Pixel jobs over ``engraving_images``: upscaling, preparation, variants, augmentation, embedding, matching.
+
+The trained embedding network is not part of the tables, so the jobs take a
+model callable; by default a seeded pooled projection stands in for it
+(``ProjectionModel``). An exported network can be used with ``OnnxModel``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lunette.operators import images, imaging, sampling, vectors
+from lunette.operators.admin import plan_downloads
+from lunette.session import new_run_dir
+from lunette.sources.tables import read_table
+
+ASSET_FOLDER = "images"
+DRAWINGS_FOLDER = "dessins_utilisateurs"
+REFERENCE_FOLDER = "gravures"
+IMAGE_SIDE = 224
+SKETCH_SIDE = 64
+
+
+def image_model(seed: int = 7) -> imaging.ProjectionModel:
+    """Stand-in for the network embedding 224 x 224 images (7 x 7 pooling, then a projection to 256)."""
+    return imaging.ProjectionModel(IMAGE_SIDE, pool=7, seed=seed)
+
+
+def sketch_model(seed: int = 11) -> imaging.ProjectionModel:
+    """Stand-in for the network embedding 64 x 64 drawings (2 x 2 pooling, then a projection to 256)."""
+    return imaging.ProjectionModel(SKETCH_SIDE, pool=2, seed=seed)
+
+
+def _images(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "engraving_images", ["image_id", "path", "content"])
+
+
+def _labelled(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+    raw = _images(spark, tables)
+    listed = images.labelled_images(raw.select("image_id", "path"))
+    if source:
+        listed = listed.where(F.col("source") == source)
+    return listed.join(raw.select("image_id", "content"), "image_id")
+
+
+def upscale_images(spark: SparkSession, tables: str) -> DataFrame:
+    """Downloaded engraving assets as RGBA PNGs twice as wide and high."""
+    assets = _images(spark, tables).where(F.col("path").startswith(ASSET_FOLDER + "/"))
+    return imaging.upscale_images(assets)
+
+
+def prepare_images(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalised 224 x 224 grayscale tensors of every labelled image."""
+    return imaging.prepare_images(_labelled(spark, tables), IMAGE_SIDE, ["image_id", "label", "path"])
+
+
+def prepare_sketches(spark: SparkSession, tables: str) -> DataFrame:
+    """Blurred, equalised 64 x 64 tensors of every user drawing."""
+    return imaging.prepare_sketches(_labelled(spark, tables, DRAWINGS_FOLDER), SKETCH_SIDE,
+                                    ["image_id", "label", "path"])
+
+
+def query_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Six variants of every user drawing."""
+    return imaging.query_variants(_labelled(spark, tables, DRAWINGS_FOLDER))
+
+
+def augment_images(spark: SparkSession, tables: str, root: str | None = None, n: int = 5,
+                   seed: int = 42) -> DataFrame:
+    """Each reference image and five seeded random copies, written by class; one row per file written."""
+    out = imaging.augment_images(_labelled(spark, tables, REFERENCE_FOLDER), n, seed)
+    target = root or new_run_dir(spark, "augmented")
+    out.write.mode("overwrite").partitionBy("label").parquet(target)
+    stored = spark.read.parquet(target)
+    return stored.select("image_id", "label", "aug_index", "file_name", F.length("content").alias("byte_size"))
+
+
+def _embedded(prepared: DataFrame, model, keep: list[str]) -> DataFrame:
+    return imaging.embed_tensors(prepared.where(F.col("tensor").isNotNull()), model, keep)
+
+
+def embed_images(spark: SparkSession, tables: str) -> DataFrame:
+    """One unit-length 256-value embedding per readable labelled image, with its label and path."""
+    prepared = imaging.prepare_images(_labelled(spark, tables), IMAGE_SIDE, ["image_id", "label", "path"])
+    return _embedded(prepared, image_model(), ["image_id", "label", "path"])
+
+
+def _gallery(spark: SparkSession, tables: str, prepare, side: int, model) -> DataFrame:
+    refs = _labelled(spark, tables, REFERENCE_FOLDER)
+    prepared = prepare(refs, side, ["image_id", "label", "path"])
+    embedded = _embedded(prepared, model, ["image_id", "label", "path"])
+    return embedded.select(F.col("image_id").alias("ref_id"), "label", F.lit("stand-in").alias("model"), "embedding")
+
+
+def match_uploaded_images(spark: SparkSession, tables: str) -> DataFrame:
+    """Service route over the uploaded drawings: check, decode, embed, best gallery match, one log row each.
+
+    Rejected uploads are logged with their reason and no prediction; an empty
+    gallery gives ``unknown`` with confidence 0.
+    """
+    uploads = _labelled(spark, tables, DRAWINGS_FOLDER)
+    checks = images.validate_image_blobs(uploads.select("image_id", "content"))
+    accepted = uploads.join(checks.where(F.col("status") == "OK").select("image_id"), "image_id", "left_semi")
+    prepared = imaging.prepare_images(accepted, IMAGE_SIDE, ["image_id", "label", "path"])
+    embedded = _embedded(prepared, image_model(), ["image_id", "label", "path"])
+    queries = embedded.select(F.col("image_id").alias("query_id"), F.lit("stand-in").alias("model"), "embedding")
+    gallery = _gallery(spark, tables, imaging.prepare_images, IMAGE_SIDE, image_model())
+    best = vectors.cosine_top_k(queries, gallery, 1)
+    decoded = prepared.select("image_id", F.col("error").alias("_decode_error"))
+    return (checks.join(decoded, "image_id", "left").join(best.withColumnRenamed("query_id", "image_id"), "image_id",
+                                                           "left")
+            .select("image_id", F.current_timestamp().alias("ts"),
+                    F.when(F.col("status") != "OK", F.col("status")).otherwise(F.col("_decode_error")).alias("error"),
+                    F.when((F.col("status") == "OK") & F.col("_decode_error").isNull(),
+                           F.coalesce(F.col("label"), F.lit("unknown"))).alias("predicted_label"),
+                    F.when((F.col("status") == "OK") & F.col("_decode_error").isNull(),
+                           F.coalesce(F.col("score"), F.lit(0.0))).alias("confidence")))
+
+
+def sketch_match(spark: SparkSession, tables: str) -> DataFrame:
+    """Prototype route: six variants per drawing, sketch preparation, embedding, class vote, pooled confidence."""
+    drawings = _labelled(spark, tables, DRAWINGS_FOLDER)
+    variants = imaging.query_variants(drawings).where(F.col("error").isNull())
+    prepared = imaging.prepare_sketches(variants.withColumn("path", F.lit(None).cast("string")), SKETCH_SIDE,
+                                        ["image_id", "variant_index"])
+    embedded = _embedded(prepared, sketch_model(), ["image_id", "variant_index"])
+    queries = embedded.select((F.col("image_id") * 8 + F.col("variant_index")).alias("query_id"),
+                              F.lit("stand-in").alias("model"), "embedding", F.col("image_id").alias("group_id"))
+    gallery = _gallery(spark, tables, imaging.prepare_sketches, SKETCH_SIDE, sketch_model())
+    hits = vectors.vote_search(queries.drop("group_id"), gallery, top_classes=3, rows_per_class=3, top_n=3)
+    hits = hits.join(queries.select("query_id", "group_id"), "query_id")
+    return vectors.pool_votes(hits).withColumnRenamed("group_id", "image_id")
+
+
+def prepare_training_set(spark: SparkSession, tables: str, root: str | None = None, min_count: int = 80,
+                         seed: int = 42) -> DataFrame:
+    """Augment the reference images, fill small classes, split per class, draw triplets; write by split and class.
+
+    Returns the number of files written per (split, label); the triplets of
+    the train split are written beside them.
+    """
+    target = root or new_run_dir(spark, "training_set")
+    augmented = imaging.augment_images(_labelled(spark, tables, REFERENCE_FOLDER), 5, seed)
+    augmented.write.mode("overwrite").parquet(f"{target}/_augmented")
+    stored = spark.read.parquet(f"{target}/_augmented").withColumn(
+        "_file_id", F.col("image_id") * 16 + F.col("aug_index"))
+    filled = sampling.oversample(stored.select(F.col("_file_id").alias("image_id"), "label", "file_name"),
+                                 min_count, seed)
+    numbered = filled.withColumn("_row_id", F.xxhash64("image_id", "file_name"))
+    split = sampling.stratified_split(numbered.select(F.col("_row_id").alias("image_id"), "label"), seed=seed)
+    files = numbered.join(split.withColumnRenamed("image_id", "_row_id"), ["_row_id", "label"]).join(
+        stored.select(F.col("_file_id").alias("image_id"), "content"), "image_id")
+    files.select("split", "label", "file_name", "content").write.mode("overwrite").partitionBy(
+        "split", "label").parquet(f"{target}/images")
+    train = split.where(F.col("split") == "train").select(F.col("image_id").alias("ref_id"), "label")
+    triplets = sampling.sample_triplets(train, seed)
+    triplets.write.mode("overwrite").parquet(f"{target}/triplets")
+    written = spark.read.parquet(f"{target}/images")
+    return written.groupBy("split", "label").agg(F.count(F.lit(1)).alias("images"))
+
+
+def fetch_engraving_assets(spark: SparkSession, tables: str, fetcher=None, root: str | None = None) -> DataFrame:
+    """Fetch pending remote engravings, upscale and store them, and point lenses at the stored files.
+
+    ``fetcher(url) -> bytes`` is called once per distinct URL inside the
+    tasks; a failure affects only its row. Without a fetcher no host is
+    contacted and every pending row is reported as not fetched. Lenses whose
+    fetch failed keep their URL.
+    """
+    lenses = read_table(spark, tables, "lens_catalog", ["id", "nom", "indice", "gravure"])
+    plan = plan_downloads(lenses, read_table(spark, tables, "engraving_images", ["path"]))
+    pending = plan.where(~F.col("stored"))
+    fetched = imaging.fetch_urls(pending.select("url").distinct(), fetcher)
+    target = root or new_run_dir(spark, "assets")
+    got = pending.join(fetched, "url")
+    ok = got.where(F.col("content").isNotNull()).select(F.col("id").alias("image_id"),
+                                                         F.concat(F.lit(ASSET_FOLDER + "/"), "file_name").alias("path"),
+                                                         "content")
+    imaging.upscale_images(ok).write.mode("overwrite").parquet(f"{target}/files")
+    stored = spark.read.parquet(f"{target}/files").where(F.col("error").isNull()).select(
+        F.col("image_id").alias("id"), F.col("path").alias("_stored_path"))
+    report = got.join(stored, "id", "left").select(
+        "id", "url", "file_name",
+        F.when(F.col("_stored_path").isNotNull(), F.lit("stored")).otherwise(F.lit("failed")).alias("status"),
+        F.coalesce(F.col("_stored_path"), F.col("url")).alias("gravure"), "error")
+    return report
