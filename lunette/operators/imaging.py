@@ -310,3 +310,19 @@ def fetch_urls(urls: DataFrame, fetcher: Callable[[str], bytes] | None = None) -
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"url": pdf["url"], "content": contents, "error": errors})
     return urls.select("url").mapInPandas(run, "url string, content binary, error string")
+
+
+def pooled_features(prepared: DataFrame, model: "ProjectionModel") -> DataFrame:
+    """The model's pooled input features of each prepared tensor, as ``features``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            feats = [None] * len(pdf)
+            if len(pdf):
+                batch = np.stack([np.asarray(t, dtype=np.float64) for t in pdf["tensor"]])
+                out = model.features(batch)
+                feats = [row for row in out]
+            res = pdf[["image_id", "label"]].copy()
+            res["features"] = feats
+            yield res
+    return prepared.select("image_id", "label", "tensor").mapInPandas(
+        run, "image_id long, label string, features array<double>")

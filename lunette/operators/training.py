@@ -1,0 +1,84 @@
+"""Data-parallel training of a linear embedding on triplets.
+
+Each epoch draws fresh triplets (``sample_triplets`` with the epoch as salt),
+every task computes the gradient of the margin loss over its triplets with
+the current weights, and Spark sums the gradients element-wise. Only the
+weights (features x dimensions) live on the driver, as in any parameter
+update; the training rows never leave the executors. The weights with the
+lowest validation loss are kept.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lunette.operators.sampling import sample_triplets
+
+GRAD_SCHEMA = "slot long, value double"
+
+
+def _join_features(triplets: DataFrame, features: DataFrame) -> DataFrame:
+    f = features.select("ref_id", "features")
+    return (triplets.join(f.select(F.col("ref_id").alias("anchor_id"), F.col("features").alias("a")), "anchor_id")
+            .join(f.select(F.col("ref_id").alias("positive_id"), F.col("features").alias("p")), "positive_id")
+            .join(f.select(F.col("ref_id").alias("negative_id"), F.col("features").alias("n")), "negative_id")
+            .select("a", "p", "n"))
+
+
+def _gradient(weights: np.ndarray, margin: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grad = np.zeros_like(weights)
+        loss, count = 0.0, 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            a, p, n = (np.stack([np.asarray(v, dtype=np.float64) for v in pdf[c]]) for c in ("a", "p", "n"))
+            ea, ep, en = a @ weights, p @ weights, n @ weights
+            dp = ((ea - ep) ** 2).sum(1)
+            dn = ((ea - en) ** 2).sum(1)
+            raw = dp - dn + margin
+            active = raw > 0
+            loss += float(np.maximum(raw, 0).sum())
+            count += len(pdf)
+            if active.any():
+                da, dpv, dnv = a[active] - p[active], (ea - ep)[active], (ea - en)[active]
+                grad += 2 * (da.T @ dpv - (a[active] - n[active]).T @ dnv)
+        flat = np.concatenate([grad.ravel(), [loss, float(count)]])
+        yield pd.DataFrame({"slot": np.arange(flat.size, dtype=np.int64), "value": flat})
+    return run
+
+
+def triplet_gradient(triplets: DataFrame, features: DataFrame, weights: np.ndarray, margin: float = 0.3):
+    """Summed gradient of the margin loss over all triplets, the summed loss, and the triplet count."""
+    parts = _join_features(triplets, features).mapInPandas(_gradient(weights, margin), GRAD_SCHEMA)
+    summed = parts.groupBy("slot").agg(F.sum("value").alias("value")).orderBy("slot")
+    values = np.array([r.value for r in summed.collect()], dtype=np.float64)
+    if values.size == 0:
+        return np.zeros_like(weights), 0.0, 0
+    return values[:-2].reshape(weights.shape), float(values[-2]), int(values[-1])
+
+
+def train_embedding(train: DataFrame, val: DataFrame, in_dim: int, out_dim: int = 256, epochs: int = 3,
+                    learning_rate: float = 0.01, margin: float = 0.3, seed: int = 42):
+    """Train weights on ``train`` rows (``ref_id, label, features``); return (best weights, per-epoch history)."""
+    rng = np.random.default_rng(seed)
+    weights = rng.standard_normal((in_dim, out_dim)) / np.sqrt(in_dim)
+    val_triplets = sample_triplets(val.select("ref_id", "label"), seed, epoch=10 ** 6)
+    best, best_loss, history = weights.copy(), float("inf"), []
+    for epoch in range(epochs):
+        triplets = sample_triplets(train.select("ref_id", "label"), seed, epoch)
+        grad, loss, count = triplet_gradient(triplets, train, weights, margin)
+        if count:
+            weights = weights - learning_rate * grad / count
+        _, val_loss, val_count = triplet_gradient(val_triplets, val, weights, margin)
+        val_mean = val_loss / val_count if val_count else float("nan")
+        improved = val_count > 0 and val_mean < best_loss
+        if improved:
+            best, best_loss = weights.copy(), val_mean
+        history.append((epoch, loss / count if count else float("nan"), val_mean, bool(improved)))
+    return best, history

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunette.operators import images, imaging, sampling, vectors
+from lunette.operators import images, imaging, sampling, training, vectors
 from lunette.operators.admin import plan_downloads
 from lunette.session import new_run_dir
 from lunette.sources.tables import read_table
@@ -185,3 +185,30 @@ def fetch_engraving_assets(spark: SparkSession, tables: str, fetcher=None, root:
         F.when(F.col("_stored_path").isNotNull(), F.lit("stored")).otherwise(F.lit("failed")).alias("status"),
         F.coalesce(F.col("_stored_path"), F.col("url")).alias("gravure"), "error")
     return report
+
+
+def train_triplet_embedder(spark: SparkSession, tables: str, epochs: int = 3, root: str | None = None,
+                           seed: int = 42) -> DataFrame:
+    """Train the sketch embedding on triplets of the reference images; keep the best weights.
+
+    Reference drawings are prepared as 64 x 64 sketches and pooled to the
+    model's features, split per class into train and validation rows, and
+    trained with data-parallel gradient steps. Returns one row per epoch; the
+    best weights are written as a table of rows beside it.
+    """
+    model = sketch_model()
+    prepared = imaging.prepare_sketches(_labelled(spark, tables, REFERENCE_FOLDER), SKETCH_SIDE,
+                                        ["image_id", "label", "path"]).where(F.col("tensor").isNotNull())
+    features = imaging.pooled_features(prepared, model).select(F.col("image_id").alias("ref_id"), "label",
+                                                                "features")
+    target = root or new_run_dir(spark, "embedder")
+    features.write.mode("overwrite").parquet(f"{target}/features")
+    stored = spark.read.parquet(f"{target}/features")
+    split = sampling.stratified_split(stored.select(F.col("ref_id").alias("image_id"), "label"), (0.8, 0.2, 0.0),
+                                      seed).select(F.col("image_id").alias("ref_id"), "split")
+    train = stored.join(split.where(F.col("split") == "train"), "ref_id")
+    val = stored.join(split.where(F.col("split") == "val"), "ref_id")
+    best, history = training.train_embedding(train, val, model.in_dim, model.out_dim, epochs, seed=seed)
+    rows = [(i, best[i].tolist()) for i in range(best.shape[0])]
+    spark.createDataFrame(rows, "row int, weights array<double>").write.mode("overwrite").parquet(f"{target}/weights")
+    return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, best boolean")
