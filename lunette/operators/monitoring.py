@@ -192,18 +192,28 @@ def last_n(pairs: DataFrame, n: int = WINDOW_ROWS, key: str = "client", order: s
 
 
 def monitoring_report(pairs: DataFrame, n: int = WINDOW_ROWS) -> DataFrame:
-    """Per client, over its last ``n`` validated rows: count, mean confidence and latency, agreement, class counts."""
+    """Per client, over its last ``n`` validated rows: count, mean confidence and latency, agreement, class counts.
+
+    One pass: sums per (client, label) give both the class counts and, added
+    up, the client's means (NaN values skipped, infinities kept).
+    """
     recent = last_n(pairs, n)
-    summary = recent.groupBy("client").agg(
-        F.count(F.lit(1)).alias("n_predictions"), _mean_skipping_nan(F.col("confidence")).alias("avg_confidence"),
-        _mean_skipping_nan(F.col("processing_time")).alias("avg_processing_time"),
-        F.avg(_agree()).alias("prediction_accuracy"))
-    per_class = recent.groupBy("client", "predicted_label").agg(F.count(F.lit(1)).alias("_n")).groupBy("client").agg(
+    conf = F.when(~F.isnan("confidence"), F.col("confidence"))
+    latency = F.when(~F.isnan("processing_time"), F.col("processing_time"))
+    per_label = recent.groupBy("client", "predicted_label").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(conf).alias("_cs"), F.count(conf).alias("_cn"),
+        F.sum(latency).alias("_ls"), F.count(latency).alias("_ln"), F.sum(_agree()).alias("_ok"))
+    per_client = per_label.groupBy("client").agg(
+        F.sum("_n").alias("n_predictions"), F.sum("_cs").alias("_cs"), F.sum("_cn").alias("_cn"),
+        F.sum("_ls").alias("_ls"), F.sum("_ln").alias("_ln"), F.sum("_ok").alias("_ok"),
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("predicted_label", "_n")))).alias(
             "predictions_per_class"))
-    return summary.join(per_class, "client").select(
-        "client", "n_predictions", "avg_confidence", "avg_processing_time", "prediction_accuracy",
-        "predictions_per_class")
+    nan = F.lit(float("nan"))
+    return per_client.select(
+        "client", F.col("n_predictions").cast("long").alias("n_predictions"),
+        F.when(F.col("_cn") > 0, F.col("_cs") / F.col("_cn")).otherwise(nan).alias("avg_confidence"),
+        F.when(F.col("_ln") > 0, F.col("_ls") / F.col("_ln")).otherwise(nan).alias("avg_processing_time"),
+        (F.col("_ok") / F.col("n_predictions")).alias("prediction_accuracy"), "predictions_per_class")
 
 
 def rolling_reports(pairs: DataFrame, n: int = WINDOW_ROWS, block_rows: int = 50_000) -> DataFrame:
