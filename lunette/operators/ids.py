@@ -1,14 +1,14 @@
 """Surrogate keys without a single-partition sort.
 
-Rows are cut into ranges of their first ordering key; each range is ranked on
-its own and shifted by the row count of the ranges before it. Only the range
-counts (one row per range) meet in one place.
+Rows are cut into ranges of their first ordering key at its approximate
+quantiles; each range is ranked on its own and shifted by the row count of
+the ranges before it. Only the range counts (one row per range) meet in one
+place.
 """
 
 from __future__ import annotations
 
-import math
-
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,21 +17,24 @@ def assign_ids(df: DataFrame, order_by: list[str], id_col: str = "id", start: in
                buckets: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows from ``start`` in ascending ``order_by``.
 
-    The first ordering column must be numeric. Its value range is cut into
-    ``buckets`` equal ranges; ranks inside a range plus the counts of earlier
-    ranges give a dense, gap-free numbering.
+    The first ordering column must be numeric. Its approximate quantiles cut
+    the rows into ``buckets`` ranges of similar size whatever the key
+    distribution; ranks inside a range plus the counts of earlier ranges give
+    a dense, gap-free numbering.
     """
     spark = df.sparkSession
     first = order_by[0]
-    bounds = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_id_key", F.col(first).cast("double"))
+    bounds = keyed.where(F.col("_id_key").isNotNull()).approxQuantile(
+        "_id_key", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
+    if not bounds and keyed.where(F.col("_id_key").isNotNull()).limit(1).count() == 0:
         # Empty input, or only null keys: nothing to spread out.
         return df.withColumn(id_col, (F.row_number().over(Window.orderBy(*order_by)) + (start - 1)).cast("long"))
-    lo, hi = bounds["lo"], bounds["hi"]
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    width = max(1.0, math.ceil((float(hi) - float(lo) + 1.0) / n))
-    bucket = F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("long")
-    keyed = df.withColumn("_id_bucket", F.coalesce(bucket, F.lit(-1)))
+    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_id_key", outputCol="_id_bucket",
+                          handleInvalid="keep").transform(keyed.fillna({"_id_key": float("-inf")}))
+    keyed = bucketed.withColumn("_id_bucket", F.col("_id_bucket").cast("long")).drop("_id_key")
     counts = keyed.groupBy("_id_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_id_bucket",
