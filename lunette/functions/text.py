@@ -32,25 +32,15 @@ def strip(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WS}+|{WS}+$", "")
 
 
-def _hex_byte(value: Column) -> Column:
-    return F.lpad(F.hex(value), 2, "0")
-
-
 def codepoint_to_text(cp: Column) -> Column:
-    """One character from its code point; invalid points give U+FFFD."""
+    """One character from its code point; invalid points give U+FFFD.
+
+    The point is written as four big-endian bytes and read back as UTF-32,
+    which keeps the expression small.
+    """
     valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     c = F.when(valid, cp).otherwise(F.lit(0xFFFD)).cast("long")
-
-    def cont(shift: int) -> Column:
-        return _hex_byte(F.shiftright(c, shift).bitwiseAND(0x3F).bitwiseOR(0x80))
-
-    utf8 = (
-        F.when(c < 0x80, _hex_byte(c))
-        .when(c < 0x800, F.concat(_hex_byte(F.shiftright(c, 6).bitwiseOR(0xC0)), cont(0)))
-        .when(c < 0x10000, F.concat(_hex_byte(F.shiftright(c, 12).bitwiseOR(0xE0)), cont(6), cont(0)))
-        .otherwise(F.concat(_hex_byte(F.shiftright(c, 18).bitwiseOR(0xF0)), cont(12), cont(6), cont(0)))
-    )
-    return F.decode(F.unhex(utf8), "UTF-8")
+    return F.decode(F.unhex(F.lpad(F.hex(c), 8, "0")), "UTF-32")
 
 
 # All named references as one delimited text: "\x01amp\x02&\x01lt\x02<...\x01". A single
@@ -73,11 +63,9 @@ def _decode_reference(ref: Column) -> Column:
     hex_cp = F.conv(F.substring(body, 3, 1 << 30), 16, 10).cast("long")
     dec_cp = F.substring(body, 2, 1 << 30).try_cast("long")
     named = _named_reference(body)
-    return (
-        F.when(is_hex, codepoint_to_text(F.coalesce(hex_cp, F.lit(0x110000))))
-        .when(is_dec, codepoint_to_text(F.coalesce(dec_cp, F.lit(0x110000))))
-        .otherwise(F.coalesce(named, ref))
-    )
+    # Numeric references ('#...' or '#x...') share one conversion; unreadable numbers give U+FFFD.
+    cp = F.coalesce(F.when(is_hex, hex_cp).otherwise(dec_cp), F.lit(0x110000))
+    return F.when(is_dec, codepoint_to_text(cp)).otherwise(F.coalesce(named, ref))
 
 
 def decode_entities(col: Column) -> Column:
@@ -119,8 +107,9 @@ def extract_img_src(col: Column) -> Column:
 
 def resolve_engraving(col: Column) -> Column:
     """An engraving cell's image address when it holds one, else its text."""
-    src = extract_img_src(col)
-    return F.when(src != "", src).otherwise(strip_html(col))
+    # The address is wrapped in a one-element array so the plan holds its expression once.
+    src = F.try_element_at(F.filter(F.array(extract_img_src(col)), lambda v: v != ""), F.lit(1))
+    return F.coalesce(src, strip_html(col))
 
 
 def normalize_image_url(col: Column) -> Column:

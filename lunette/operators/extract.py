@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lunette.functions.text import first_img_src, strip_html
@@ -56,67 +56,78 @@ LAYOUTS = {
 }
 
 
-def _cell(classes: Column, contents: Column, cls: str, occurrence: int) -> Column:
-    matching = F.filter(F.arrays_zip(classes.alias("c"), contents.alias("v")), lambda z: z["c"] == cls)
-    return F.try_element_at(matching, F.lit(occurrence))["v"]
+_SPEC_SCHEMA = ("layout string, name_cls string, eng_cls string, eng_at int, idx_cls string, idx_at int, "
+                "mat_cls string, mat_at int, need_engraving boolean, need_index boolean, missing_index string")
+
+
+def layout_specs(spark: SparkSession, layouts: dict | None = None) -> DataFrame:
+    """One row per known layout: which cell holds each field, and which fields it requires."""
+    rows = [(name, spec.name_class, *spec.engraving, *spec.index, *spec.material,
+             "nasal_engraving" in spec.required, "glass_index" in spec.required, spec.missing_index)
+            for name, spec in (layouts or LAYOUTS).items()]
+    return spark.createDataFrame(rows, _SPEC_SCHEMA)
+
+
+def _cell(cls: str, occurrence: Column) -> Column:
+    """Contents of the ``occurrence``-th cell (from 1) whose class is the row's ``cls`` column, or null."""
+    matching = F.filter(F.arrays_zip(F.col("_classes").alias("c"), F.col("_contents").alias("v")),
+                        lambda z: z["c"] == F.col(cls))
+    return F.try_element_at(matching, occurrence)["v"]
+
+
+def _first_filled(*values: Column) -> Column:
+    """The first non-empty value, or null; each value appears once in the plan."""
+    return F.try_element_at(F.filter(F.array(*values), lambda v: v != ""), F.lit(1))
 
 
 def _engraving(cell: Column) -> Column:
     src = first_img_src(cell)
     bold = F.array_join(F.transform(F.regexp_extract_all(cell, F.lit(_BOLD), 1), lambda b: strip_html(b)), "")
-    return F.when(src != "", src).when(bold != "", bold)
+    return _first_filled(src, bold)
 
 
 def _supplier(html: Column) -> Column:
     h2 = strip_html(F.regexp_extract(html, r"(?s)<h2[^>]*>(.*?)</h2>", 1))
     header = strip_html(F.regexp_extract(html, r'(?s)<div class="header">(.*?)</div>', 1))
-    return F.when(h2 != "", h2).when(header != "", header)
+    return _first_filled(h2, header)
 
 
-def _pick(cells: Column, spec: tuple) -> Column:
-    return _cell(F.col("_classes"), F.col("_contents"), *spec)
+def _filled(col: str) -> Column:
+    return F.coalesce(F.length(F.col(col)) > 0, F.lit(False))
 
 
-def extract_listing_rows(pages: DataFrame) -> DataFrame:
+def extract_listing_rows(pages: DataFrame, layouts: dict | None = None) -> DataFrame:
     """One raw row per listing block with a known layout, carrying the page's supplier and URL.
 
-    Rows missing a field their layout requires are dropped. Cells are picked
-    per layout first and cleaned once, so the plan stays small.
+    The layout rules are a small table (one row per layout, so its size does
+    not grow with the data) joined to the pages; each field is then picked
+    and cleaned by one expression whatever the number of layouts. Rows
+    missing a field their layout requires are dropped.
     """
-    blocks = pages.where(F.col("html").isNotNull()).select(
-        "page_id", "url", "layout", _supplier(F.col("html")).alias("_supplier"),
+    specs = F.broadcast(layout_specs(pages.sparkSession, layouts))
+    blocks = pages.where(F.col("html").isNotNull()).join(specs, "layout").select(
+        "page_id", "url", "layout", *[c.split()[0] for c in _SPEC_SCHEMA.split(", ")[1:]],
+        _supplier(F.col("html")).alias("_supplier"),
         F.posexplode(F.split(F.col("html"), ROW_MARKER, -1)).alias("block", "_html")).where(F.col("block") > 0)
-    cells = blocks.select("page_id", "url", "layout", "_supplier", "block",
-                          F.regexp_extract_all("_html", F.lit(_CELL), 1).alias("_classes"),
-                          F.regexp_extract_all("_html", F.lit(_CELL), 2).alias("_contents"))
-    layout = F.col("layout")
-
-    def by_layout(field: str) -> Column:
-        expr = F.lit(None).cast("string")
-        for name, spec in LAYOUTS.items():
-            value = _pick(None, (spec.name_class, 1)) if field == "name" else _pick(None, getattr(spec, field))
-            expr = F.when(layout == name, value).otherwise(expr)
-        return expr
-
-    picked = cells.where(layout.isin(list(LAYOUTS))).select(
+    cells = blocks.withColumn("_classes", F.regexp_extract_all("_html", F.lit(_CELL), 1)).withColumn(
+        "_contents", F.regexp_extract_all("_html", F.lit(_CELL), 2))
+    picked = cells.select(
         "page_id", "block", F.col("url").alias("source_url"), F.col("_supplier").alias("glass_supplier_name"),
-        "layout", by_layout("name").alias("_name"), by_layout("engraving").alias("_engraving"),
-        by_layout("index").alias("_index"), by_layout("material").alias("_material"))
-    index = strip_html(F.col("_index"))
-    for name, spec in LAYOUTS.items():
-        if spec.missing_index:
-            index = F.when((layout == name) & ((index == "") | (index == "-")), F.lit(spec.missing_index)).otherwise(
-                index)
-    rows = picked.select("page_id", "block", "source_url", strip_html(F.col("_name")).alias("glass_name"),
-                         _engraving(F.col("_engraving")).alias("nasal_engraving"), index.alias("glass_index"),
-                         strip_html(F.col("_material")).alias("material"), "glass_supplier_name", "layout")
-    complete = F.lit(False)
-    for name, spec in LAYOUTS.items():
-        has_all = F.lit(True)
-        for col in spec.required:
-            has_all = has_all & F.coalesce(F.length(F.col(col)) > 0, F.lit(False))
-        complete = complete | ((layout == name) & has_all)
-    return rows.where(complete).select(*RAW_COLUMNS)
+        "layout", "need_engraving", "need_index", "missing_index",
+        strip_html(_cell("name_cls", F.lit(1))).alias("glass_name"),
+        _engraving(_cell("eng_cls", F.col("eng_at"))).alias("nasal_engraving"),
+        strip_html(_cell("idx_cls", F.col("idx_at"))).alias("_index"),
+        strip_html(_cell("mat_cls", F.col("mat_at"))).alias("material"))
+    # A layout that marks a missing index spells it out instead of leaving the cell empty.
+    index = F.when(F.col("missing_index").isNotNull() & F.col("_index").isin("", "-"),
+                   F.col("missing_index")).otherwise(F.col("_index"))
+    rows = picked.withColumn("glass_index", index)
+    complete = (_filled("glass_name") & _filled("material") & (~F.col("need_engraving") | _filled("nasal_engraving"))
+                & (~F.col("need_index") | _filled("glass_index")))
+    # The check is made on the generated row, so the optimizer cannot push it below the
+    # projections and copy every text expression into the filter.
+    checked = rows.select(F.inline_outer(F.array(F.struct(*RAW_COLUMNS, complete.alias("_complete")))))
+    return checked.where("_complete").select(*RAW_COLUMNS)
 
 
 def stage_rows(rows: DataFrame, first_id: int, run_id: int, loaded_at: Column | None = None) -> DataFrame:

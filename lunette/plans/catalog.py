@@ -145,7 +145,8 @@ def extract_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
 def stage_listing_rows(spark: SparkSession, tables: str, staging_root: str | None = None) -> DataFrame:
     """Append one crawl run's extracted rows to staging, above the stored highest id and run id."""
     stored = _staging(spark, tables, ["id", "run_id"]).agg(F.max("id").alias("id"), F.max("run_id").alias("run")).first()
-    rows = extract_listing_rows(spark, tables)
+    # Id assignment reads its input several times; extract once and number the stored rows.
+    rows = _materialised(spark, extract_listing_rows(spark, tables), "extracted")
     staged = stage_rows(rows, (stored["id"] or 0) + 1, (stored["run"] or 0) + 1)
     target = staging_root or new_run_dir(spark, "staging")
     staged.write.mode("append").parquet(target)
@@ -155,7 +156,8 @@ def stage_listing_rows(spark: SparkSession, tables: str, staging_root: str | Non
 def rebuild_catalog_from_pages(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Stored pages to staging, then the whole catalogue rebuilt and published; table sizes reported."""
     run_dir = f"{root.rstrip('/')}/{new_run_name()}" if root else new_run_dir(spark, "catalog_from_pages")
-    staged_path = f"{run_dir}/_staging"
-    stage_rows(extract(read_table(spark, tables, "listing_pages")), 1, 1).write.mode("overwrite").parquet(staged_path)
+    extracted_path, staged_path = f"{run_dir}/_extracted", f"{run_dir}/_staging"
+    write_table(extract(read_table(spark, tables, "listing_pages")), extracted_path)
+    stage_rows(spark.read.parquet(extracted_path), 1, 1).write.mode("overwrite").parquet(staged_path)
     paths = publish_catalog_tables(spark.read.parquet(staged_path), run_dir)
     return published_counts(spark, paths)
