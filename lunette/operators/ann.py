@@ -113,4 +113,27 @@ def approx_cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, targ
         if recall(search_index(sample, indexed, centres, k, nprobe, on), exact) >= target_recall:
             break
         nprobe = min(n_clusters, nprobe * 2)
-    return search_index(queries, indexed, centres, k, nprobe, on)
+    found_path = new_run_dir(spark, "ann_found")
+    search_index(queries, indexed, centres, k, nprobe, on).write.mode("overwrite").parquet(found_path)
+    return complete_with_exact(spark.read.parquet(found_path), queries, gallery, k, on)
+
+
+def complete_with_exact(found: DataFrame, queries: DataFrame, gallery: DataFrame, k: int,
+                        on: str = "model") -> DataFrame:
+    """Replace short answers by exact ones, so every query gets min(k, gallery rows of its model) rows.
+
+    A query whose probed clusters held fewer rows than that (or none) is
+    searched exactly; only these queries pay for it. Gallery sizes are one
+    row per ``on`` value.
+    """
+    sizes = gallery.groupBy(on).agg(F.count(F.lit(1)).alias("_g"))
+    counts = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("_f"))
+    short = queries.select("query_id", on, "embedding").join(sizes, on, "left").join(counts, "query_id", "left").where(
+        F.coalesce(F.col("_f"), F.lit(0)) < F.least(F.lit(k), F.coalesce(F.col("_g"), F.lit(0)))).select(
+        "query_id", on, "embedding")
+    short_path = new_run_dir(gallery.sparkSession, "ann_short")
+    short.write.mode("overwrite").parquet(short_path)
+    short = gallery.sparkSession.read.parquet(short_path)
+    exact = cosine_top_k(short, gallery, k, on)
+    kept = found.join(short.select("query_id"), "query_id", "left_anti")
+    return kept.unionByName(exact.select(*kept.columns))

@@ -33,3 +33,36 @@ def test_match_logged_embeddings_one_row_per_request(spark, odd_tables):
     log = spark.read.parquet(f"{odd_tables}/prediction_log.parquet")
     want = log.where((F.col("kind") == "prediction") & F.col("embedding").isNotNull()).select("seq").distinct()
     assert out.count() == want.count() == out.select("seq").distinct().count()
+
+
+def test_approx_answers_are_complete_when_probes_fall_short(spark):
+    """With one probe, tight clusters of four rows cannot fill five answers; exact search fills them."""
+    from lunette.operators.ann import approx_cosine_top_k
+    from lunette.operators.vectors import cosine_top_k
+
+    directions = [(1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0), (1.0, 1.0, 1.0)]
+    gallery_rows = []
+    for d, base in enumerate(directions):
+        for j in range(4):
+            vec = [x + 0.01 * j for x in base]
+            gallery_rows.append((len(gallery_rows), f"c{d}", "m1", vec))
+    gallery_rows += [(100, "z", "m2", [0.0, 1.0, 0.0]), (101, "z", "m2", [0.0, 0.0, 0.0])]
+    gallery = spark.createDataFrame(gallery_rows, "ref_id long, label string, model string, embedding array<float>")
+    queries = spark.createDataFrame([
+        (1, "m1", [1.0, 0.05, 0.0]),
+        (2, "m1", [0.0, 0.0, 0.0]),      # zero vector: every cosine is 0
+        (3, "m2", [0.0, 1.0, 0.1]),      # model with two gallery rows
+        (4, "m3", [1.0, 0.0, 0.0]),      # model with no gallery rows
+    ], "query_id long, model string, embedding array<float>")
+    approx = approx_cosine_top_k(queries, gallery, k=5, target_recall=0.0).collect()
+    exact = cosine_top_k(queries, gallery, k=5).collect()
+    by_query = {}
+    for r in approx:
+        by_query.setdefault(r.query_id, []).append((r.rank, r.ref_id))
+    assert {q: len(v) for q, v in by_query.items()} == {1: 5, 2: 5, 3: 2}
+    assert all(sorted(rank for rank, _ in v) == list(range(1, len(v) + 1)) for v in by_query.values())
+    exact_scores = {(r.query_id, r.ref_id): r.score for r in exact}
+    for r in approx:
+        got = exact_scores.get((r.query_id, r.ref_id))
+        if got is not None:
+            assert math.isclose(r.score, got, rel_tol=1e-6, abs_tol=1e-12)
