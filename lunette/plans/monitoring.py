@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lunette.functions.text import WS
 from lunette.operators import monitoring
 from lunette.session import new_run_dir
 from lunette.sources.tables import read_table
@@ -68,3 +69,48 @@ def monitoring_report(spark: SparkSession, tables: str, root: str | None = None)
 def rolling_reports(spark: SparkSession, tables: str) -> DataFrame:
     """A report after every validation over that client's last 1,000 validated predictions."""
     return monitoring.rolling_reports(_paired(spark, tables))
+
+
+def _number_sql(col: str) -> tuple[str, str]:
+    """DuckDB expressions: does ``col`` read as a float (Python's rules), and its value."""
+    s = f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"
+    decimal = f"regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    special = f"regexp_full_match(lower({s}), '[+-]?(nan|inf|infinity)')"
+    value = (f"CASE WHEN {decimal} THEN CAST({s} AS DOUBLE) "
+             f"WHEN {special} AND lower({s}) LIKE '%nan' THEN 'nan'::DOUBLE "
+             f"WHEN {special} AND starts_with({s}, '-') THEN '-inf'::DOUBLE WHEN {special} THEN 'inf'::DOUBLE END")
+    return f"coalesce({decimal} OR {special}, false)", value
+
+
+_CONF_OK, _CONF = _number_sql("confidence")
+_PT_OK, _PT = _number_sql("processing_time")
+
+# Reference SQL (DuckDB dialect, tables as views): valid records, the smallest seq per (client, ts).
+DEDUPE_HISTORY_SQL = f"""
+WITH valid AS (
+  SELECT seq, client, ts, kind, predicted_label, {_CONF} AS confidence, {_PT} AS processing_time, original_prediction
+  FROM prediction_log
+  WHERE ts IS NOT NULL AND predicted_label IS NOT NULL AND {_CONF_OK} AND {_PT_OK}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY client, ts ORDER BY seq) AS r FROM valid)
+SELECT seq, client, ts, kind, predicted_label, confidence, processing_time, original_prediction
+FROM ranked WHERE r = 1
+"""
+
+# Reference SQL (DuckDB dialect, tables as views): each counting validation with the client's latest counting
+# prediction of smaller seq.
+PAIR_ASOF_SQL = f"""
+WITH once AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS r FROM prediction_log) WHERE r = 1),
+counting AS (
+  SELECT seq, client, kind, ts, predicted_label, {_CONF} AS confidence, {_PT} AS processing_time
+  FROM once
+  WHERE (kind = 'prediction' AND ts IS NOT NULL AND predicted_label IS NOT NULL AND {_CONF_OK} AND {_PT_OK})
+     OR (kind = 'validation' AND predicted_label IS NOT NULL)),
+marked AS (
+  SELECT *, max(CASE WHEN kind = 'prediction' THEN seq END) OVER (
+           PARTITION BY client ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p_seq
+  FROM counting)
+SELECT v.seq AS validation_seq, p.seq AS prediction_seq, v.client, p.ts, p.predicted_label AS original_prediction,
+       v.predicted_label, p.confidence, p.processing_time
+FROM marked v JOIN counting p ON p.seq = v.p_seq
+WHERE v.kind = 'validation'
+"""

@@ -225,3 +225,49 @@ def approx_cosine_top_k(spark: SparkSession, tables: str, k: int = 5) -> DataFra
     """Approximate top-k cosine search of test vectors with a calibrated recall."""
     queries, gallery = _test_and_train(spark, tables)
     return approx(queries.drop("true_label"), gallery, k)
+
+# Reference SQL for labelled images per (source, class) over all sources x classes, zeros included.
+CLASS_COUNTS_SQL = """
+WITH parts AS (SELECT string_split(path, '/') AS p FROM engraving_images),
+     labelled AS (SELECT p[1] AS source, p[2] AS label FROM parts
+                  WHERE len(p) = 3 AND (lower(p[3]) LIKE '%.png' OR lower(p[3]) LIKE '%.jpg'
+                                        OR lower(p[3]) LIKE '%.jpeg')),
+     counts AS (SELECT source, label, count(*) AS n FROM labelled GROUP BY source, label)
+SELECT s.source, c.label, coalesce(n.n, 0) AS images
+FROM (SELECT DISTINCT source FROM labelled) s CROSS JOIN (SELECT DISTINCT label FROM labelled) c
+LEFT JOIN counts n ON n.source = s.source AND n.label = c.label
+"""
+
+# Cosine of every test vector with every train vector of its model, ranked per query (ties to smaller ref_id).
+_RANKED_TRAIN_SQL = """
+q AS (SELECT ref_id, label, model, embedding::DOUBLE[] AS e FROM engraving_vectors WHERE split = 'test'),
+g AS (SELECT ref_id, label, model, embedding::DOUBLE[] AS e FROM engraving_vectors WHERE split = 'train'),
+s AS (SELECT q.ref_id AS query_id, q.label AS true_label, g.ref_id, g.label,
+             CASE WHEN list_dot_product(q.e, q.e) = 0 OR list_dot_product(g.e, g.e) = 0 THEN 0.0
+                  ELSE list_dot_product(q.e, g.e) / (sqrt(list_dot_product(q.e, q.e))
+                       * sqrt(list_dot_product(g.e, g.e))) END AS score
+      FROM q JOIN g ON q.model = g.model),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, ref_id) AS rank FROM s)
+"""
+
+# Reference SQL for the confusion matrix of top-1 predictions over labels x labels, zeros included.
+CONFUSION_MATRIX_SQL = f"""
+WITH {_RANKED_TRAIN_SQL},
+top1 AS (SELECT true_label, label AS predicted_label FROM r WHERE rank = 1),
+labels AS (SELECT true_label AS label FROM top1 UNION SELECT predicted_label FROM top1),
+counts AS (SELECT true_label, predicted_label, count(*) AS n FROM top1 GROUP BY true_label, predicted_label)
+SELECT a.label AS true_label, b.label AS predicted_label, coalesce(c.n, 0) AS n
+FROM labels a CROSS JOIN labels b
+LEFT JOIN counts c ON c.true_label = a.label AND c.predicted_label = b.label
+"""
+
+# Reference SQL for top-k accuracy, k = 1, 3, 5; queries with no train vector of their model are misses.
+TOP_K_ACCURACY_SQL = f"""
+WITH {_RANKED_TRAIN_SQL},
+ks AS (SELECT unnest([1, 3, 5]) AS k),
+hits AS (SELECT ks.k, count(DISTINCT r.query_id) AS hits FROM ks JOIN r ON r.rank <= ks.k AND r.label = r.true_label
+         GROUP BY ks.k),
+n AS (SELECT count(*) AS queries FROM q)
+SELECT ks.k, n.queries, coalesce(hits.hits, 0) AS hits, coalesce(hits.hits, 0) / n.queries AS accuracy
+FROM ks CROSS JOIN n LEFT JOIN hits ON hits.k = ks.k
+"""
