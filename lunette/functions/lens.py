@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lunette.functions.numbers import DECIMAL_PATTERN
-from lunette.functions.text import WS, strip_html
+from lunette.functions.text import WS_CLASS_BODY, strip_html
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,8 @@ def parse_indices(cell: Column, rules: IndexRules = IndexRules()) -> Column:
     points. One token that is not a decimal number voids the whole cell. A
     null, void or empty result gives the single default value.
     """
-    tokens = F.filter(F.split(cell, f"[/\\-]|{WS}", -1), lambda t: t != "")
+    # Runs between separators, found by one cached pattern (a split compiles its pattern per row).
+    tokens = F.regexp_extract_all(cell, F.lit(f"[^/\\-{WS_CLASS_BODY}]+"), 0)
     tokens = F.transform(tokens, lambda t: F.replace(t, F.lit(","), F.lit(".")))
     well_formed = F.forall(tokens, lambda t: t.rlike(DECIMAL_PATTERN))
     values = F.filter(F.transform(tokens, lambda t: t.try_cast("double")),

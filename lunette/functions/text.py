@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 # Every character Python's str.isspace() accepts, as a Java regex class.
 WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
-WS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE_CHARS) + "]"
+WS_CLASS_BODY = "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE_CHARS)
+WS = "[" + WS_CLASS_BODY + "]"
 
 # Named character references of HTML5 (from the standard library), without the
 # trailing ';' in the key: "amp" -> "&".
@@ -29,7 +30,7 @@ _TAG_PATTERN = r"<[^>]*>"
 
 def strip(col: Column) -> Column:
     """Unicode-aware trim, like Python's str.strip(): no-break spaces included."""
-    return F.regexp_replace(col, f"^{WS}+|{WS}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def codepoint_to_text(cp: Column) -> Column:
@@ -68,17 +69,22 @@ def _decode_reference(ref: Column) -> Column:
     return F.when(is_dec, codepoint_to_text(cp)).otherwise(F.coalesce(named, ref))
 
 
+# Pieces of a text: a character reference, a run without '&', or a lone '&'. Scanning left to right,
+# a reference is tried first at every '&'.
+_PIECE_PATTERN = _REF_PATTERN + "|[^&]+|&"
+
+
 def decode_entities(col: Column) -> Column:
     """Decode numeric and named character references such as ``&amp;`` or ``&#233;``.
 
-    Text between references is kept; unknown names stay as written. Only rows
-    containing ``&`` pay for the split.
+    The text is cut into pieces by one cached regular expression (a split
+    would compile its pattern again for every row); references are decoded,
+    other pieces kept. Unknown names stay as written. Only rows containing
+    ``&`` are cut.
     """
-    parts = F.split(col, _REF_PATTERN, -1)
-    refs = F.regexp_extract_all(col, F.lit(_REF_PATTERN), 0)
-    tail = F.zip_with(refs, F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1))),
-                      lambda r, p: F.concat(_decode_reference(r), F.coalesce(p, F.lit(""))))
-    decoded = F.concat(F.element_at(parts, 1), F.array_join(tail, ""))
+    pieces = F.regexp_extract_all(col, F.lit(_PIECE_PATTERN), 0)
+    decoded = F.array_join(F.transform(pieces, lambda p: F.when(
+        p.startswith("&") & (F.length(p) > 1), _decode_reference(p)).otherwise(p)), "")
     return F.when(col.contains("&"), decoded).otherwise(col)
 
 

@@ -15,7 +15,7 @@ from lunette.operators.extract import extract_listing_rows as extract
 from lunette.operators.extract import stage_rows
 from lunette.session import new_run_dir, new_run_name
 from lunette.sources.catalog_store import commit_run
-from lunette.sources.tables import read_table, write_table
+from lunette.sources.tables import read_table, spread_for_cpu, write_table
 
 
 def _staging(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def normalize_engraving_urls(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.clean_staging(_staging(spark, tables))
+    return cleaning.clean_staging(spread_for_cpu(_staging(spark, tables)))
 
 
 def clean_staging(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,7 +83,7 @@ def publish_catalog_tables(staging: DataFrame, run_dir: str) -> dict[str, str]:
     spark = staging.sparkSession
     paths = {}
     cleaned_path = f"{run_dir}/_enhanced"
-    write_table(cleaning.clean_staging(staging), cleaned_path)
+    write_table(cleaning.clean_staging(spread_for_cpu(staging)), cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
     dims_path = f"{run_dir}/_lookup"
     write_table(cat.build_dimensions(cleaned), dims_path)
@@ -139,7 +139,7 @@ FROM lens_staging GROUP BY run_id
 
 def extract_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lens rows of every stored listing page, one per listing block."""
-    return extract(read_table(spark, tables, "listing_pages"))
+    return extract(spread_for_cpu(read_table(spark, tables, "listing_pages")))
 
 
 def stage_listing_rows(spark: SparkSession, tables: str, staging_root: str | None = None) -> DataFrame:
@@ -157,7 +157,7 @@ def rebuild_catalog_from_pages(spark: SparkSession, tables: str, root: str | Non
     """Stored pages to staging, then the whole catalogue rebuilt and published; table sizes reported."""
     run_dir = f"{root.rstrip('/')}/{new_run_name()}" if root else new_run_dir(spark, "catalog_from_pages")
     extracted_path, staged_path = f"{run_dir}/_extracted", f"{run_dir}/_staging"
-    write_table(extract(read_table(spark, tables, "listing_pages")), extracted_path)
+    write_table(extract(spread_for_cpu(read_table(spark, tables, "listing_pages"))), extracted_path)
     stage_rows(spark.read.parquet(extracted_path), 1, 1).write.mode("overwrite").parquet(staged_path)
     paths = publish_catalog_tables(spark.read.parquet(staged_path), run_dir)
     return published_counts(spark, paths)

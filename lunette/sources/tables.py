@@ -30,3 +30,17 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path, mode="overwrite")
     return df.sparkSession.read.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """The rows spread over every core when they arrive in fewer partitions than cores.
+
+    A small table stored as one file is read as one partition, so CPU-heavy
+    text work on it would run in a single task. Inputs that already have as
+    many partitions as cores (any large table) are returned unchanged, with
+    no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
