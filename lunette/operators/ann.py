@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunette.functions.hashing import uniform
+from lunette.operators.partitions import clustered
 from lunette.session import new_run_dir
 from lunette.operators.vectors import TOPK_SCHEMA, _cosine_block, _unit_rows, cosine_top_k
 
@@ -77,7 +78,8 @@ def search_index(queries: DataFrame, indexed: DataFrame, centres: np.ndarray, k:
     g = indexed.select("ref_id", "label", on, "embedding", "cluster")
     g = g.select(*[F.col(c).alias(c) for c in g.columns])
     keys = [on, "cluster"]
-    local = q.groupBy(*keys).cogroup(g.groupBy(*keys)).applyInPandas(_cosine_block(k), TOPK_SCHEMA)
+    local = clustered(q, *keys).groupBy(*keys).cogroup(clustered(g, *keys).groupBy(*keys)).applyInPandas(
+        _cosine_block(k), TOPK_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("ref_id"))
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "ref_id", "label", "score")

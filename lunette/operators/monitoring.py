@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunette.functions.numbers import parse_float
+from lunette.operators.partitions import clustered
+from lunette.session import new_run_dir
 
 CHUNK_SEQS = 100_000
 STACK_DEPTH = 10
@@ -142,14 +144,19 @@ def pair_with_stack(events: DataFrame, depth: int = STACK_DEPTH, chunk_seqs: int
     pops the newest and gives one row, none on an empty stack.
     """
     chunked = events.withColumn("_chunk", F.floor(F.col("seq") / chunk_seqs).cast("long"))
-    local = chunked.groupBy("client", "_chunk").applyInPandas(_stack_chunk(depth), _STACK_SCHEMA)
+    spark = events.sparkSession
+    # Both the local pairs and the chunk summaries come from this stage: store it once.
+    local_path = new_run_dir(spark, "stack_chunks")
+    clustered(chunked, "client", "_chunk").groupBy("client", "_chunk").applyInPandas(
+        _stack_chunk(depth), _STACK_SCHEMA).write.mode("overwrite").parquet(local_path)
+    local = spark.read.parquet(local_path)
     pairs = local.where(F.col("row_type") == "pair").select(
         F.col("v_seq").alias("validation_seq"), F.col("p_seq").alias("prediction_seq"), "client",
         F.col("p_ts").alias("ts"), F.col("p_label").alias("original_prediction"),
         F.col("v_label").alias("predicted_label"), F.col("p_conf").alias("confidence"),
         F.col("p_pt").alias("processing_time"))
-    carried = local.where(F.col("row_type") != "pair").groupBy("client").applyInPandas(_fold_chunks(depth),
-                                                                                       PAIR_SCHEMA)
+    summaries = clustered(local.where(F.col("row_type") != "pair"), "client")
+    carried = summaries.groupBy("client").applyInPandas(_fold_chunks(depth), PAIR_SCHEMA)
     return pairs.unionByName(carried)
 
 

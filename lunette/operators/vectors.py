@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lunette.operators.partitions import clustered
+
 BLOCK_ROWS = 4096
 
 
@@ -93,7 +95,8 @@ def cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, on: str = "
     q = _replicated(queries.select("query_id", on, "embedding"), "query_id", "_qb", "_gb", qb, gb)
     g = _replicated(gallery.select("ref_id", "label", on, "embedding"), "ref_id", "_gb", "_qb", gb, qb)
     keys = [on, "_qb", "_gb"]
-    local = q.groupBy(*keys).cogroup(g.groupBy(*keys)).applyInPandas(_cosine_block(k), TOPK_SCHEMA)
+    local = clustered(q, *keys).groupBy(*keys).cogroup(clustered(g, *keys).groupBy(*keys)).applyInPandas(
+        _cosine_block(k), TOPK_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("ref_id"))
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "ref_id", "label", "score")
@@ -165,7 +168,8 @@ def vote_search(queries: DataFrame, gallery: DataFrame, top_classes: int = 5, ro
     q = _replicated(queries.select("query_id", on, "embedding"), "query_id", "_qb", "_gb", qb, gb)
     g = _replicated(gallery.select("ref_id", "label", on, "embedding"), "ref_id", "_gb", "_qb", gb, qb)
     keys = [on, "_qb", "_gb"]
-    local = q.groupBy(*keys).cogroup(g.groupBy(*keys)).applyInPandas(_vote_block(rows_per_class), VOTE_SCHEMA)
+    local = clustered(q, *keys).groupBy(*keys).cogroup(clustered(g, *keys).groupBy(*keys)).applyInPandas(
+        _vote_block(rows_per_class), VOTE_SCHEMA)
     scores = local.groupBy("query_id", "label").agg(F.sum("class_score").alias("class_score"))
     best_classes = scores.withColumn("_cr", F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("class_score"), F.asc("label")))).where(
