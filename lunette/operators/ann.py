@@ -93,6 +93,36 @@ def recall(approx: DataFrame, exact: DataFrame) -> float:
     return 1.0 if total == 0 else found / total
 
 
+def calibrate_probes(sample: DataFrame, exact: DataFrame, indexed: DataFrame, centres: np.ndarray,
+                     target_recall: float, on: str = "model") -> int:
+    """Smallest probe count whose recall on ``sample`` reaches ``target_recall``.
+
+    An exact pair is found once its gallery row's cluster is probed, that is
+    when the probe count reaches the cluster's position in the query's
+    ranking of the centres (rows of the zero cluster are always found). The
+    histogram of these positions, at most one row per cluster, gives the
+    recall of every probe count in one pass.
+    """
+    n_clusters = centres.shape[0]
+    if n_clusters <= 1:
+        return 1
+    schema = f"query_id long, {on} string, embedding array<float>, clusters array<int>"
+    ranking = sample.select("query_id", on, "embedding").mapInPandas(_probe(centres, n_clusters), schema)
+    positions = ranking.select("query_id", F.posexplode("clusters").alias("_pos", "cluster"))
+    needed = exact.select("query_id", "ref_id").join(indexed.select("ref_id", "cluster"), "ref_id").join(
+        positions, ["query_id", "cluster"])
+    histogram = {r["_pos"]: r["n"] for r in needed.groupBy("_pos").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(histogram.values())
+    if total == 0:
+        return 1
+    found = histogram.get(0, 0)
+    for nprobe in range(1, n_clusters + 1):
+        found += histogram.get(nprobe, 0)
+        if found / total >= target_recall:
+            return nprobe
+    return n_clusters
+
+
 def approx_cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, target_recall: float = 0.95,
                         sample_queries: int = 256, seed: int = 42, on: str = "model") -> DataFrame:
     """Approximate top-k cosine search whose probe count is calibrated to ``target_recall``.
@@ -105,16 +135,11 @@ def approx_cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, targ
     index_path = new_run_dir(spark, "ann_index")
     indexed.write.mode("overwrite").parquet(index_path)
     indexed = spark.read.parquet(index_path)
-    n_clusters = max(1, centres.shape[0])
     n_queries = queries.count()
     fraction = min(1.0, sample_queries / max(1, n_queries))
     sample = queries.where(uniform(seed, "calibrate", F.col("query_id")) < fraction)
     exact = cosine_top_k(sample, gallery, k)
-    nprobe = 1
-    while nprobe < n_clusters:
-        if recall(search_index(sample, indexed, centres, k, nprobe, on), exact) >= target_recall:
-            break
-        nprobe = min(n_clusters, nprobe * 2)
+    nprobe = calibrate_probes(sample, exact, indexed, centres, target_recall, on)
     found_path = new_run_dir(spark, "ann_found")
     search_index(queries, indexed, centres, k, nprobe, on).write.mode("overwrite").parquet(found_path)
     return complete_with_exact(spark.read.parquet(found_path), queries, gallery, k, on)
