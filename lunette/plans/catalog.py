@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lunette.functions.text import WS_CLASS_BODY
 from lunette.operators import catalog as cat
 from lunette.operators import cleaning
 from lunette.operators.extract import extract_listing_rows as extract
@@ -161,3 +162,22 @@ def rebuild_catalog_from_pages(spark: SparkSession, tables: str, root: str | Non
     stage_rows(spark.read.parquet(extracted_path), 1, 1).write.mode("overwrite").parquet(staged_path)
     paths = publish_catalog_tables(spark.read.parquet(staged_path), run_dir)
     return published_counts(spark, paths)
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the valid refractive indices of each staging row's cell:
+# tokens between '/', '-' and white space, decimal commas read as points, one bad token voids the cell, values
+# outside [1.4, 1.9] dropped, 1.5 when nothing is left.
+INDEX_CELLS_SQL = f"""
+WITH t AS (
+  SELECT id, list_transform(regexp_extract_all(glass_index, '[^/\\-{WS_CLASS_BODY}]+'), lambda x: replace(x, ',', '.'))
+         AS toks
+  FROM lens_staging),
+v AS (
+  SELECT id, toks,
+         coalesce(list_bool_and(list_transform(toks, lambda x: regexp_full_match(
+             x, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))), true) AS ok,
+         list_filter(list_transform(toks, lambda x: TRY_CAST(x AS DOUBLE)), lambda y: y >= 1.4 AND y <= 1.9) AS vals
+  FROM t),
+w AS (SELECT id, CASE WHEN toks IS NULL OR NOT ok OR len(vals) = 0 THEN [1.5] ELSE vals END AS vals FROM v)
+SELECT id, unnest(range(len(vals))) AS index_pos, unnest(vals) AS indice FROM w
+"""

@@ -271,3 +271,31 @@ n AS (SELECT count(*) AS queries FROM q)
 SELECT ks.k, n.queries, coalesce(hits.hits, 0) AS hits, coalesce(hits.hits, 0) / n.queries AS accuracy
 FROM ks CROSS JOIN n LEFT JOIN hits ON hits.k = ks.k
 """
+
+# Reference SQL for one display image per class of the reference folder: the first existing name of the fixed
+# priority list, else the class folder's smallest path; the smallest image_id for a repeated path.
+REPRESENTATIVE_IMAGES_SQL = """
+WITH cand AS (SELECT image_id, path FROM engraving_images
+              WHERE starts_with(path, 'gravures/')
+                AND (lower(path) LIKE '%.png' OR lower(path) LIKE '%.jpg' OR lower(path) LIKE '%.jpeg')),
+classes AS (SELECT DISTINCT string_split(path, '/')[2] AS label FROM cand WHERE len(string_split(path, '/')) = 3),
+kept AS (SELECT label FROM classes WHERE trim(label, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') <> ''
+                                    AND lower(label) <> 'inconnu'),
+named AS (SELECT k.label, c.path, c.image_id,
+                 CASE c.path WHEN 'gravures/' || k.label || '/' || k.label || '.png' THEN 1
+                             WHEN 'gravures/' || k.label || '/' || k.label || '.jpg' THEN 2
+                             WHEN 'gravures/' || k.label || '/' || k.label || '.jpeg' THEN 3
+                             WHEN 'gravures/' || k.label || '.png' THEN 4
+                             WHEN 'gravures/' || k.label || '.jpg' THEN 5
+                             WHEN 'gravures/' || k.label || '.jpeg' THEN 6 END AS prio
+          FROM kept k JOIN cand c
+            ON c.path IN ('gravures/' || k.label || '/' || k.label || '.png',
+                          'gravures/' || k.label || '/' || k.label || '.jpg',
+                          'gravures/' || k.label || '/' || k.label || '.jpeg',
+                          'gravures/' || k.label || '.png', 'gravures/' || k.label || '.jpg',
+                          'gravures/' || k.label || '.jpeg')
+            OR (len(string_split(c.path, '/')) = 3 AND string_split(c.path, '/')[2] = k.label)),
+ranked AS (SELECT label, path, image_id,
+                  row_number() OVER (PARTITION BY label ORDER BY coalesce(prio, 7), path, image_id) AS r FROM named)
+SELECT label, path, image_id FROM ranked WHERE r = 1
+"""
