@@ -56,10 +56,13 @@ def _gradient(weights: np.ndarray, margin: float):
 def triplet_gradient(triplets: DataFrame, features: DataFrame, weights: np.ndarray, margin: float = 0.3):
     """Summed gradient of the margin loss over all triplets, the summed loss, and the triplet count."""
     parts = _join_features(triplets, features).mapInPandas(_gradient(weights, margin), GRAD_SCHEMA)
-    summed = parts.groupBy("slot").agg(F.sum("value").alias("value")).orderBy("slot")
-    values = np.array([r.value for r in summed.collect()], dtype=np.float64)
-    if values.size == 0:
+    summed = parts.groupBy("slot").agg(F.sum("value").alias("value")).collect()
+    if not summed:
         return np.zeros_like(weights), 0.0, 0
+    # One value per weight plus two: as large as the weights the driver already holds.
+    values = np.zeros(weights.size + 2, dtype=np.float64)
+    for r in summed:
+        values[r.slot] = r.value
     return values[:-2].reshape(weights.shape), float(values[-2]), int(values[-1])
 
 

@@ -206,8 +206,11 @@ def train_triplet_embedder(spark: SparkSession, tables: str, epochs: int = 3, ro
     stored = spark.read.parquet(f"{target}/features")
     split = sampling.stratified_split(stored.select(F.col("ref_id").alias("image_id"), "label"), (0.8, 0.2, 0.0),
                                       seed).select(F.col("image_id").alias("ref_id"), "split")
-    train = stored.join(split.where(F.col("split") == "train"), "ref_id")
-    val = stored.join(split.where(F.col("split") == "val"), "ref_id")
+    # Every epoch reads the split twice: store it once.
+    stored.join(split, "ref_id").write.mode("overwrite").parquet(f"{target}/split")
+    rows = spark.read.parquet(f"{target}/split")
+    train = rows.where(F.col("split") == "train").drop("split")
+    val = rows.where(F.col("split") == "val").drop("split")
     best, history = training.train_embedding(train, val, model.in_dim, model.out_dim, epochs, seed=seed)
     rows = [(i, best[i].tolist()) for i in range(best.shape[0])]
     spark.createDataFrame(rows, "row int, weights array<double>").write.mode("overwrite").parquet(f"{target}/weights")
