@@ -1,0 +1,29 @@
+"""The distributed gradient of the triplet margin loss equals a direct NumPy computation."""
+
+import numpy as np
+
+from lunette.operators.training import triplet_gradient
+
+
+def test_gradient_matches_direct_computation(spark):
+    rng = np.random.default_rng(7)
+    feats = rng.standard_normal((6, 4))
+    weights = rng.standard_normal((4, 3))
+    features = spark.createDataFrame([(i, feats[i].tolist()) for i in range(6)], "ref_id long, features array<double>")
+    # A repeated triplet, and one whose negative equals its positive (always active under the margin).
+    triplets_list = [(0, 1, 2), (3, 4, 5), (0, 1, 2), (2, 5, 5), (1, 0, 4)]
+    triplets = spark.createDataFrame(triplets_list, "anchor_id long, positive_id long, negative_id long")
+    triplets = triplets.repartition(3)
+    margin = 0.3
+    grad, loss, count = triplet_gradient(triplets, features, weights, margin)
+
+    want_grad, want_loss = np.zeros_like(weights), 0.0
+    for a, p, n in triplets_list:
+        ea, ep, en = feats[a] @ weights, feats[p] @ weights, feats[n] @ weights
+        raw = ((ea - ep) ** 2).sum() - ((ea - en) ** 2).sum() + margin
+        want_loss += max(raw, 0.0)
+        if raw > 0:
+            want_grad += 2 * (np.outer(feats[a] - feats[p], ea - ep) - np.outer(feats[a] - feats[n], ea - en))
+    assert count == len(triplets_list)
+    assert np.isclose(loss, want_loss, rtol=1e-9)
+    assert np.allclose(grad, want_grad, rtol=1e-9, atol=1e-12)
