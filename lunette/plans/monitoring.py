@@ -114,3 +114,16 @@ SELECT v.seq AS validation_seq, p.seq AS prediction_seq, v.client, p.ts, p.predi
 FROM marked v JOIN counting p ON p.seq = v.p_seq
 WHERE v.kind = 'validation'
 """
+
+# Reference SQL (DuckDB dialect, tables as views): every logged row with its status, first failed check and
+# parsed numbers (null unless valid).
+VALIDATE_RECORDS_SQL = f"""
+WITH checked AS (
+  SELECT seq, kind, {_CONF} AS conf, {_PT} AS pt,
+         CASE WHEN ts IS NULL THEN 'missing_ts' WHEN predicted_label IS NULL THEN 'missing_label'
+              WHEN NOT {_CONF_OK} THEN 'bad_confidence' WHEN NOT {_PT_OK} THEN 'bad_processing_time' END AS reason
+  FROM prediction_log)
+SELECT seq, kind, CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL THEN conf END AS confidence, CASE WHEN reason IS NULL THEN pt END AS processing_time
+FROM checked
+"""
