@@ -32,15 +32,15 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """The rows spread over every core when they arrive in fewer partitions than cores.
+def spread_for_cpu(df: DataFrame, share: int = 4) -> DataFrame:
+    """The rows spread over every core when they would keep fewer than 1/``share`` of the cores busy.
 
     A small table stored as one file is read as one partition, so CPU-heavy
-    text work on it would run in a single task. Inputs that already have as
-    many partitions as cores (any large table) are returned unchanged, with
-    no shuffle.
+    text work on it would run in a single task. Inputs with more partitions
+    (any large table) are returned unchanged: shuffling them would cost more
+    than the parallelism it could add.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * share > cores:
         return df
     return df.repartition(cores)
