@@ -21,6 +21,7 @@ from lunette.operators.partitions import clustered
 from lunette.session import new_run_dir
 
 CHUNK_SEQS = 100_000
+FOLD_GROUP = 1000
 STACK_DEPTH = 10
 WINDOW_ROWS = 1000
 
@@ -77,9 +78,11 @@ _STACK_COLS = [f.split()[0] for f in _STACK_SCHEMA.split(", ")]
 def _stack_chunk(depth: int):
     """Stack pairing inside one chunk, assuming an empty incoming stack.
 
-    Emits local pairs, the first ``depth`` validations that found the local
-    stack empty (with the largest local stack size before each), the largest
-    size since the last such validation, and the final local stack.
+    Emits local pairs, the first ``2 * depth`` validations that found the
+    local stack empty (with the largest local stack size before each), the
+    largest size since the last such validation, and the final local stack.
+    Up to ``depth`` of those validations may be served by a group's own
+    carried stack when groups of chunks are folded, so twice as many are kept.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="stable")
@@ -95,7 +98,7 @@ def _stack_chunk(depth: int):
                 p = stack.pop()
                 out.append(("pair", client, chunk, 0, r.seq, r.predicted_label, None, *p))
             else:
-                if under < depth:
+                if under < 2 * depth:
                     out.append(("under", client, chunk, under, r.seq, r.predicted_label, m,
                                 None, None, None, None, None))
                 under += 1
@@ -133,15 +136,76 @@ def _fold_chunks(depth: int):
     return run
 
 
+def _trimmed(carried: list, depth: int, m: int) -> list:
+    """The carried stack after local pushes reached ``m``: only its newest ``depth - m`` items survive."""
+    return carried[max(0, len(carried) - (depth - m)):]
+
+
+def _fold_group(depth: int):
+    """Fold the summaries of a group of consecutive chunks as if the group began with an empty stack.
+
+    Emits the pairs it resolves and a summary of the whole group in the chunk
+    summary format (its validations that found the group's stack empty, the
+    largest combined stack size since the previous one, and the final
+    stack), so groups fold again like chunks.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        client, group = pdf["client"].iloc[0], int(pdf["_group"].iloc[0])
+        out, carried, peak, under = [], [], 0, 0
+        for _, part in pdf.groupby("chunk", sort=True):
+            for r in part[part["row_type"] == "under"].sort_values("ord").itertuples(index=False):
+                m = int(r.m)
+                peak = max(peak, min(depth, len(carried) + m))
+                carried = _trimmed(carried, depth, m)
+                if carried:
+                    out.append(("pair", client, group, 0, r.v_seq, r.v_label, None, *carried.pop()))
+                    continue
+                if under < 2 * depth:
+                    out.append(("under", client, group, under, r.v_seq, r.v_label, peak,
+                                None, None, None, None, None))
+                under += 1
+                peak = 0
+            end = part[part["row_type"] == "end"]
+            m = int(end["m"].iloc[0]) if len(end) else depth
+            peak = max(peak, min(depth, len(carried) + m))
+            local = part[part["row_type"] == "stack"].sort_values("ord")
+            carried = (_trimmed(carried, depth, m) + [(r.p_seq, r.p_ts, r.p_conf, r.p_pt, r.p_label)
+                                                      for r in local.itertuples(index=False)])[-depth:]
+        out.append(("end", client, group, 0, None, None, peak, None, None, None, None, None))
+        for i, p in enumerate(carried):
+            out.append(("stack", client, group, i, None, None, None, *p))
+        return pd.DataFrame(out, columns=_STACK_COLS)
+    return run
+
+
 PAIR_SCHEMA = ("validation_seq long, prediction_seq long, client string, ts timestamp, original_prediction string, "
                "predicted_label string, confidence double, processing_time double")
 
 
-def pair_with_stack(events: DataFrame, depth: int = STACK_DEPTH, chunk_seqs: int = CHUNK_SEQS) -> DataFrame:
+def _pair_columns() -> list:
+    """Pair rows of the stack format as ``PAIR_SCHEMA`` columns."""
+    return [F.col("v_seq").alias("validation_seq"), F.col("p_seq").alias("prediction_seq"), "client",
+            F.col("p_ts").alias("ts"), F.col("p_label").alias("original_prediction"),
+            F.col("v_label").alias("predicted_label"), F.col("p_conf").alias("confidence"),
+            F.col("p_pt").alias("processing_time")]
+
+
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def pair_with_stack(events: DataFrame, depth: int = STACK_DEPTH, chunk_seqs: int = CHUNK_SEQS,
+                    fold_group: int = FOLD_GROUP) -> DataFrame:
     """Pair validations with predictions through a per-client stack of at most ``depth``.
 
     A prediction is pushed (the oldest dropped past ``depth``); a validation
-    pops the newest and gives one row, none on an empty stack.
+    pops the newest and gives one row, none on an empty stack. Chunks are
+    paired in parallel; their summaries are folded in groups of
+    ``fold_group`` consecutive chunks, level after level, until one client's
+    summaries fit one final fold, so no Python group grows with the log.
     """
     chunked = events.withColumn("_chunk", F.floor(F.col("seq") / chunk_seqs).cast("long"))
     spark = events.sparkSession
@@ -150,14 +214,26 @@ def pair_with_stack(events: DataFrame, depth: int = STACK_DEPTH, chunk_seqs: int
     clustered(chunked, "client", "_chunk").groupBy("client", "_chunk").applyInPandas(
         _stack_chunk(depth), _STACK_SCHEMA).write.mode("overwrite").parquet(local_path)
     local = spark.read.parquet(local_path)
-    pairs = local.where(F.col("row_type") == "pair").select(
-        F.col("v_seq").alias("validation_seq"), F.col("p_seq").alias("prediction_seq"), "client",
-        F.col("p_ts").alias("ts"), F.col("p_label").alias("original_prediction"),
-        F.col("v_label").alias("predicted_label"), F.col("p_conf").alias("confidence"),
-        F.col("p_pt").alias("processing_time"))
-    summaries = clustered(local.where(F.col("row_type") != "pair"), "client")
-    carried = summaries.groupBy("client").applyInPandas(_fold_chunks(depth), PAIR_SCHEMA)
-    return pairs.unionByName(carried)
+    pairs = local.where(F.col("row_type") == "pair").select(*_pair_columns())
+    summaries = local.where(F.col("row_type") != "pair")
+    if fold_group < 2:
+        raise ValueError("fold_group must be at least 2")
+    bounds = summaries.agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).first()
+    lo, hi = (0, 0) if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
+    resolved = [pairs]
+    while hi - lo + 1 > fold_group:
+        grouped = clustered(summaries.withColumn("_group", F.floor(F.col("chunk") / fold_group).cast("long")),
+                            "client", "_group")
+        folded = _stored(grouped.groupBy("client", "_group").applyInPandas(_fold_group(depth), _STACK_SCHEMA),
+                         "stack_groups")
+        resolved.append(folded.where(F.col("row_type") == "pair").select(*_pair_columns()))
+        summaries = folded.where(F.col("row_type") != "pair")
+        lo, hi = lo // fold_group, hi // fold_group
+    carried = clustered(summaries, "client").groupBy("client").applyInPandas(_fold_chunks(depth), PAIR_SCHEMA)
+    out = carried
+    for p in resolved:
+        out = out.unionByName(p)
+    return out
 
 
 def pair_as_of(events: DataFrame, chunk_seqs: int = CHUNK_SEQS) -> DataFrame:

@@ -50,6 +50,31 @@ def test_stack_pairing_matches_sequential(spark, tables, chunk):
     assert got == want
 
 
+@pytest.mark.parametrize("chunk,group", [(7, 5), (50, 3)])
+def test_folded_stack_pairing_matches_sequential(spark, tables, chunk, group):
+    """Chunk summaries folded in groups, over several levels, give the same pairs."""
+    events = _events(spark, tables)
+    want = _sequential_stack(events.toPandas())
+    got = {r.validation_seq: (r.prediction_seq, r.original_prediction, r.predicted_label)
+           for r in monitoring.pair_with_stack(events, chunk_seqs=chunk, fold_group=group).collect()}
+    assert got == want
+
+
+def test_folded_stack_with_long_runs(spark):
+    """Long runs of predictions and of validations across many small chunks, one client and another."""
+    kinds = (["prediction"] * 25 + ["validation"] * 30 + ["prediction"] * 4 + ["validation"] * 2
+             + ["prediction"] * 13 + ["validation"] * 12) * 3
+    rows = [(i, "c1" if i % 5 else "c2", k, f"l{i}") for i, k in enumerate(kinds)]
+    df = spark.createDataFrame(rows, "seq long, client string, kind string, predicted_label string").select(
+        "seq", "client", "kind", F.current_timestamp().alias("ts"), "predicted_label",
+        F.lit(0.5).alias("confidence"), F.lit(0.1).alias("processing_time"))
+    want = _sequential_stack(df.toPandas())
+    for chunk, group in [(2, 2), (3, 4), (1000, 2)]:
+        got = {r.validation_seq: (r.prediction_seq, r.original_prediction, r.predicted_label)
+               for r in monitoring.pair_with_stack(df, chunk_seqs=chunk, fold_group=group).collect()}
+        assert got == want
+
+
 def test_stack_example(spark):
     rows = [(1, "c", "prediction", "a"), (2, "c", "prediction", "b"), (3, "c", "validation", "x"),
             (4, "c", "validation", "y"), (5, "c", "validation", "z")]
