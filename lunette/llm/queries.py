@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunette.llm import edits, lcp, leaks, licences, packing, personal, ppm, sharding, toxicity, urls
+from lunette.llm import edits, jaccard, lcp, leaks, licences, packing, personal, ppm, sharding, toxicity, urls
 from lunette.llm.storage import stored
 from lunette.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
         lcp.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 
 
-def _learned_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+def learned_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The model of the labelled documents outside the held-out quarter."""
     labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).where(~_toxicity_held_out()).dropna()
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
@@ -85,7 +85,7 @@ def _toxicity_held_out():
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels, by hash of the id, is never learned from."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    return _learned_toxicity(spark, root).score(docs).select(
+    return learned_toxicity(spark, root).score(docs).select(
         "doc_id", _toxicity_held_out().alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -111,3 +111,8 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
               for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal.span_text(F.col("exact")), 256).alias("base_sha256"),
                         personal.span_text(F.col("spans")).alias("spans"))
+
+
+def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose four-word shingle sets have a Jaccard similarity of at least 0.85."""
+    return jaccard.similar_texts(read_table(spark, root, "documents", ["doc_id", "text"]))
