@@ -21,22 +21,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunette.llm.components import components
-from lunette.llm.scan import Chunk, mixed, shingles, text_chunks, words
+from lunette.llm.scan import Chunk, mixed, text_chunks, text_shingles, words
 from lunette.llm.storage import stored
 from lunette.llm.tables import Tally
 
 RARITY_BITS = 18
 PARITY_BITS = 512
+#: Size of the bitmap that marks the texts whose full sets are needed.
+FILTER_BITS = 23
 #: Rows of one shingle compared in one piece; larger postings are compared block by block.
 BLOCK = 4096
 
 
 def shingle_sets(chunk: Chunk, size: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, ascending."""
-    found = words(chunk)
-    hashes = found.hash
-    for first, last in zip(found.bounds, found.bounds[1:], strict=False):
-        yield np.unique(shingles(hashes[first:last], size))
+    values, bounds = text_shingles(words(chunk), size)
+    for first, last in zip(bounds, bounds[1:], strict=False):
+        yield np.unique(values[first:last])
 
 
 def set_id(items: np.ndarray) -> int:
@@ -45,13 +46,12 @@ def set_id(items: np.ndarray) -> int:
 
 
 def _rarity(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """How many texts hold a shingle of each hash bucket: a fixed number of counters over all texts."""
+    """How often the shingles of each hash bucket occur: a fixed number of counters over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for batch in batches:
             for chunk in text_chunks(batch.column(0)):
-                sets = [s & np.uint64((1 << RARITY_BITS) - 1) for s in shingle_sets(chunk, size)]
-                tally.add(np.concatenate(sets))
+                tally.add(text_shingles(words(chunk), size)[0] & np.uint64((1 << RARITY_BITS) - 1))
         for keys, n in tally.take(last=True):
             yield pa.record_batch({"bucket": keys.astype(np.int32), "n": n.astype(np.int64)})
 
@@ -78,44 +78,72 @@ def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
                 for items in shingle_sets(chunk, size):
                     n = len(items)
                     kept = n - -(-percent * n // 100) + 1 if n else 0
-                    order = np.lexsort((items, counts[(items & np.uint64((1 << RARITY_BITS) - 1)).astype(np.int64)]))
+                    rank = counts[(items & np.uint64((1 << RARITY_BITS) - 1)).astype(np.int64)]
+                    order = np.argsort(rank, kind="stable")
                     bits = np.bincount((items >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
                     sizes.append(n)
                     ids.append(set_id(items))
-                    parities.append(np.packbits(bits.astype(bool)).tobytes())
+                    parities.append(np.packbits(bits.astype(bool)).view(np.int64))
                     prefixes.append(items[order[:kept]].view(np.int64))
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 yield pa.record_batch({
                     key: batch.column(0).slice(chunk.first_row, chunk.rows), "n_shingles": pa.array(sizes, pa.int64()),
-                    "set_id": pa.array(ids, pa.int64()), "parity": pa.array(parities, pa.binary()),
+                    "set_id": pa.array(ids, pa.int64()), "parity": pa.array(parities, pa.list_(pa.int64())),
                     "prefix": pa.ListArray.from_arrays(ends, np.concatenate(prefixes))})
 
     return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(
-        describe, f"`{key}` long, n_shingles long, set_id long, parity binary, prefix array<long>")
+        describe, f"`{key}` long, n_shingles long, set_id long, parity array<long>, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, key: str, text: str, size: int, wanted: DataFrame) -> DataFrame:
-    """``set_id, items``: the whole sets of the texts whose key is in ``wanted.doc``."""
+    """``set_id, items``: the whole sets of the texts whose key is in ``wanted.doc``, and perhaps a few more.
+
+    The wanted keys are marked in a bitmap of fixed size that every task
+    checks, so texts are neither shuffled nor expanded without need.
+    """
+    bit = F.pmod(F.xxhash64("doc"), F.lit(1 << FILTER_BITS)) + 1  # bitmap functions count from 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
+    for row in marks:
+        at = (row["part"] - 1) * 4096
+        bits[at:at + 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    marked = docs.sparkSession.sparkContext.broadcast(bits)
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column(0)):
+            bit = batch.column(0).to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array((marked.value[bit >> 3] >> (bit & 7)) & 1 == 1))
+            for chunk in text_chunks(batch.column(1)):
                 sets = list(shingle_sets(chunk, size))
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.record_batch({
                     "set_id": pa.array([set_id(s) for s in sets], pa.int64()),
                     "items": pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))})
 
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).join(wanted, "doc", "left_semi")
-    return texts.select("text").mapInArrow(expand, "set_id long, items array<long>").dropDuplicates(["set_id"])
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    return texts.select((bit - 1).alias("bit"), "text").mapInArrow(expand, "set_id long, items array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose sets are similar enough."""
-    left, right = (sets.select(F.col("set_id").alias(side), F.col("items").alias(f"_{side}")) for side in "ab")
-    shared = F.size(F.array_intersect("_a", "_b"))
-    union = F.size("_a") + F.size("_b") - F.col("shared")
-    return pairs.join(left, "a").join(right, "b").withColumn("shared", shared).where(
-        100 * F.col("shared") >= percent * union).select("a", "b")
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of set ids whose sets are similar enough.
+
+    Every shingle that only one of two sets holds flips one bit between their
+    parities, so pairs whose parities differ too much are out before the full
+    sets are read.
+    """
+    light = [sets.select(F.col("set_id").alias(s), F.col("n_shingles").alias(f"_n{s}"), F.col("parity").alias(f"_p{s}"),
+                         F.col("doc").alias(f"_d{s}")) for s in "ab"]
+    apart = F.aggregate(F.zip_with("_pa", "_pb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    need = F.ceil(percent * (F.col("_na") + F.col("_nb")) / F.lit(100 + percent))
+    likely = stored(pairs.join(light[0], "a").join(light[1], "b").where(
+        F.col("_na") + F.col("_nb") - apart >= 2 * need).select("a", "b", "_da", "_db"), "likely_pairs")
+    wanted = likely.select(F.explode(F.array("_da", "_db")).alias("doc")).where("doc is not null").distinct()
+    full = stored(_full_sets(docs, key, text, size, wanted), "full_sets")
+    left, right = (full.select(F.col("set_id").alias(side), F.col("items").alias(f"_{side}")) for side in "ab")
+    both = likely.select("a", "b").join(left, "a").join(right, "b").select(
+        "a", "b", (F.size("_a") + F.size("_b")).alias("total"), F.size(F.array_intersect("_a", "_b")).alias("shared"))
+    return stored(both.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b").distinct(), "links")
 
 
 def _crossing(postings: DataFrame, percent: int) -> DataFrame:
@@ -130,7 +158,7 @@ def _crossing(postings: DataFrame, percent: int) -> DataFrame:
         mine, ids, n, place, component = (table[c].to_numpy() for c in (
             "_mine", "set_id", "n_shingles", "place", "component"))
         same_block = table["low"][0].as_py() == table["high"][0].as_py()
-        parity = np.frombuffer(b"".join(table["parity"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+        parity = table["parity"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         a, b = [], []
         for i in range(len(ids) - 1):
             rest = slice(i + 1, None)
@@ -185,30 +213,30 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     rows with a null key hold are linked with nothing.
     """
     rows = stored(_described(docs, key, text, size, percent), "shingle_sets")
-    sets = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"),
-        F.first("prefix").alias("prefix")), "distinct_sets")
+    distinct = rows.where("n_shingles > 0").groupBy("set_id")
+    light = [F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")]
+    sets = stored(distinct.agg(*light), "distinct_sets")
     shingle = Window.partitionBy("shingle")
-    postings = sets.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    postings = distinct.agg(F.first("n_shingles").cast("int").alias("n_shingles"), F.first("prefix").alias("prefix")).select(
+        "set_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
     postings = stored(postings.withColumns({
         "holders": F.count(F.lit(1)).over(shingle),
         "typical": F.min(F.struct("place", "set_id", "n_shingles")).over(shingle)}).where("holders > 1"), "postings")
-    wanted = postings.select("set_id").distinct().join(sets.select("set_id", "doc"), "set_id").where("doc is not null")
-    full = stored(_full_sets(docs, key, text, size, wanted), "full_sets")
 
     hub = F.col("typical.set_id")
     sizes = F.least("n_shingles", F.col("typical.n_shingles")) * 100 >= percent * F.greatest(
         "n_shingles", F.col("typical.n_shingles"))
     first = postings.where(sizes & (hub != F.col("set_id"))).select(
         F.least("set_id", hub).alias("a"), F.greatest("set_id", hub).alias("b")).distinct()
-    links = stored(_verified(first, full, percent), "links")
+    links = _verified(first, sets, docs, key, text, size, percent)
     known = components(links)
     labelled = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     mixed_up = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("shingle")
     crossing = _crossing(labelled.join(mixed_up, "shingle").join(sets.select("set_id", "parity"), "set_id"), percent)
-    grouped = components(links.union(_verified(crossing, full, percent))).withColumnRenamed("node", "set_id")
+    more = _verified(crossing, sets, docs, key, text, size, percent)
+    grouped = components(links.union(more)).withColumnRenamed("node", "set_id")
     smallest = sets.select("set_id", "doc").join(grouped, "set_id").groupBy("component").agg(F.min("doc").alias("component_id"))
     found = grouped.join(smallest, "component").select("set_id", "component_id").unionByName(
         sets.join(grouped, "set_id", "left_anti").select("set_id", F.col("doc").alias("component_id")))

@@ -129,6 +129,21 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def text_shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all texts of a chunk, repeats included, and the bounds of each text's."""
+    hashes, bounds = found.hash, found.bounds
+    n = np.diff(bounds)
+    whole = shingles(hashes, size) if len(hashes) >= size else hashes[:0]
+    long = np.maximum(n - size + 1, 0)
+    starts = np.concatenate([[0], np.cumsum(long)])
+    values = whole[np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], long)]
+    short = np.flatnonzero((n > 0) & (n < size))
+    if len(short):
+        values = np.insert(values, starts[short], np.concatenate(
+            [shingles(hashes[bounds[i]:bounds[i + 1]], size) for i in short]))
+    return values, np.concatenate([[0], np.cumsum(np.where((n > 0) & (n < size), 1, long))])
+
+
 def hash_text(text: str) -> int:
     """The hash that ``Words`` gives to a word (or word prefix) equal to ``text``."""
     chunk = next(text_chunks(pa.array([text])))
