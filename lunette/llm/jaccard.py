@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunette.llm.components import components
@@ -26,7 +26,9 @@ from lunette.llm.storage import stored
 from lunette.llm.tables import Tally
 
 RARITY_BITS = 18
-PARITY_BITS = 512
+#: 64-bit words of the parity bitmap that candidates carry; the full one grows with the set, up to ``MOST_WORDS``.
+PARITY_WORDS = 8
+MOST_WORDS = 2048
 #: Size of the bitmap that marks the texts whose full sets are needed.
 FILTER_BITS = 23
 #: Rows of one shingle compared in one piece; larger postings are compared block by block.
@@ -45,6 +47,16 @@ def set_id(items: np.ndarray) -> int:
     return int(mixed(mixed(items * np.uint64(3)).sum(keepdims=True) + np.uint64(len(items))).view(np.int64)[0])
 
 
+def parity(items: np.ndarray) -> np.ndarray:
+    """Whether an even or odd number of shingles falls on each bit, in a power of two of 64-bit words.
+
+    A bitmap twice as long folds onto a shorter one by exclusive or.
+    """
+    size = min(max(PARITY_WORDS, 1 << int(len(items) // 32).bit_length()), MOST_WORDS) * 64
+    bits = np.bincount((items >> np.uint64(40)).astype(np.int64) & (size - 1), minlength=size) & 1
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
 def _rarity(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """How often the shingles of each hash bucket occur: a fixed number of counters over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +79,7 @@ def least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """``key, n_shingles, set_id, parity, prefix`` of every text; equal sets have equal ids."""
+    """``key, n_shingles, set_id``, parities and ``prefix`` of every text; equal sets have equal ids."""
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,19 +92,20 @@ def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
                     kept = n - -(-percent * n // 100) + 1 if n else 0
                     rank = counts[(items & np.uint64((1 << RARITY_BITS) - 1)).astype(np.int64)]
                     order = np.argsort(rank, kind="stable")
-                    bits = np.bincount((items >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
                     sizes.append(n)
                     ids.append(set_id(items))
-                    parities.append(np.packbits(bits.astype(bool)).view(np.int64))
+                    parities.append(parity(items))
                     prefixes.append(items[order[:kept]].view(np.int64))
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 yield pa.record_batch({
                     key: batch.column(0).slice(chunk.first_row, chunk.rows), "n_shingles": pa.array(sizes, pa.int64()),
                     "set_id": pa.array(ids, pa.int64()), "parity": pa.array(parities, pa.list_(pa.int64())),
+                    "short_parity": pa.array([np.bitwise_xor.reduce(p.reshape(-1, PARITY_WORDS)) for p in parities],
+                                             pa.list_(pa.int64())),
                     "prefix": pa.ListArray.from_arrays(ends, np.concatenate(prefixes))})
 
     return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(
-        describe, f"`{key}` long, n_shingles long, set_id long, parity array<long>, prefix array<long>")
+        describe, f"`{key}` long, n_shingles long, set_id long, parity array<long>, short_parity array<long>, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, key: str, text: str, size: int, wanted: DataFrame) -> DataFrame:
@@ -134,9 +147,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text
     """
     light = [sets.select(F.col("set_id").alias(s), F.col("n_shingles").alias(f"_n{s}"), F.col("parity").alias(f"_p{s}"),
                          F.col("doc").alias(f"_d{s}")) for s in "ab"]
-    apart = F.aggregate(F.zip_with("_pa", "_pb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    words = F.least(F.size("_pa"), F.size("_pb"))
+
+    def folded(side: str, i: Column) -> Column:
+        # Similar sets differ in size by less than two, so at most one fold is needed.
+        return F.get(side, i).bitwiseXOR(F.coalesce(F.get(side, i + words), F.lit(0)))
+
+    apart = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), lambda n, i: n + F.bit_count(
+        folded("_pa", i).bitwiseXOR(folded("_pb", i))))
+    alike = 100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb")
     need = F.ceil(percent * (F.col("_na") + F.col("_nb")) / F.lit(100 + percent))
-    likely = stored(pairs.join(light[0], "a").join(light[1], "b").where(
+    likely = stored(pairs.join(light[0], "a").join(light[1], "b").where(alike).where(
         F.col("_na") + F.col("_nb") - apart >= 2 * need).select("a", "b", "_da", "_db"), "likely_pairs")
     wanted = likely.select(F.explode(F.array("_da", "_db")).alias("doc")).where("doc is not null").distinct()
     full = stored(_full_sets(docs, key, text, size, wanted), "full_sets")
@@ -152,13 +173,13 @@ def _crossing(postings: DataFrame, percent: int) -> DataFrame:
     dealt = postings.withColumn("_mine", F.pmod(F.xxhash64("set_id"), blocks).cast("int")).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.select("shingle", F.least("_mine", "_other").alias("low"), F.greatest("_mine", "_other").alias("high"),
-                         "_mine", "set_id", "n_shingles", "place", "component", "parity")
+                         "_mine", "set_id", "n_shingles", "place", "component", "short_parity")
 
     def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         mine, ids, n, place, component = (table[c].to_numpy() for c in (
             "_mine", "set_id", "n_shingles", "place", "component"))
         same_block = table["low"][0].as_py() == table["high"][0].as_py()
-        parity = table["parity"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        parities = table["short_parity"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         a, b = [], []
         for i in range(len(ids) - 1):
             rest = slice(i + 1, None)
@@ -167,7 +188,7 @@ def _crossing(postings: DataFrame, percent: int) -> DataFrame:
             passed = (component[rest] != component[i]) & (ahead >= need) & (np.minimum(n[i], n[rest]) >= need)
             passed &= same_block | (mine[rest] != mine[i])
             at = np.flatnonzero(passed)
-            apart = np.bitwise_count(parity[rest][at] ^ parity[i]).sum(axis=1)
+            apart = np.bitwise_count(parities[rest][at] ^ parities[i]).sum(axis=1)
             at = at[n[i] + n[rest][at] - apart >= 2 * need[at]]
             a.append(np.full(len(at), ids[i]))
             b.append(ids[rest][at])
@@ -214,7 +235,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     """
     rows = stored(_described(docs, key, text, size, percent), "shingle_sets")
     distinct = rows.where("n_shingles > 0").groupBy("set_id")
-    light = [F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")]
+    light = [F.min(key).alias("doc"), *[F.first(c).alias(c) for c in ("n_shingles", "parity", "short_parity")]]
     sets = stored(distinct.agg(*light), "distinct_sets")
     shingle = Window.partitionBy("shingle")
     postings = distinct.agg(F.first("n_shingles").cast("int").alias("n_shingles"), F.first("prefix").alias("prefix")).select(
@@ -234,7 +255,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
         "component", F.coalesce("component", "set_id"))
     mixed_up = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("shingle")
-    crossing = _crossing(labelled.join(mixed_up, "shingle").join(sets.select("set_id", "parity"), "set_id"), percent)
+    crossing = _crossing(labelled.join(mixed_up, "shingle").join(sets.select("set_id", "short_parity"), "set_id"), percent)
     more = _verified(crossing, sets, docs, key, text, size, percent)
     grouped = components(links.union(more)).withColumnRenamed("node", "set_id")
     smallest = sets.select("set_id", "doc").join(grouped, "set_id").groupBy("component").agg(F.min("doc").alias("component_id"))
