@@ -23,8 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lunette.llm.scan import worker_state
+
 WORD_CACHE = 400_000
-_WORDS: dict[str, dict[str, bytes]] = {}
 
 PIECES = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                     ("doc_tokens", pa.int64()), ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()),
@@ -53,7 +54,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known = _WORDS.setdefault(path, {})
+        self.known = worker_state(f"words of {path}")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # split() also cuts at the four separators that the tokenizer takes for symbols.

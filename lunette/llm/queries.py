@@ -23,13 +23,9 @@ def word_tokenizer() -> str:
 
 
 def filter_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by its URL.
-
-    The classifier learns from the URLs that the rules decide and judges the others.
-    """
+    """Allow or block every page by its URL: by rule, else by the classifier of the labelled sites."""
     pages = read_table(spark, root, "pages", ["page_id", "url"])
-    ruled = urls.judge_urls(pages, URL_RULES, None).where(F.col("rule").isNotNull())
-    model = urls.train_url_filter(ruled.withColumn("blocked", (F.col("verdict") == "block").cast("int")))
+    model = urls.train_url_filter(urls.labelled_sites(spark))
     return urls.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -7,6 +7,8 @@ Python loop over words. Null texts count as empty.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,25 +31,30 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
+def worker_state(name: str) -> dict:
+    """A dict that outlives a task where Python workers are reused.
+
+    Functions travel to the workers together with their module's globals, so
+    a cache kept in a global would be shipped with every task.
+    """
+    holder = sys.modules.setdefault("_lunette_worker_state", types.ModuleType("_lunette_worker_state"))
+    return holder.__dict__.setdefault(name, {})
 
-    up = down = np.ones(1, dtype=np.uint64)
 
-    @classmethod
-    def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
-            for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-                steps = np.full(size, base, dtype=np.uint64)
-                steps[0] = 1
-                setattr(cls, name, np.multiply.accumulate(steps))
-        return cls.up, cls.down
+def _both_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
+    known = worker_state("powers")
+    if len(known.get("up", ())) < n:
+        for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
+            steps = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
+            steps[0] = 1
+            known[name] = np.multiply.accumulate(steps)
+    return known["up"], known["down"]
 
 
 def powers(n: int) -> np.ndarray:
     """At least the first ``n`` powers of the hash base."""
-    return _Powers.get(n)[0]
+    return _both_powers(n)[0]
 
 
 @dataclass
@@ -92,7 +99,7 @@ class Words:
 
     def range_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the lower-cased bytes of each range, whatever its place."""
-        _, down = _Powers.get(len(self.sums))
+        _, down = _both_powers(len(self.sums))
         value = (self.sums[end] - self.sums[start]) * down[start]
         return mixed(value + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
@@ -112,7 +119,7 @@ def words(chunk: Chunk) -> Words:
     closes = solid.copy()
     closes[:-1] &= ~solid[1:] | cut[1:n]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, _ = _Powers.get(n + 1)
+    up, _ = _both_powers(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[LOWER[data]] * up[:n], out=sums[1:])
     return Words(start, end, np.searchsorted(start, chunk.bounds), sums)

@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: A small labelled table to start from: names of sites to block and to allow. Each name occurs under several
+#: top-level domains and paths, so that these carry no weight.
+BLOCKED_SITES = (
+    "online-casino", "casino-bonus", "royal-casino", "casino", "slots-win", "win-jackpot", "poker-room", "bets-today",
+    "bets-live", "sports-bets", "best-odds-bets", "pills-online", "pills-shop", "discount-pills", "cheap-meds",
+    "cheap-watches", "spam-mail", "spam-links", "link-farm", "content-farm", "ads-server", "ads-click", "track-ads",
+    "click-track", "adult-video", "adult-chat", "adult", "x-videos", "hot-x", "free-money", "free-loans", "payday-loans")
+ALLOWED_SITES = (
+    "news", "daily-news", "library", "city-library", "university", "science", "weather", "museum", "history-museum",
+    "recipes", "garden", "open-source", "docs", "wiki", "maths", "school", "forum", "travel-notes", "music", "theatre",
+    "optics", "lenses", "health", "hospital", "parliament", "football", "railway", "bookshop", "photo-club", "poetry",
+    "chess", "cinema", "gardening", "cooking", "physics", "chemistry", "languages", "theology", "mathematics", "atlas")
+SITE_FORMS = ("https://{}.example.com/en/1204", "http://www.{}.example.org/fr/31.html", "https://{}.example.net/de/7/",
+              "http://blog.{}.example.com/es/88?page=2", "https://m.{}.example.net/en/45.html", "http://{}.org/")
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GRAM = 3
 BUCKETS = 1 << 13
@@ -50,6 +65,15 @@ def url_features(urls: DataFrame) -> DataFrame:
         terms).drop("_terms")
 
 
+def labelled_sites(spark: SparkSession) -> DataFrame:
+    """The labelled table as ``host, path, blocked``."""
+    names = [F.struct(F.lit(name).alias("site"), F.lit(blocked).alias("blocked"))
+             for blocked, sites in ((1, BLOCKED_SITES), (0, ALLOWED_SITES)) for name in sites]
+    rows = spark.range(1).select(F.inline(F.array(*names))).withColumn("form", F.explode(F.lit(list(SITE_FORMS))))
+    url = F.replace("form", F.lit("{}"), F.col("site"))
+    return rows.select(url_host(url).alias("host"), url_path(url).alias("path"), "blocked")
+
+
 def train_url_filter(labelled: DataFrame, max_rows: int = 20_000) -> LogisticRegressionModel | None:
     """Fit the classifier on ``host, path, blocked`` (0 or 1); None unless both labels occur.
 
