@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lunette.llm.scan import Chunk, text_chunks, words
-from lunette.llm.storage import stored
+from lunette.llm.storage import Parcel, stored
 from lunette.llm.tables import Lookup, Tally
 
 ORDER = 5
@@ -192,7 +192,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: s
     least = least_kept(tokens, "kind").get(WORD, 1)
     frequent = tokens.where(F.col("n") >= least).select("key", "n").toArrow()
     keys, n = (frequent.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("key", "n"))
-    model = spark.sparkContext.broadcast((train_trie(counts), Lookup(keys.view(np.uint64)), np.log10(n + 0.1)))
+    model = spark.sparkContext.broadcast(Parcel(
+        (train_trie(counts), Lookup(keys.view(np.uint64)), np.log10(n + 0.1))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, common, value = model.value
