@@ -24,14 +24,15 @@ UNITS = ("km|m|cm|mm|kg|g|mg|l|ml|s|min|h|days?|hours?|minutes?|seconds?|weeks?|
 def plain_words(text: Column) -> Column:
     """The text's words one space apart, without punctuation; names inside a sentence are marked with ``¤``."""
     marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", "¤")
-    return F.btrim(F.regexp_replace(marked, r"[^\p{L}\p{N}¤.,]+|[.,]++(?!\p{N})|(?<!\p{N})[.,]++", " "), F.lit(" "))
+    # A single point or comma between digits belongs to the number.
+    return F.btrim(F.regexp_replace(marked, r"[^\p{L}\p{N}¤]++(?<!\p{N}[.,](?=\p{N}))", " "), F.lit(" "))
 
 
 def template(plain: Column) -> Column:
     """Placeholders for names, numbers and units, one per word, and the rest in lower case."""
     named = F.regexp_replace(plain, r"¤[^ ]++", "@name")
-    numbered = F.regexp_replace(named, rf"(?<![^ ])\p{{N}}[\p{{N}}.,]*+(?:{UNITS})?(?![^ ])", "@number")
-    return F.lower(F.regexp_replace(numbered, rf"(?<=@number )(?i:{UNITS})(?![^ ])", "@unit"))
+    numbered = F.regexp_replace(named, rf"\p{{N}}(?<![^ ]\p{{N}})[\p{{N}}.,]*+(?:{UNITS})?(?![^ ])", "@number")
+    return F.lower(F.regexp_replace(numbered, rf"@number (?i:{UNITS})(?![^ ])", "@number @unit"))
 
 
 def template_windows(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -39,7 +40,8 @@ def template_windows(texts: DataFrame, key: str, text: str) -> DataFrame:
     words = texts.select(key, plain_words(F.col(text)).alias("_plain")).select(
         key, F.split("_plain", " ").alias("_words"), F.split(template(F.col("_plain")), " ").alias("_kinds"))
     last = F.size("_kinds") - WINDOW
-    places = words.where(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    # The outer form keeps the optimiser from testing the array, and so building it, a second time below the explode.
+    places = words.select("*", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")).where("at is not null")
     return places.select(key, "at", F.xxhash64(*[F.get("_kinds", F.col("at") + k) for k in range(WINDOW)]).alias("window"),
                          F.slice("_words", F.col("at") + 1, WINDOW).alias("words"),
                          F.slice("_kinds", F.col("at") + 1, WINDOW).alias("kinds"))
