@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from lunette.llm.scan import worker_state
 
-WORD_CACHE = 400_000
+#: Words whose ids a worker keeps, about 200 bytes each.
+WORD_CACHE = 1_000_000
+END_MARKS = frozenset(".,;:!?")
 
 PIECES = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                     ("doc_tokens", pa.int64()), ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()),
@@ -47,6 +49,8 @@ class WordTokenizer:
 
     Words repeat, so each is tokenised once and its ids are kept as bytes
     (little-endian unsigned 32-bit); the cache is emptied when it is full.
+    The tokenizer lower-cases, and parts a mark from the letters before it, so
+    a word with a capital or an end mark takes the ids of its plain form.
     """
 
     def __init__(self, path: str):
@@ -56,13 +60,23 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known = worker_state(f"words of {path}")
 
+    def plain_forms(self, split: list[list[str]]) -> dict[str, tuple[str, ...]]:
+        """The unknown words, each as its plain form and end mark."""
+        forms = {}
+        for word in {word for words in split for word in words if word not in self.known}:
+            plain = word.lower() if word.isascii() else word
+            before = plain[-2:-1]
+            forms[word] = (plain[:-1], plain[-1]) if plain[-1:] in END_MARKS and before.isascii() and before.isalpha() else (plain,)
+        return forms
+
     def encode(self, texts: list[str]) -> list[bytes]:
         # split() also cuts at the four separators that the tokenizer takes for symbols.
         split = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > WORD_CACHE:
+        forms = self.plain_forms(split)
+        if len(self.known) + 2 * len(forms) > WORD_CACHE:
             self.known.clear()
-            new = list({word for words in split for word in words})
+            forms = self.plain_forms(split)
+        new = list({part for parts in forms.values() for part in parts if part not in self.known})
         for first in range(0, len(new), 256):
             part = new[first:first + 256]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
@@ -72,6 +86,7 @@ class WordTokenizer:
             cuts = np.searchsorted(starts, np.concatenate([[0], ends]))
             self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(part, cuts, cuts[1:], strict=False))
         get = self.known.__getitem__
+        self.known.update((word, b"".join(map(get, parts))) for word, parts in forms.items())
         return [b"".join(map(get, words)) for words in split]
 
 
