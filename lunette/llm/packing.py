@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ from lunette.llm.scan import worker_state
 #: Words whose ids a worker keeps, about 200 bytes each.
 WORD_CACHE = 1_000_000
 END_MARKS = frozenset(".,;:!?")
+#: Latin letters that stay one character under Unicode normalisation.
+LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+CASED = LETTERS | {letter.upper() for letter in LETTERS - {"ß", "ÿ"}} | END_MARKS
 
 PIECES = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                     ("doc_tokens", pa.int64()), ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()),
@@ -51,22 +55,28 @@ class WordTokenizer:
     (little-endian unsigned 32-bit); the cache is emptied when it is full.
     The tokenizer lower-cases, and parts a mark from the letters before it, so
     a word with a capital or an end mark takes the ids of its plain form.
+    Plain forms of Latin letters go straight to the byte-pair model, as the
+    steps before it would only spell out their bytes.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {ord(letter): spell(letter)[0][0] for letter in LETTERS}
         self.known = worker_state(f"words of {path}")
 
     def plain_forms(self, split: list[list[str]]) -> dict[str, tuple[str, ...]]:
         """The unknown words, each as its plain form and end mark."""
         forms = {}
-        for word in {word for words in split for word in words if word not in self.known}:
-            plain = word.lower() if word.isascii() else word
+        for word in set().union(*split).difference(self.known):
+            plain = word.lower() if CASED.issuperset(word) else word
             before = plain[-2:-1]
-            forms[word] = (plain[:-1], plain[-1]) if plain[-1:] in END_MARKS and before.isascii() and before.isalpha() else (plain,)
+            forms[word] = (plain[:-1], plain[-1]) if plain[-1] in END_MARKS and before in LETTERS else (plain,)
         return forms
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -77,6 +87,12 @@ class WordTokenizer:
             self.known.clear()
             forms = self.plain_forms(split)
         new = list({part for parts in forms.values() for part in parts if part not in self.known})
+        simple = [part for part in new if LETTERS.issuperset(part)]
+        found = [[token.id for token in self.model.tokenize(part.translate(self.spelled))] for part in simple]
+        ids = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
+        ends = [0, *accumulate(4 * len(f) for f in found)]
+        self.known.update((part, ids[x:y]) for part, x, y in zip(simple, ends, ends[1:], strict=False))
+        new = [part for part in new if not LETTERS.issuperset(part)]
         for first in range(0, len(new), 256):
             part = new[first:first + 256]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)

@@ -3,8 +3,8 @@
 A trie of byte contexts up to five bytes long holds how often each byte
 followed. A byte is coded in its longest known context; if it never followed
 there, the code escapes to the context one byte shorter, where the symbols
-already ruled out no longer count (symbol exclusion). The chance of an escape
-is the share of distinct symbols (method C). Beside it stands a plain word
+already ruled out no longer count (symbol exclusion). Each distinct symbol
+gives half a count to the escape (method D). Beside it stands a plain word
 unigram score of the same text.
 
 Counts cover all training texts. A model keeps the most frequent entries of
@@ -107,11 +107,11 @@ class Trie:
                 parent = shorter.contexts.find(context[first] & (mask >> np.uint64(8)))
                 left = last_total[parent] - np.add.reduceat(same, first)
                 new = last_kinds[parent] - kinds
-                below = np.log10(np.maximum(left + new, 1))
+                below = np.log10(np.maximum(2 * left, 1))
                 escape_below = np.where(new > 0, np.log10(np.maximum(new, 1)) - below, 0.0)
             self.levels.append(Level(
-                Lookup(keys), np.log10(n / (total + kinds)[of]).astype(np.float32), np.log10(n).astype(np.float32),
-                Lookup(context[first]), np.log10(kinds / (total + kinds)), below, escape_below))
+                Lookup(keys), np.log10((n - 0.5) / total[of]).astype(np.float32), np.log10(2 * n - 1).astype(np.float32),
+                Lookup(context[first]), np.log10(kinds / (2 * total)), below, escape_below))
             before = (n, total, kinds)
         self.unseen = -np.log10(max(1, 256 - len(counts[0][0])))
 
