@@ -30,7 +30,7 @@ from lunette.llm.tables import Lookup, Tally
 
 ORDER = 5
 BEFORE, END = 0xFE, 0xFF  # never bytes of UTF-8: the place before a text, and its end
-MODEL_ENTRIES = 1 << 21
+MODEL_ENTRIES = 1 << 19
 WORD, GRAM = 0, 1
 END_WORD = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -111,7 +111,7 @@ class Trie:
                 escape_below = np.where(new > 0, np.log10(np.maximum(new, 1)) - below, 0.0)
             self.levels.append(Level(
                 Lookup(keys), np.log10((n - 0.5) / total[of]).astype(np.float32), np.log10(2 * n - 1).astype(np.float32),
-                Lookup(context[first]), np.log10(kinds / (2 * total)), below, escape_below))
+                Lookup(context[first]), *(x.astype(np.float32) for x in (np.log10(kinds / (2 * total)), below, escape_below))))
             before = (n, total, kinds)
         self.unseen = -np.log10(max(1, 256 - len(counts[0][0])))
 

@@ -63,6 +63,13 @@ class Lookup:
             lost[won] = False
             todo, slot = todo[lost], (slot[lost] + 1) & (self.size - 1)
 
+    def __reduce__(self) -> tuple:
+        """Only the keys travel; the receiver builds the table again."""
+        used = self.at >= 0
+        keys = np.empty(int(used.sum()), dtype=np.uint64)
+        keys[self.at[used]] = self.keys[used]
+        return Lookup, (keys,)
+
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (mixed(keys) & np.uint64(self.size - 1)).astype(np.int64)
 
