@@ -7,6 +7,7 @@ references decoded, then surrounding Unicode white space stripped.
 
 from __future__ import annotations
 
+import html
 import html.entities
 
 from pyspark.sql import Column
@@ -25,7 +26,9 @@ _NAMED_REFERENCES = {name[:-1]: text for name, text in html.entities.html5.items
 _LEGACY_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=lambda n: (-len(n), n))
 _REF_PATTERN = (r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;|(?:"
                 + "|".join(_LEGACY_NAMES) + "))")
-_TAG_PATTERN = r"<[^>]*>"
+# Inside a tag, quoted values may hold ">"; where quotes do not pair up, the tag ends at the first ">".
+_IN_TAG = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>)"""
+_TAG_PATTERN = "<" + _IN_TAG
 
 
 def strip(col: Column) -> Column:
@@ -57,6 +60,11 @@ def _named_reference(name: Column) -> Column:
     return F.when(pos > 0, value)
 
 
+# HTML reads the numbers 128 to 159 as Windows-1252 characters; the five that it leaves open stay.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS_TEXT = "".join(html.unescape(f"&#{n};") for n in range(128, 160))
+
+
 def _decode_reference(ref: Column) -> Column:
     body = F.regexp_replace(F.substring(ref, 2, 1 << 30), ";$", "")
     is_hex = F.lower(F.substring(body, 1, 2)) == "#x"
@@ -66,7 +74,7 @@ def _decode_reference(ref: Column) -> Column:
     named = _named_reference(body)
     # Numeric references ('#...' or '#x...') share one conversion; unreadable numbers give U+FFFD.
     cp = F.coalesce(F.when(is_hex, hex_cp).otherwise(dec_cp), F.lit(0x110000))
-    return F.when(is_dec, codepoint_to_text(cp)).otherwise(F.coalesce(named, ref))
+    return F.when(is_dec, F.translate(codepoint_to_text(cp), _CONTROLS, _WINDOWS_TEXT)).otherwise(F.coalesce(named, ref))
 
 
 # Pieces of a text: a character reference, a run without '&', or a lone '&'. Scanning left to right,
@@ -94,7 +102,7 @@ def strip_html(col: Column) -> Column:
     return F.coalesce(strip(decode_entities(text)), F.lit(""))
 
 
-_IMG_TAG = r"(?i)<img(?=[\s/>])[^>]*>"
+_IMG_TAG = r"(?i)<img(?=[\s/>])" + _IN_TAG
 _SRC_ATTR = r"""(?i)[\s/]src\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 
 

@@ -13,6 +13,7 @@ from lunette.sources.tables import read_table
 CURRENT_MODEL = "triplet-b0-v3"
 REFERENCE_FOLDER = "gravures"
 AUGMENTED_FOLDER = "gravures_augmentees"
+DRAWINGS_FOLDER = "dessins_utilisateurs"
 
 
 def _labelled(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,6 +135,32 @@ def cosine_top_k(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     return vectors.cosine_top_k(queries, gallery, k)
 
 
+def match_uploaded_images(spark: SparkSession, tables: str) -> DataFrame:
+    """One log row per uploaded drawing: why it was rejected, or its best match among the reference vectors.
+
+    Uploads are checked first. An accepted one without a stored vector is
+    reported as ``NOT_EMBEDDED``; without any reference the label is
+    ``unknown`` with confidence 0.
+    """
+    uploads = read_table(spark, tables, "engraving_images", ["image_id", "path", "modified_at", "content"]).where(
+        F.col("path").startswith(DRAWINGS_FOLDER + "/"))
+    checks = images.validate_image_blobs(uploads).select("image_id", "status").distinct()
+    stored = read_table(spark, tables, "engraving_vectors", ["ref_id", "image_id", "label", "split", "model", "embedding"]).where(
+        F.col("model") == CURRENT_MODEL)
+    accepted = stored.join(checks.where("status = 'OK'"), "image_id", "left_semi")
+    # An image embedded twice is searched once.
+    queries = accepted.groupBy(F.col("image_id").alias("query_id"), "model").agg(F.min_by("embedding", "ref_id").alias("embedding"))
+    gallery = stored.where("split = 'reference'").select("ref_id", "label", "model", "embedding")
+    best = vectors.cosine_top_k(queries, gallery, 1).select(F.col("query_id").alias("image_id"), "label", "score")
+    found = checks.join(queries.select(F.col("query_id").alias("image_id"), F.lit(True).alias("_embedded")), "image_id", "left").join(
+        best, "image_id", "left")
+    error = F.when(F.col("status") != "OK", F.col("status")).when(F.col("_embedded").isNull(), F.lit("NOT_EMBEDDED"))
+    logged = uploads.groupBy("image_id").agg(F.max("modified_at").alias("ts"))
+    return found.join(logged, "image_id").select(
+        "image_id", "ts", error.alias("error"), F.when(error.isNull(), F.coalesce("label", F.lit("unknown"))).alias("predicted_label"),
+        F.when(error.isNull(), F.coalesce("score", F.lit(0.0))).alias("confidence"))
+
+
 def vote_search(spark: SparkSession, tables: str) -> DataFrame:
     """Class-vote search of every test vector against the train vectors of its model."""
     queries, gallery = _test_and_train(spark, tables)

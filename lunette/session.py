@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -32,13 +33,18 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables that jobs write and read back.
 
     Taken from ``lunette.work.dir``, else the cluster's ``spark.checkpoint.dir``,
-    else the SQL warehouse folder, which clusters place on shared storage.
+    else the SQL warehouse folder. A warehouse on a local disk serves only a
+    local session: on a cluster every executor would write to its own disk.
     """
     for key in ("lunette.work.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/") + ("/lunette" if key == "spark.checkpoint.dir" else "")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lunette"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("/", "file:")) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set lunette.work.dir or spark.checkpoint.dir to a folder that all executors share; "
+                         f"the warehouse {warehouse} is on a local disk")
+    return warehouse.rstrip("/") + "/lunette"
 
 
 def new_run_name() -> str:

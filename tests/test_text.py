@@ -1,5 +1,4 @@
-import html
-import re
+from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
@@ -9,12 +8,18 @@ from lunette.functions.text import normalize_image_url, resolve_engraving, strip
 def _python_text(value):
     if value is None:
         return ""
-    return html.unescape(re.sub(r"<[^>]*>", "", value)).strip()
+    pieces = []
+    parser = HTMLParser()
+    parser.handle_data = pieces.append
+    parser.feed(value)
+    parser.close()
+    return "".join(pieces).strip()
 
 
 def test_strip_html_matches_stdlib(spark):
     values = ["<b> A&amp;B </b>", "a&nbsp;", " x　", "&lt;p&gt;", "&#233;t&#xE9;", "&unknown; &amp",
-              "plain", "", None, "<p class='x'>Orma</p>", "caf&eacute; &copy; &#128512;"]
+              "plain", "", None, "<p class='x'>Orma</p>", "caf&eacute; &copy; &#128512;",
+              '<img alt="a>b">x', "l&#146;indice", '<input value="<b>Varilux</b>">Varilux', "<a title='1 > 0'>y</a>"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(strip_html(F.col("v"))).collect()]
     assert got == [_python_text(v) for v in values]
