@@ -7,10 +7,11 @@ already ruled out no longer count (symbol exclusion). Each distinct symbol
 gives half a count to the escape (method D). Beside it stands a plain word
 unigram score of the same text.
 
-Counts cover all training texts. A model keeps the most frequent entries of
-each order, at most ``MODEL_ENTRIES``, so it may be broadcast whatever the
-corpus; an entry left out is coded by an escape. The in-memory word list has
-the same bound, and words outside it are joined in Spark instead.
+Every count of the training texts takes part in the scores. Tasks hold the
+values of the most frequent words and grams, at most ``IN_MEMORY`` of each, so
+they may be broadcast whatever the corpus. The other words and grams of a text
+are joined in Spark: contexts that end in the same three bytes meet in one
+task, which builds its part of the trie from all their counts.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunette.llm.scan import Chunk, text_chunks, words
 from lunette.llm.storage import Parcel, stored
-from lunette.llm.tables import Lookup, Tally
+from lunette.llm.tables import Lookup, Tally, counted
 
 ORDER = 5
 BEFORE, END = 0xFE, 0xFF  # never bytes of UTF-8: the place before a text, and its end
-MODEL_ENTRIES = 1 << 19
+#: Contexts up to this long are few whatever the corpus; longer ones are dealt out by their last bytes.
+SHORT = 2
+IN_MEMORY = 1 << 20
 WORD, GRAM = 0, 1
 END_WORD = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -143,7 +146,7 @@ class Trie:
 
 
 def least_kept(counts: DataFrame, by: str) -> dict[int, int]:
-    """Per value of ``by``, the smallest count such that at most ``MODEL_ENTRIES`` entries reach it.
+    """Per value of ``by``, the smallest count such that at most ``IN_MEMORY`` entries reach it.
 
     Read from a histogram over steps of an eighth of a doubling, a few hundred rows.
     """
@@ -152,29 +155,52 @@ def least_kept(counts: DataFrame, by: str) -> dict[int, int]:
     least, held = {}, {}
     for row in sorted(steps.collect(), key=lambda r: -r["step"]):
         held[row[by]] = held.get(row[by], 0) + row["entries"]
-        if held[row[by]] <= MODEL_ENTRIES:
+        if held[row[by]] <= IN_MEMORY:
             least[row[by]] = row["least"]
-    return {of: 1 if entries <= MODEL_ENTRIES else least.get(of, 1 << 62) for of, entries in held.items()}
-
-
-def train_trie(counts: DataFrame) -> Trie:
-    """Build the trie from ``count_training``; shorter contexts are sums over longer ones."""
-    level = counts.where(F.col("kind") == GRAM).select("key", "n")
-    levels = level.withColumn("order", F.lit(ORDER))
-    for order in range(ORDER - 1, -1, -1):
-        level = level.groupBy(F.col("key").bitwiseAND((1 << (8 * (order + 1))) - 1).alias("key")).agg(
-            F.sum("n").alias("n"))
-        levels = levels.unionByName(level.withColumn("order", F.lit(order)))
-    levels = stored(levels, "context_counts")
-    least, entries = least_kept(levels, "order"), []
-    for order in range(ORDER + 1):
-        # A kept entry needs its shorter context, so the bar never falls with the order.
-        least[order] = max(least.get(order, 1), least.get(order - 1, 1))
-        kept = levels.where((F.col("order") == order) & (F.col("n") >= least[order])).toArrow()
-        keys, n = (kept.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("key", "n"))
-        sort = np.argsort(keys)
-        entries.append((keys[sort].astype(np.uint64), n[sort]))
-    return Trie(entries)
+    return {of: 1 if entries <= IN_MEMORY else least.get(of, 1 << 62) for of, entries in held.items()}
+
+
+def _arrays(rows: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [rows.column(c).to_numpy() for c in columns]
+
+
+def frequent_grams(grams: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams that occur ``least`` times or more, and their log10 probabilities under the whole trie.
+
+    A gram seen in training is coded in its longest context, so the count of that context is all it needs.
+    """
+    total = F.sum("n").over(Window.partitionBy(F.shiftright("key", 8)))
+    rows = grams.withColumn("total", total).where(F.col("n") >= least).select(
+        "key", F.log10((F.col("n") - 0.5) / F.col("total")).alias("score")).toArrow()
+    keys, score = _arrays(rows, "key", "score")
+    return keys.view(np.uint64), score
+
+
+def score_grams(asked: DataFrame, grams: DataFrame) -> DataFrame:
+    """``key, score`` of every asked gram (``key``, distinct) under the trie of all counts ``key, n``."""
+    short = grams.groupBy(F.col("key").bitwiseAND((1 << (8 * (SHORT + 1))) - 1).alias("key")).agg(F.sum("n").alias("n"))
+    keys, n = _arrays(short.toArrow(), "key", "n")
+    few = grams.sparkSession.sparkContext.broadcast(
+        [counted(keys.view(np.uint64) & np.uint64((1 << (8 * (k + 1))) - 1), n) for k in range(SHORT + 1)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, trie = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64))], None
+        for batch in batches:
+            keys, n = _arrays(pa.Table.from_batches([batch]), "key", "n")
+            keys, known = keys.view(np.uint64), n > 0
+            held.append((keys[known], n[known]))
+            if known.all():
+                continue
+            if trie is None:  # the counts come first
+                keys_held, n_held = (np.concatenate(x) for x in zip(*held, strict=True))
+                trie = Trie(few.value + [counted(keys_held & np.uint64((1 << (8 * (k + 1))) - 1), n_held)
+                                         for k in range(SHORT + 1, ORDER + 1)])
+            yield pa.record_batch({"key": pa.array(keys[~known].view(np.int64)), "score": pa.array(trie.score(keys[~known]))})
+
+    parts = max(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-grams.count() // IN_MEMORY))
+    ending = F.shiftright("key", 8).bitwiseAND((1 << (8 * (SHORT + 1))) - 1)
+    both = grams.select("key", "n").unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))
+    return both.repartition(parts, ending).sortWithinPartitions(F.col("n") == 0).mapInArrow(score, "key long, score double")
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,20 +209,20 @@ def score_texts(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: s
     Adds to the columns of ``docs`` other than the text: ``n_tokens`` (words
     and the end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under the smoothed word unigram) and
-    ``score`` (under the trie). Null and empty texts hold the end alone.
+    ``score`` (under the trie of all counts). Null and empty texts hold the end alone.
     Repeated rows are scored each on its own.
     """
     spark = docs.sparkSession
-    tokens = counts.where(F.col("kind") == WORD)
+    tokens, seen = (counts.where(F.col("kind") == kind).select("key", "n") for kind in (WORD, GRAM))
     total, kinds = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = least_kept(tokens, "kind").get(WORD, 1)
-    frequent = tokens.where(F.col("n") >= least).select("key", "n").toArrow()
-    keys, n = (frequent.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("key", "n"))
+    least = least_kept(counts, "kind")
+    keys, n = _arrays(tokens.where(F.col("n") >= least.get(WORD, 1)).toArrow(), "key", "n")
+    gram_keys, gram_scores = frequent_grams(seen, least.get(GRAM, 1))
     model = spark.sparkContext.broadcast(Parcel(
-        (train_trie(counts), Lookup(keys.view(np.uint64)), np.log10(n + 0.1))))
+        (Lookup(gram_keys), np.append(gram_scores, 0.0), Lookup(keys.view(np.uint64)), np.log10(n + 0.1))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, common, value = model.value
+        common_grams, gram_value, common, value = model.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for chunk in text_chunks(batch.column(0)):
@@ -207,6 +233,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: s
                 known = np.concatenate([[0], np.cumsum(at >= 0)])
                 worth = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, value[at] if len(value) else 0.0, 0.0))])
                 coded, starts = grams(chunk)
+                place = common_grams.find(coded)
+                other = np.concatenate([[0], np.cumsum(place < 0)])[starts]
                 rare = np.concatenate([[0], np.cumsum(at < 0)])[bounds]
                 part = batch.slice(chunk.first_row, chunk.rows)
                 columns = {c: part.column(c) for c in part.schema.names[1:]}
@@ -214,7 +242,10 @@ def score_texts(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: s
                     "_row": pa.array(row + np.arange(chunk.rows)), **columns,
                     "n_tokens": pa.array(np.diff(bounds)), "_known": pa.array(np.diff(known[bounds])),
                     "_worth": pa.array(np.diff(worth[bounds])),
-                    "score": pa.array(np.add.reduceat(trie.score(coded), starts[:-1])),
+                    # Place -1, a gram to be joined, holds zero.
+                    "_score": pa.array(np.add.reduceat(gram_value[place], starts[:-1])),
+                    "_grams": pa.ListArray.from_arrays(pa.array(other.astype(np.int32)),
+                                                       pa.array(coded[place < 0].view(np.int64))),
                     "_rare": pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)),
                                                       pa.array(tokens[at < 0].view(np.int64)))})
                 row += chunk.rows
@@ -222,14 +253,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: s
     others = docs.select(text, *[c for c in docs.columns if c != text])
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema.fields[1:])
     scored = stored(others.mapInArrow(
-        score, f"_row long, {kept}, n_tokens long, _known long, _worth double, score double, _rare array<long>"),
+        score, f"_row long, {kept}, n_tokens long, _known long, _worth double, _score double, _grams array<long>, "
+               "_rare array<long>"),
         "text_scores")
-    rest = scored.select("_row", F.explode("_rare").alias("key")).join(tokens.select("key", "n"), "key", "left")
+    rest = scored.select("_row", F.explode("_rare").alias("key")).join(tokens, "key", "left")
     rest = rest.groupBy("_row").agg(F.count("n").alias("_more"),
                                     F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("_rest"))
+    further = scored.select("_row", F.explode("_grams").alias("key"))
+    coded = further.join(score_grams(further.select("key").distinct(), seen), "key").groupBy("_row").agg(
+        F.sum("score").alias("_later"))
     share = np.log10(total + 0.1 * (kinds + 1))
-    return scored.join(rest, "_row", "left").select(
+    return scored.join(rest, "_row", "left").join(coded, "_row", "left").select(
         *others.columns[1:], "n_tokens", (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_worth") + F.coalesce("_rest", F.lit(0.0)) - F.col("n_tokens") * float(share)).alias("base_score"),
-        "score")
+        (F.col("_score") + F.coalesce("_later", F.lit(0.0))).alias("score"))

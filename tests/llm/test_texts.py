@@ -99,6 +99,20 @@ def test_likelihood_counts_and_order_of_scores(spark, docs, texts):
     assert got[1]["score"] > got[2]["score"]
 
 
+def test_likelihood_uses_every_context(spark, docs, texts, monkeypatch):
+    counts = ppm.count_training(docs.where("doc_id < 12")).cache()
+    held = counts.where(F.col("kind") == ppm.GRAM).toPandas()
+    keys, n = held["key"].to_numpy().astype(np.uint64), held["n"].to_numpy()
+    trie = ppm.Trie([counted(keys & np.uint64((1 << (8 * (k + 1))) - 1), n) for k in range(ppm.ORDER + 1)])
+    monkeypatch.setattr(ppm, "IN_MEMORY", 40)
+    samples = [texts[0][1], texts[5][1][::-1], prose(77, 50), "é?", None]
+    probe = spark.createDataFrame(list(enumerate(samples)), "doc_id long, text string")
+    got = {row["doc_id"]: row["score"] for row in ppm.score_texts(probe, counts).collect()}
+    for key, text in enumerate(samples):
+        want = trie.score(ppm.grams(next(text_chunks(pa.array([text], pa.string()))))[0]).sum()
+        assert math.isclose(got[key], want, rel_tol=1e-5)
+
+
 def test_fingerprints_recognise_shared_text(spark):
     a, b = prose(1, 900), prose(2, 900)
     rows = spark.createDataFrame([(a, a, 1.0, 1.0), (a, f"shifted {a}", 0.9, 1.0), (a, b, 0.0, 0.1), (None, "", 1.0, 1.0)],
