@@ -44,6 +44,19 @@ def test_questions_are_found_with_other_values(spark):
     assert leaks.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_questions_are_found_with_other_names(spark):
+    asked = {1: "On market day 3 friends share some apples. Anna gives away half of them",
+             2: "The bus from Paris to the coast takes 4 hours and stops twice on its way", 3: "Name the largest planet", 4: "1789",
+             5: "Two trains meet. Find the place where they pass each other on the long line",
+             6: "Anna buys 5 pears and then Anna eats 2 of them on the way back home"}
+    told = {1: asked[1].replace("Anna", "Ben"), 2: asked[2].replace("Paris", "New York"), 3: asked[3], 4: "in 1789 it began",
+            5: asked[5].lower(), 6: "in 1790 it ended. Name the planet",
+            7: f"Uncle {asked[6]}"}
+    docs = spark.createDataFrame([(k, f"{prose(k, 30)}. {text}. {prose(-k, 30)}") for k, text in told.items()], "doc_id long, text string")
+    found = leaks.find_leaks(docs, spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
+    assert {(row["doc_id"], row["item_id"], row["changed"]) for row in found} == {(1, 1, 1), (2, 2, 1), (3, 3, 0), (4, 4, 0), (5, 5, 0), (7, 6, 0)}
+
+
 def test_slots_balance_and_move_little(spark):
     records = spark.range(20_000).select("id", (F.col("id") % 97 + 1).alias("size"), sharding.slot_of(F.col("id")).alias("virtual_slot"))
     sizes = sharding.slot_sizes(records).cache()
