@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -141,6 +142,19 @@ def test_licence_notices_are_named(spark):
     assert {(row["doc_id"], row["family"]) for row in found} == {(1, "MIT"), (5, "Apache")}
 
 
+def test_wrapped_licence_notices_are_named(spark):
+    lines = [prose(seed, 12) for seed in range(300)]
+    wrapped = {family: textwrap.wrap(max(licences.NOTICES[family], key=len), 60) for family in ("MIT", "BSD", "GPL", "LGPL")}
+    rows = [(i, family, "\n".join([lines[i], "", "/*", *[f" * {line}" for line in notice], " */", *lines[50 * i:50 * i + 50]]))
+            for i, (family, notice) in enumerate(wrapped.items())]
+    rows.append((9, "Apache", f"{prose(901, 80)} Licensed under the Apache License, Version 2.0. {prose(902, 80)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, wanted string, text string")
+    found = licences.find_licences(docs, licences.train_licences(docs)).collect()
+    assert sorted((row["doc_id"], row["family"]) for row in found) == [(key, family) for key, family, _ in rows]
+    texts = {key: text.encode() for key, _, text in rows}
+    assert texts[0][found[0]["start"]:found[0]["end"]].startswith(b"Permission is hereby granted")
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
