@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunette.llm import edits, jaccard, lcp, leaks, licences, packing, personal, ppm, sharding, toxicity, urls
+from lunette.llm import (codebooks, edits, jaccard, lcp, leaks, licences, negatives, packing, pages, personal, ppm, sharding,
+                         toxicity, urls)
 from lunette.llm.storage import stored
 from lunette.sources.tables import read_table
 
@@ -112,3 +114,31 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose four-word shingle sets have a Jaccard similarity of at least 0.85."""
     return jaccard.similar_texts(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Replace every embedding by 16 entries of learned codebooks, with the error per vector and per label."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "label", "embedding"])
+    fitted = codebooks.learn_codebooks(vectors, "vec_id", "embedding")
+    digest = hashlib.sha256(",".join(map(str, fitted.books.ravel())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    coded = fitted.encode().select("row.vec_id", "row.label", code.alias("code"), "error")
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def mine_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh label is shifted, so some positives are far off."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "label", "embedding"]).where(codebooks.finite("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_hard_negatives(vectors.select(
+        F.col("vec_id").alias("id"), label.alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int")).alias("cells"),
+        (F.col("vec_id") % 50 == 0).alias("is_anchor")))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored web page."""
+    found = pages.extract_main_text(read_table(spark, root, "pages", ["page_id", "url", "html"]), "html")
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
