@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,37 +15,32 @@ from lunette.llm.lcp import fingerprint_texts
 RUNS_PER_TASK = 8
 
 
-def ordered_runs(docs: DataFrame, key: str) -> DataFrame:
+def ordered_runs(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Cut the rows into runs of descending ``key`` and close each run with a copy of the next run's first row.
 
-    Adds ``_run`` and ``_guest`` (true for the copy); the last run is closed by
-    the very first row. Each row thus finds its successor inside its run, and
-    no task has to sort the whole table. Null keys come last.
+    Adds ``_place`` to sort by, ``_run`` and ``_guest`` (true for the copy); the
+    last run is closed by the very first row. Each row thus finds its successor
+    inside its run, and no task has to sort the whole table. Rows with null keys
+    come last, in the order of a hash of their text, so many of them make many runs.
     """
-    spark = docs.sparkSession
-    runs = RUNS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place = F.coalesce(-F.col(key).cast("double"), F.lit(float("inf")))
-    bounds = sorted(set(docs.select(place.alias("p")).where("p < double('inf')").approxQuantile(
-        "p", [i / runs for i in range(1, runs)], 1 / (4 * runs))))
-    cuts = F.lit(bounds).cast("array<double>") if bounds else F.array().cast("array<double>")
-    # Binary search over the sorted bounds, as a fixed number of steps.
-    run = F.lit(0)
-    for step in (1 << k for k in range(len(bounds).bit_length() - 1, -1, -1)):
-        ahead = F.try_element_at(cuts, run + step)
-        run = F.when(ahead <= place, run + step).otherwise(run)
-    cut = docs.withColumn("_run", run)
+    runs = RUNS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = F.pmod(F.xxhash64(text), F.lit(1 << 50)) / float(1 << 50)
+    placed = docs.withColumn("_place", F.coalesce(-F.col(key).cast("double"), (hashed + 1) * 1e300))
+    bounds = sorted(set(placed.approxQuantile("_place", [i / runs for i in range(1, runs)], 1 / (4 * runs))))
+    if bounds:
+        splits = [float("-inf"), *bounds, float("inf")]
+        cut = Bucketizer(splits=splits, inputCol="_place", outputCol="_run").transform(placed)
+    else:
+        cut = placed.withColumn("_run", F.lit(0.0))
     # One row per run, at most the number of bounds plus one.
-    firsts = cut.groupBy("_run").agg(F.min(place).alias("_first")).orderBy("_run").collect()
-    closes = {row["_run"]: firsts[i - 1]["_run"] for i, row in enumerate(firsts)}
-    spark_map = F.create_map(*[F.lit(x) for pair in closes.items() for x in pair]) if closes else F.create_map().cast(
-        "map<int,int>")
-    first_place = F.create_map(*[F.lit(x) for r in firsts for x in (r["_run"], r["_first"])]) if closes else \
-        F.create_map().cast("map<int,double>")
-    own = F.struct(F.col("_run").cast("int").alias("run"), F.lit(False).alias("guest"))
-    guest = F.struct(spark_map[F.col("_run")].cast("int").alias("run"), F.lit(True).alias("guest"))
-    is_first = place == first_place[F.col("_run")]
-    return cut.withColumn("_in", F.explode(F.when(is_first, F.array(own, guest)).otherwise(F.array(own)))).withColumns(
-        {"_run": F.col("_in.run"), "_guest": F.col("_in.guest")}).drop("_in")
+    firsts = cut.groupBy("_run").agg(F.min("_place").alias("_first")).orderBy("_run").collect()
+    closes = [(row["_run"], row["_first"], firsts[i - 1]["_run"]) for i, row in enumerate(firsts)]
+    edges = docs.sparkSession.createDataFrame(closes, "_run double, _first double, _closes double")
+    own = F.struct(F.col("_run").alias("run"), F.lit(False).alias("guest"))
+    guest = F.struct(F.col("_closes").alias("run"), F.lit(True).alias("guest"))
+    in_runs = F.explode(F.when(F.col("_place") == F.col("_first"), F.array(own, guest)).otherwise(F.array(own)))
+    return cut.join(F.broadcast(edges), "_run").withColumn("_in", in_runs).withColumns(
+        {"_run": F.col("_in.run"), "_guest": F.col("_in.guest")}).drop("_in", "_first", "_closes")
 
 
 def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,11 +48,11 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     The copy ends in the start of the next text: its last third is replaced by
     as many characters, or by all where the next text is shorter. Rows with
-    equal keys follow each other by text. Returns ``key, edited_text,
+    equal keys follow each other by text, and rows without a key come last. Returns ``key, edited_text,
     fingerprint, edited_fingerprint, next_fingerprint`` and ``text``.
     """
-    rows = ordered_runs(docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")), key)
-    following = F.lead("text").over(Window.partitionBy("_run").orderBy("_guest", F.desc_nulls_last(key), "text"))
+    rows = ordered_runs(docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")), key, "text")
+    following = F.lead("text").over(Window.partitionBy("_run").orderBy("_guest", "_place", F.desc(key), "text"))
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("_next", F.lit(1), third))
     rows = rows.withColumn("_next", following).select(

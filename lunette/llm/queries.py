@@ -71,9 +71,8 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def learned_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The model of the labelled documents outside the held-out quarter."""
-    labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).where(~_toxicity_held_out()).dropna()
-    docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    return toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).where(~_toxicity_held_out())
+    return toxicity.train_toxicity(read_table(spark, root, "documents", ["doc_id", "text"]), labels)
 
 
 def _toxicity_held_out():

@@ -16,9 +16,8 @@ from lunette.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents whose toxicity score stays under the threshold."""
-    model = queries.learned_toxicity(spark, root)
     kept = docs.select(F.struct("*").alias("_doc"), "text")
-    return model.score(kept).where(F.col("score") < queries.TOXIC_FROM).select("_doc.*")
+    return queries.learned_toxicity(spark, root).score(kept).where(F.col("score") < queries.TOXIC_FROM).select("_doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -45,11 +45,12 @@ def _stems(found, size: int) -> tuple[np.ndarray, np.ndarray]:
     return long, found.range_hash(found.start[long], found.start[long] + size) ^ np.uint64(size)
 
 
-def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[np.ndarray, np.ndarray]:
+def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
+                  size: int = LEXICON_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of word starts that mark toxic texts, ascending, and the log-odds of each.
 
     Counts the texts of either label that hold each start. The strongest
-    ``LEXICON_WORDS`` starts used by at least three toxic texts and ten times
+    ``size`` starts used by at least three toxic texts and ten times
     as often by toxic texts as by others are kept.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +59,8 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic")
             for chunk in text_chunks(batch.column(0)):
                 found = words(chunk)
                 owner = np.repeat(np.arange(chunk.rows), np.diff(found.bounds))
-                for size in STEMS:
-                    at, hashes = _stems(found, size)
+                for length in STEMS:
+                    at, hashes = _stems(found, length)
                     order = np.lexsort((hashes, owner[at]))
                     hashes, owners = hashes[order], owner[at][order]
                     new = np.ones(len(hashes), dtype=bool)
@@ -75,7 +76,7 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic")
         (F.col("n") - F.col("toxic") + 0.5) / (totals[0] - totals[1] + 1.0))
     best = counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(
         F.col("toxic") >= 3).withColumn("odds", odds).where(F.col("odds") >= float(np.log(10)))
-    kept = best.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "stem").limit(LEXICON_WORDS).toPandas()
+    kept = best.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "stem").limit(size).toPandas()
     kept = kept.sort_values("stem", key=lambda s: s.to_numpy().view(np.uint64))
     return kept["stem"].to_numpy(np.int64).view(np.uint64), kept["odds"].to_numpy(float)
 
@@ -145,16 +146,18 @@ class ToxicityModel:
             dense.withColumn("_dense_vector", _vector("_dense"))).drop("_dense_vector", "_dense")
 
     def score(self, docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
-        """Add ``score``, the probability that a text is toxic; empty and null texts get one too."""
-        rows = docs.withColumn("_text", F.col(text)) if keep_text else docs
+        """Add ``score``, the probability that a text is toxic; empty and null texts get one too.
+
+        The text itself is dropped unless ``keep_text``; a column ``score`` of the input is replaced.
+        """
+        kept = [c for c in docs.columns if c != "score" and (keep_text or c != text)]
+        rows = docs.select(text, F.struct(*kept).alias("_row"))
         if self.trees is None:
-            scored = rows.drop(text).withColumn("score", F.lit(self.prior))
-        else:
-            margin = self.trees.transform(self.features(rows, text)).withColumn(
-                "_margin", vector_to_array("rawPrediction")[1]).drop("features", "rawPrediction", "probability", "_label")
-            scored = self.calibration.transform(margin).withColumn(
-                "score", F.least(F.greatest("_score", F.lit(0.0)), F.lit(1.0))).drop("_margin", "_score")
-        return scored.withColumnRenamed("_text", text) if keep_text else scored
+            return rows.select("_row.*", F.lit(self.prior).alias("score"))
+        margins = self.trees.transform(self.features(rows, text)).select(
+            "_row", vector_to_array("rawPrediction")[1].alias("_margin"))
+        return self.calibration.transform(margins).select(
+            "_row.*", F.least(F.greatest("_score", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
 def _vector(column: str):
@@ -163,28 +166,35 @@ def _vector(column: str):
     return array_to_vector(F.col(column))
 
 
-def train_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   max_rows: int = 200_000) -> ToxicityModel:
-    """Fit the model on labelled texts.
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                   max_rows: int = 200_000, lexicon_words: int = LEXICON_WORDS) -> ToxicityModel:
+    """Fit the model on the ``docs`` that ``labels`` marks 0 or 1.
 
-    Of more than ``max_rows`` labelled rows, those first by hash of the key are
-    taken. Half of them give the lexicon and the other half fits the trees;
-    calibration uses both, as the trees are shallow. Rows without a label are
-    left out.
+    Of more than about ``max_rows`` labels, an even share is taken by hash of
+    the key, so the broadcast labels and the texts to learn from stay bounded.
+    Two fifths of them give the lexicon, two fifths fit the trees and the rest
+    calibrates the scores. Labels that are null, or whose key is, are left out;
+    repeated rows count as often as they occur. Where too few labels leave a
+    part without both classes, all of them take its place.
     """
-    share = F.pmod(F.xxhash64(key), F.lit(2))
-    rows = stored(labelled.select(key, text, F.col(label).cast("int").alias("_label")).where("_label is not null")
-                  .orderBy(F.xxhash64(key)).limit(max_rows), "toxicity_training")
+    marked = labels.select(key, F.col(label).cast("int").alias("_label")).dropna()
+    share = min(1.0, max_rows / max(marked.count(), 1))
+    taken = marked.where(F.pmod(F.xxhash64(key, F.lit("taken")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = stored(docs.select(key, text).join(F.broadcast(taken), key).select(
+        text, "_label", F.pmod(F.xxhash64(key), F.lit(5)).alias("_part")), "toxicity_training")
     total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("_label"), F.lit(0))).first()
     if toxic in (0, total):
         return ToxicityModel((np.zeros(0, np.uint64), np.zeros(0)), None, None, toxic / max(total, 1))
-    model = ToxicityModel(learn_lexicon(rows.where(share == 0), text, "_label"), None, None)
-    dense = stored(model.features(rows.withColumn("_half", share).drop(key), text), "toxicity_features")
-    fitting = dense.where("_half = 1")
-    if fitting.select("_label").distinct().count() < 2:
-        fitting = dense
-    trees = GBTClassifier(labelCol="_label", maxDepth=4, maxIter=15, stepSize=0.3, seed=7, predictionCol="").fit(fitting)
-    margins = trees.transform(dense).select(
+
+    def part(df: DataFrame, condition: str) -> DataFrame:
+        chosen = df.where(condition)
+        return chosen if chosen.select("_label").distinct().count() == 2 else df
+
+    model = ToxicityModel(learn_lexicon(part(rows, "_part < 2"), text, "_label", lexicon_words), None, None)
+    dense = stored(model.features(rows, text), "toxicity_features")
+    trees = GBTClassifier(labelCol="_label", maxDepth=4, maxIter=15, stepSize=0.3, seed=7, predictionCol="").fit(
+        part(dense, "_part in (2, 3)"))
+    margins = trees.transform(part(dense, "_part = 4")).select(
         F.col("_label").cast("double").alias("label"), vector_to_array("rawPrediction")[1].alias("_margin"))
     calibration = IsotonicRegression(featuresCol="_margin", labelCol="label", predictionCol="_score").fit(margins)
     return ToxicityModel(model.lexicon, trees, calibration)

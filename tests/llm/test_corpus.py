@@ -82,7 +82,7 @@ def insults(spark):
 
 
 def test_toxicity_on_unseen_texts(spark, insults):
-    model = toxicity.train_toxicity(insults.where("doc_id < 400"))
+    model = toxicity.train_toxicity(insults.drop("toxic"), insults.where("doc_id < 400").select("doc_id", "toxic"))
     judged = model.score(insults.where("doc_id >= 400"))
     assert judged.where((F.col("score") >= 0.3) != (F.col("toxic") == 1)).count() == 0
     odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "word", "x")], "doc_id long, text string, score_note string")
@@ -90,7 +90,7 @@ def test_toxicity_on_unseen_texts(spark, insults):
 
 
 def test_toxicity_without_both_labels(insults):
-    model = toxicity.train_toxicity(insults.where("toxic = 0"))
+    model = toxicity.train_toxicity(insults, insults.where("toxic = 0"))
     assert model.score(insults).where("score = 0").count() == 600
 
 

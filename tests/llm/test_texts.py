@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from lunette.llm import edits, jaccard, lcp, licences, packing, personal, ppm
@@ -122,15 +123,27 @@ def test_fingerprints_recognise_shared_text(spark):
     assert both.where(~lcp.likeness(F.col("fa"), F.col("fb")).between(F.col("low"), F.col("high"))).count() == 0
 
 
-def test_edited_copies_take_the_next_text(spark):
-    rows = [(i, prose(i, i * 7 % 23)) for i in range(40)] + [(40, None), (41, "")]
-    ordered = [(key, text or "") for key, text in sorted(rows, reverse=True)]
-    want = {}
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_edited_copies_take_the_next_text(spark, partitions):
+    """Rows with repeated ids follow by text; the one without an id comes last."""
+    rows = [(i, prose(i, i * 7 % 23)) for i in range(40)] + [(40, None), (41, ""), (7, "a repeated id"), (7, "a repeated id"),
+                                                             (None, "no id at all")]
+    ordered = sorted(((key, text or "") for key, text in rows), key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+    want = []
     for at, (key, text) in enumerate(ordered):
         third = len(text) // 3
-        want[key] = text[:len(text) - third] + ordered[(at + 1) % len(ordered)][1][:third]
-    got = edits.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
-    assert {row["doc_id"]: row["edited_text"] for row in got.collect()} == want
+        want.append((key, text[:len(text) - third] + ordered[(at + 1) % len(ordered)][1][:third]))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+        got = edits.fingerprint_edits(docs).collect()
+        assert edits.fingerprint_edits(docs.where("false")).count() == 0
+        unnamed = edits.fingerprint_edits(docs.select(F.lit(None).cast("long").alias("doc_id"), "text"))
+        assert unnamed.count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(((row["doc_id"], row["edited_text"]) for row in got), key=str) == sorted(want, key=str)
 
 
 def test_licence_notices_are_named(spark):
