@@ -16,7 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lunette.llm.scan import worker_state
+from lunette.llm.scan import Words, text_chunks, words, worker_state
+from lunette.llm.tables import Lookup
 
-#: Words whose ids a worker keeps, about 200 bytes each.
-WORD_CACHE = 1_000_000
+#: Words whose ids a worker keeps, about 60 bytes each.
+WORD_CACHE = 2_000_000
 END_MARKS = frozenset(".,;:!?")
+IS_END_MARK = np.isin(np.arange(256), [ord(mark) for mark in END_MARKS])
 #: Latin letters that stay one character under Unicode normalisation.
 LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
 CASED = LETTERS | {letter.upper() for letter in LETTERS - {"ß", "ÿ"}} | END_MARKS
@@ -48,15 +50,37 @@ class Limits:
     pool: int = 2000
 
 
+class WordIds:
+    """Token ids of the words seen so far, found by the hash of the word."""
+
+    def __init__(self):
+        self.words = Lookup(np.zeros(0, dtype=np.uint64))
+        self.ids, self.ends = np.zeros(1 << 16, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def add(self, keys: np.ndarray, found: list[list[int]]) -> None:
+        ends = self.ends[-1] + np.cumsum([len(ids) for ids in found])
+        if len(ends) and ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids[:self.ends[-1]], np.zeros(2 * int(ends[-1]), dtype="<u4")])
+        if len(ends):
+            self.ids[self.ends[-1]:ends[-1]] = np.fromiter(chain.from_iterable(found), dtype="<u4")
+        self.words.add(keys)
+        self.ends = np.concatenate([self.ends, ends])
+
+    def spread(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``places``, one after the other, and where each word's end."""
+        first, size = self.ends[places], self.ends[places + 1] - self.ends[places]
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that never joins characters across white space.
-
-    Words repeat, so each is tokenised once and its ids are kept as bytes
-    (little-endian unsigned 32-bit); the cache is emptied when it is full.
-    The tokenizer lower-cases, and parts a mark from the letters before it, so
-    a word with a capital or an end mark takes the ids of its plain form.
-    Plain forms of Latin letters go straight to the byte-pair model, as the
-    steps before it would only spell out their bytes.
+    """Token ids of texts under a tokenizer that lower-cases and never joins characters across white space.
+
+    Words are hashed for a whole chunk of texts at once, and only words not
+    seen before are tokenised; the cache is emptied when it is full. The
+    tokenizer parts a mark from the letters before it, so an end mark counts as
+    a word of its own. Words of Latin letters go straight to the byte-pair
+    model, as the steps before it would only spell out their bytes.
     """
 
     def __init__(self, path: str):
@@ -68,52 +92,74 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelled = {ord(letter): spell(letter)[0][0] for letter in LETTERS}
-        self.known = worker_state(f"words of {path}")
-
-    def plain_forms(self, split: list[list[str]]) -> dict[str, tuple[str, ...]]:
-        """The unknown words, each as its plain form and end mark."""
-        forms = {}
-        for word in set().union(*split).difference(self.known):
-            plain = word.lower() if CASED.issuperset(word) else word
-            before = plain[-2:-1]
-            forms[word] = (plain[:-1], plain[-1]) if plain[-1] in END_MARKS and before in LETTERS else (plain,)
-        return forms
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # split() also cuts at the four separators that the tokenizer takes for symbols.
-        split = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
-        forms = self.plain_forms(split)
-        if len(self.known) + 2 * len(forms) > WORD_CACHE:
-            self.known.clear()
-            forms = self.plain_forms(split)
-        new = list({part for parts in forms.values() for part in parts if part not in self.known})
-        simple = [part for part in new if LETTERS.issuperset(part)]
-        found = [[token.id for token in self.model.tokenize(part.translate(self.spelled))] for part in simple]
-        ids = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
-        ends = [0, *accumulate(4 * len(f) for f in found)]
-        self.known.update((part, ids[x:y]) for part, x, y in zip(simple, ends, ends[1:], strict=False))
-        new = [part for part in new if not LETTERS.issuperset(part)]
-        for first in range(0, len(new), 256):
-            part = new[first:first + 256]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ends = np.cumsum([len(word) + 1 for word in part])
-            ids = np.array(found.ids, dtype="<u4")
-            starts = np.array([at for at, _ in found.offsets], dtype=np.int64)
-            cuts = np.searchsorted(starts, np.concatenate([[0], ends]))
-            self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(part, cuts, cuts[1:], strict=False))
-        get = self.known.__getitem__
-        self.known.update((word, b"".join(map(get, parts))) for word, parts in forms.items())
-        return [b"".join(map(get, words)) for words in split]
+        self.cache = worker_state(f"words of {path}")
+
+    def tokenize(self, words: list[str]) -> list[list[int]]:
+        """Token ids of each word."""
+        found = [[token.id for token in self.model.tokenize(word.translate(self.spelled))] if LETTERS.issuperset(word) else None
+                 for word in words]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for first in range(0, len(others), 256):
+            part = others[first:first + 256]
+            encoded = self.tokenizer.encode(" ".join(words[i] for i in part), add_special_tokens=False)
+            starts = np.array([at for at, _ in encoded.offsets], dtype=np.int64)
+            cuts = np.searchsorted(starts, np.cumsum([0, *(len(words[i]) + 1 for i in part)])).tolist()
+            for i, a, b in zip(part, cuts, cuts[1:], strict=False):
+                found[i] = encoded.ids[a:b]
+        return found
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        for chunk in text_chunks(texts):
+            found = words(chunk)
+            start, end, bounds = part_end_marks(chunk.data, found)
+            keys = found.range_hash(start, end)
+            known = self.cache.get("ids")
+            if known is None or known.words.held > WORD_CACHE:
+                known = self.cache["ids"] = WordIds()
+            places = known.words.find(keys)
+            missing = np.flatnonzero(places < 0)
+            if len(missing):
+                new, at = np.unique(keys[missing], return_index=True)
+                data, at = chunk.data.tobytes(), missing[at]
+                spelled = [data[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
+                known.add(new, self.tokenize([word.lower() if CASED.issuperset(word) else word for word in spelled]))
+                places[missing] = known.words.find(keys[missing])
+            ids, ends = known.spread(places)
+            cuts = np.concatenate([[0], ends])[bounds].tolist()
+            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False))
+
+
+def part_end_marks(data: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and each text's bounds, with an end mark after a Latin letter as its own word."""
+    last, before, lead = (data[np.maximum(found.end - back, 0)] for back in (1, 2, 3))
+    letter = (before | 32 >= 97) & (before | 32 <= 122) & (before < 128)
+    # Latin letters beyond ASCII are 0xC3 and a byte that is neither of the signs for times and division.
+    letter |= (lead == 0xC3) & (before >= 0x80) & (before < 0xC0) & (before != 0x97) & (before != 0xB7)
+    size = found.end - found.start
+    marked = IS_END_MARK[last] & letter & (size > 1 + (before >= 128))
+    copies = 1 + marked
+    at = np.cumsum(copies) - copies
+    start, end = np.repeat(found.start, copies), np.repeat(found.end, copies)
+    end[at[marked]] -= 1
+    start[at[marked] + 1] = found.end[marked] - 1
+    return start, end, np.concatenate([at, [len(start)]])[found.bounds]
 
 
 @dataclass
 class Piece:
+    """Part of a text's ids; the first ``prompt`` of them bear no loss."""
+
     key: int
     start: int
     ids: np.ndarray
-    loss: np.ndarray
+    prompt: int
     doc_tokens: int
 
+    @property
+    def loss_tokens(self) -> int:
+        return len(self.ids) - self.prompt
+
 
 class Packer:
     """Packs pieces into sequences and collects one output row per placed piece."""
@@ -125,21 +171,22 @@ class Packer:
         offset = 0
         for p in pieces:
             self.rows.append((p.key, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), p.doc_tokens,
-                              int(p.loss.sum()), self.next_id, offset))
+                              p.loss_tokens, self.next_id, offset))
             offset += len(p.ids)
         self.next_id += 1
 
     @staticmethod
     def cut(piece: Piece, length: int) -> tuple[Piece, Piece]:
-        return (Piece(piece.key, piece.start, piece.ids[:length], piece.loss[:length], piece.doc_tokens),
-                Piece(piece.key, piece.start + length, piece.ids[length:], piece.loss[length:], piece.doc_tokens))
+        silent = min(piece.prompt, length)
+        return (Piece(piece.key, piece.start, piece.ids[:length], silent, piece.doc_tokens),
+                Piece(piece.key, piece.start + length, piece.ids[length:], piece.prompt - silent, piece.doc_tokens))
 
     def pack(self, pieces: list[Piece]) -> list[Piece]:
         """Fill sequences; return the pieces of the last one, which the pool could not fill."""
         lim = self.limits
         whole = np.array([lim.tokens, lim.segments, lim.loss_tokens], dtype=float)
         pool = list(pieces)
-        need = np.array([[len(p.ids), 1, p.loss.sum()] for p in pool], dtype=float).reshape(-1, 3)
+        need = np.array([[len(p.ids), 1, p.loss_tokens] for p in pool], dtype=float).reshape(-1, 3)
         free = np.ones(len(pool), dtype=bool)
         room, here = whole.copy(), []
         while free.any():
@@ -156,11 +203,11 @@ class Packer:
                 continue
             else:
                 best = int(np.where(free, need[:, 0], -1).argmax())
-                fit = min(int(room[0]), int(np.searchsorted(np.cumsum(pool[best].loss), room[2], side="right")))
+                fit = min(int(room[0]), pool[best].prompt + int(room[2]), len(pool[best].ids))
                 head, tail = self.cut(pool[best], fit)
                 here.append(head)
-                room -= [len(head.ids), 1, head.loss.sum()]
-                pool[best], need[best] = tail, [len(tail.ids), 1, tail.loss.sum()]
+                room -= [len(head.ids), 1, head.loss_tokens]
+                pool[best], need[best] = tail, [len(tail.ids), 1, tail.loss_tokens]
             if room[0] < 1:
                 self.close(here)
                 room, here = whole.copy(), []
@@ -198,7 +245,7 @@ def pack_texts(docs: DataFrame, key: str, tokenizer_file: str, end_id: int, limi
     """
     prompt = F.coalesce(F.col(no_loss_tokens).cast("long"), F.lit(0)) if no_loss_tokens else F.lit(0).cast("long")
     read = docs.select(F.col(key).cast("long").alias("row_key"), F.col(text).alias("text"), prompt.alias("prompt"))
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_file)
@@ -208,12 +255,10 @@ def pack_texts(docs: DataFrame, key: str, tokenizer_file: str, end_id: int, limi
             for first in range(0, batch.num_rows, limits.pool):
                 part = batch.slice(first, limits.pool)
                 keys, prompts = part.column(0).to_pylist(), part.column(2).to_pylist()
-                encoded = tokenizer.encode([text or "" for text in part.column(1).to_pylist()])
                 pieces = left
-                for row, prompt_tokens, ids in zip(keys, prompts, encoded, strict=True):
-                    ids = np.frombuffer(ids + end, dtype="<u4")
-                    loss = np.arange(len(ids)) >= prompt_tokens
-                    rest = Piece(row, 0, ids, loss, len(ids))
+                for row, prompt_tokens, ids in zip(keys, prompts, tokenizer.encode(part.column(1)), strict=True):
+                    ids = np.concatenate([ids, end])
+                    rest = Piece(row, 0, ids, min(max(prompt_tokens, 0), len(ids)), len(ids))
                     while len(rest.ids) > limits.tokens:
                         head, rest = packer.cut(rest, limits.tokens)
                         pieces.append(head)

@@ -52,23 +52,39 @@ class Lookup:
         self.size = 1 << max(4, int(2 * len(keys)).bit_length())
         self.keys = np.zeros(self.size, dtype=np.uint64)
         self.at = np.full(self.size, -1, dtype=np.int32)
+        self.held = 0
+        self._place(keys)
+
+    def _place(self, keys: np.ndarray) -> None:
         todo = np.arange(len(keys))
         slot = self._slot(keys)
         while len(todo):
             free = self.at[slot] < 0
             _, winner = np.unique(slot[free], return_index=True)
             won = np.flatnonzero(free)[winner]
-            self.keys[slot[won]], self.at[slot[won]] = keys[todo[won]], todo[won]
+            self.keys[slot[won]], self.at[slot[won]] = keys[todo[won]], todo[won] + self.held
             lost = np.ones(len(todo), dtype=bool)
             lost[won] = False
             todo, slot = todo[lost], (slot[lost] + 1) & (self.size - 1)
+        self.held += len(keys)
 
-    def __reduce__(self) -> tuple:
-        """Only the keys travel; the receiver builds the table again."""
+    def add(self, keys: np.ndarray) -> None:
+        """Append new distinct keys; their positions follow those already held."""
+        if 2 * (self.held + len(keys)) > self.size:
+            self.__init__(np.concatenate([self.in_order(), keys]))
+        else:
+            self._place(keys)
+
+    def in_order(self) -> np.ndarray:
+        """The keys by position."""
         used = self.at >= 0
-        keys = np.empty(int(used.sum()), dtype=np.uint64)
+        keys = np.empty(self.held, dtype=np.uint64)
         keys[self.at[used]] = self.keys[used]
-        return Lookup, (keys,)
+        return keys
+
+    def __reduce__(self) -> tuple:
+        """Only the keys travel; the receiver builds the table again."""
+        return Lookup, (self.in_order(),)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (mixed(keys) & np.uint64(self.size - 1)).astype(np.int64)

@@ -199,5 +199,6 @@ def test_words_share_ids_with_their_plain_forms():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     samples = ["Hello, WORLD. hello; Été ÉTÉ. straße! don't Don't. x's, 'll. a.. b., İstanbul ﬁn 12. 3, ...", "é \x1c a", "", "."]
-    want = [np.array(Tokenizer.from_file(path).encode(s, add_special_tokens=False).ids, dtype="<u4").tobytes() for s in samples]
-    assert packing.WordTokenizer(path).encode(samples) == want
+    samples += ["2×. 4÷, naïve. Ÿ. x\u00a0y. \u2028 „q“. …. a…, ñ?", None]
+    want = [Tokenizer.from_file(path).encode(s or "", add_special_tokens=False).ids for s in samples]
+    assert [ids.tolist() for ids in packing.WordTokenizer(path).encode(pa.array(samples))] == want
