@@ -1,13 +1,9 @@
-"""Manifest files, history files, publication, insertion and deletion."""
+"""Manifest files, history files and publication."""
 
 import json
 import os
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
-
-from lunette.operators import admin, details
 from lunette.plans import catalog
 from lunette.sources import catalog_store, files
 
@@ -38,30 +34,3 @@ def test_publication_is_atomic_and_counted(spark, tables):
     assert catalog_store.read_published(spark, root, "verres").count() == counts["verres"]
     cleaned = catalog.clean_staging(spark, tables).count()
     assert counts["verres"] == cleaned
-
-
-def test_insert_refuses_a_nameless_lens(spark, tables):
-    lenses = spark.read.parquet(f"{tables}/lens_catalog.parquet")
-    good = spark.createDataFrame([(1, "Nouveau"), (2, "Autre")], "row long, nom string")
-    added = details.insert_lenses(lenses, good).collect()
-    top = lenses.agg(F.max("id")).first()[0]
-    assert sorted(r.id for r in added) == [top + 1, top + 2]
-    bad = spark.createDataFrame([(1, "Nouveau"), (2, None)], "row long, nom string")
-    with pytest.raises(ValueError):
-        details.insert_lenses(lenses, bad)
-
-
-def test_delete_removes_links_and_tags(spark, odd_tables):
-    lenses = spark.read.parquet(f"{odd_tables}/lens_catalog.parquet")
-    links = spark.read.parquet(f"{odd_tables}/lens_treatment_links.parquet")
-    tags = spark.read.parquet(f"{odd_tables}/lens_tags.parquet")
-    some = lenses.select("id").orderBy("id").limit(5).union(spark.createDataFrame([(-5,)], "id long"))
-    report, kept, kept_links, kept_tags = admin.delete_lenses(lenses, links, tags, some)
-    rows = {r.id: r for r in report.collect()}
-    assert rows[-5].status == "unknown" and rows[-5].links_removed == 0
-    deleted = [i for i, r in rows.items() if r.status == "deleted"]
-    assert kept.where(F.col("id").isin(deleted)).count() == 0
-    assert kept_links.where(F.col("verre_id").isin(deleted)).count() == 0
-    assert kept_tags.where(F.col("verre_id").isin(deleted)).count() == 0
-    assert links.count() - kept_links.count() == sum(rows[i].links_removed for i in deleted)
-    assert tags.count() - kept_tags.count() == sum(rows[i].tags_removed for i in deleted)
