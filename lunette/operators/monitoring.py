@@ -12,7 +12,10 @@ client) in parallel; only small per-chunk summaries are folded in order.
 
 from __future__ import annotations
 
-import pandas as pd
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +28,6 @@ FOLD_GROUP = 1000
 STACK_DEPTH = 10
 WINDOW_ROWS = 1000
 
-PAIR_COLUMNS = ["validation_seq", "prediction_seq", "client", "ts", "original_prediction", "predicted_label",
-                "confidence", "processing_time"]
-
 
 def check_records(log: DataFrame) -> DataFrame:
     """Each logged row with ``status`` (valid / rejected), the first failed check as ``reason``, and parsed numbers."""
@@ -71,8 +71,17 @@ def counting_events(log: DataFrame) -> DataFrame:
 
 
 _STACK_SCHEMA = ("row_type string, client string, chunk long, ord long, v_seq long, v_label string, m long, "
-                 "p_seq long, p_ts timestamp, p_conf double, p_pt double, p_label string")
-_STACK_COLS = [f.split()[0] for f in _STACK_SCHEMA.split(", ")]
+                 "p_seq long, p_us long, p_conf double, p_pt double, p_label string")
+_ARROW = {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}
+_STACK_ARROW = pa.schema([(name, _ARROW[kind]) for name, kind in (f.split() for f in _STACK_SCHEMA.split(", "))])
+_PREDICTION = ("p_seq", "p_us", "p_conf", "p_pt", "p_label")
+_NONE = (None,) * len(_PREDICTION)
+
+
+def _stack_table(rows: list[tuple]) -> pa.Table:
+    """Rows in the stack format. Arrow keeps NaN and null apart, which pandas would not."""
+    return pa.table([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), _STACK_ARROW.types, strict=True)],
+                    schema=_STACK_ARROW)
 
 
 def _stack_chunk(depth: int):
@@ -84,55 +93,26 @@ def _stack_chunk(depth: int):
     Up to ``depth`` of those validations may be served by a group's own
     carried stack when groups of chunks are folded, so twice as many are kept.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        client, chunk = pdf["client"].iloc[0], int(pdf["_chunk"].iloc[0])
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.sort_by("seq").to_pylist()
+        client, chunk = rows[0]["client"], rows[0]["_chunk"]
         out, stack, m, under = [], [], 0, 0
-        for r in pdf.itertuples(index=False):
-            if r.kind == "prediction":
-                stack.append((r.seq, r.ts, r.confidence, r.processing_time, r.predicted_label))
+        for r in rows:
+            if r["kind"] == "prediction":
+                stack.append((r["seq"], r["_us"], r["confidence"], r["processing_time"], r["predicted_label"]))
                 if len(stack) > depth:
                     stack.pop(0)
                 m = max(m, len(stack))
             elif stack:
-                p = stack.pop()
-                out.append(("pair", client, chunk, 0, r.seq, r.predicted_label, None, *p))
+                out.append(("pair", client, chunk, 0, r["seq"], r["predicted_label"], None, *stack.pop()))
             else:
                 if under < 2 * depth:
-                    out.append(("under", client, chunk, under, r.seq, r.predicted_label, m,
-                                None, None, None, None, None))
+                    out.append(("under", client, chunk, under, r["seq"], r["predicted_label"], m, *_NONE))
                 under += 1
                 m = 0
-        out.append(("end", client, chunk, 0, None, None, m, None, None, None, None, None))
-        for i, p in enumerate(stack):
-            out.append(("stack", client, chunk, i, None, None, None, *p))
-        return pd.DataFrame(out, columns=_STACK_COLS)
-    return run
-
-
-def _fold_chunks(depth: int):
-    """Carry each client's stack across its chunks in seq order, pairing underflowing validations."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["chunk", "row_type", "ord"], kind="stable")
-        pairs, carried = [], []
-        client = pdf["client"].iloc[0]
-        for _, part in pdf.groupby("chunk", sort=True):
-            for r in part[part["row_type"] == "under"].sort_values("ord").itertuples(index=False):
-                keep = depth - int(r.m)
-                if len(carried) > keep:
-                    carried = carried[len(carried) - keep:]
-                if carried:
-                    p = carried.pop()
-                    pairs.append((r.v_seq, p[0], client, p[1], p[4], r.v_label, p[2], p[3]))
-            end = part[part["row_type"] == "end"]
-            keep = depth - int(end["m"].iloc[0]) if len(end) else depth
-            if len(carried) > keep:
-                carried = carried[len(carried) - keep:] if keep > 0 else []
-            local = part[part["row_type"] == "stack"].sort_values("ord")
-            carried = carried + [(r.p_seq, r.p_ts, r.p_conf, r.p_pt, r.p_label)
-                                 for r in local.itertuples(index=False)]
-            carried = carried[-depth:]
-        return pd.DataFrame(pairs, columns=PAIR_COLUMNS)
+        out.append(("end", client, chunk, 0, None, None, m, *_NONE))
+        out += [("stack", client, chunk, i, None, None, None, *p) for i, p in enumerate(stack)]
+        return _stack_table(out)
     return run
 
 
@@ -149,45 +129,41 @@ def _fold_group(depth: int):
     largest combined stack size since the previous one, and the final
     stack), so groups fold again like chunks.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        client, group = pdf["client"].iloc[0], int(pdf["_group"].iloc[0])
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.sort_by([("chunk", "ascending"), ("ord", "ascending")]).to_pylist()
+        client, group = rows[0]["client"], rows[0]["_group"]
         out, carried, peak, under = [], [], 0, 0
-        for _, part in pdf.groupby("chunk", sort=True):
-            for r in part[part["row_type"] == "under"].sort_values("ord").itertuples(index=False):
-                m = int(r.m)
-                peak = max(peak, min(depth, len(carried) + m))
-                carried = _trimmed(carried, depth, m)
+        for _, part in groupby(rows, key=itemgetter("chunk")):
+            kinds = {"under": [], "end": [], "stack": []}
+            for r in part:
+                kinds[r["row_type"]].append(r)
+            for r in kinds["under"]:
+                peak = max(peak, min(depth, len(carried) + r["m"]))
+                carried = _trimmed(carried, depth, r["m"])
                 if carried:
-                    out.append(("pair", client, group, 0, r.v_seq, r.v_label, None, *carried.pop()))
+                    out.append(("pair", client, group, 0, r["v_seq"], r["v_label"], None, *carried.pop()))
                     continue
                 if under < 2 * depth:
-                    out.append(("under", client, group, under, r.v_seq, r.v_label, peak,
-                                None, None, None, None, None))
+                    out.append(("under", client, group, under, r["v_seq"], r["v_label"], peak, *_NONE))
                 under += 1
                 peak = 0
-            end = part[part["row_type"] == "end"]
-            m = int(end["m"].iloc[0]) if len(end) else depth
+            m = kinds["end"][0]["m"]
             peak = max(peak, min(depth, len(carried) + m))
-            local = part[part["row_type"] == "stack"].sort_values("ord")
-            carried = (_trimmed(carried, depth, m) + [(r.p_seq, r.p_ts, r.p_conf, r.p_pt, r.p_label)
-                                                      for r in local.itertuples(index=False)])[-depth:]
-        out.append(("end", client, group, 0, None, None, peak, None, None, None, None, None))
-        for i, p in enumerate(carried):
-            out.append(("stack", client, group, i, None, None, None, *p))
-        return pd.DataFrame(out, columns=_STACK_COLS)
+            local = [tuple(r[name] for name in _PREDICTION) for r in kinds["stack"]]
+            carried = (_trimmed(carried, depth, m) + local)[-depth:]
+        out.append(("end", client, group, 0, None, None, peak, *_NONE))
+        out += [("stack", client, group, i, None, None, None, *p) for i, p in enumerate(carried)]
+        return _stack_table(out)
     return run
 
 
-PAIR_SCHEMA = ("validation_seq long, prediction_seq long, client string, ts timestamp, original_prediction string, "
-               "predicted_label string, confidence double, processing_time double")
-
-
-def _pair_columns() -> list:
-    """Pair rows of the stack format as ``PAIR_SCHEMA`` columns."""
-    return [F.col("v_seq").alias("validation_seq"), F.col("p_seq").alias("prediction_seq"), "client",
-            F.col("p_ts").alias("ts"), F.col("p_label").alias("original_prediction"),
-            F.col("v_label").alias("predicted_label"), F.col("p_conf").alias("confidence"),
-            F.col("p_pt").alias("processing_time")]
+def _pairs(rows: DataFrame) -> DataFrame:
+    """The pairs among rows in the stack format, with the values of the prediction and the human label."""
+    return rows.where(F.col("row_type") == "pair").select(
+        F.col("v_seq").alias("validation_seq"), F.col("p_seq").alias("prediction_seq"), "client",
+        F.timestamp_micros("p_us").alias("ts"), F.col("p_label").alias("original_prediction"),
+        F.col("v_label").alias("predicted_label"), F.col("p_conf").alias("confidence"),
+        F.col("p_pt").alias("processing_time"))
 
 
 def _stored(df: DataFrame, job: str) -> DataFrame:
@@ -197,43 +173,44 @@ def _stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def pair_with_stack(events: DataFrame, depth: int = STACK_DEPTH, chunk_seqs: int = CHUNK_SEQS,
-                    fold_group: int = FOLD_GROUP) -> DataFrame:
+def run_stacks(events: DataFrame, depth: int = STACK_DEPTH, chunk_seqs: int = CHUNK_SEQS,
+               fold_group: int = FOLD_GROUP) -> tuple[DataFrame, DataFrame]:
     """Pair validations with predictions through a per-client stack of at most ``depth``.
 
     A prediction is pushed (the oldest dropped past ``depth``); a validation
-    pops the newest and gives one row, none on an empty stack. Chunks are
-    paired in parallel; their summaries are folded in groups of
-    ``fold_group`` consecutive chunks, level after level, until one client's
-    summaries fit one final fold, so no Python group grows with the log.
+    pops the newest and gives one row, none on an empty stack. Returns the pairs
+    and the predictions still pending at the end, as events that a later run
+    can start from. Chunks are paired in parallel; their summaries are folded in
+    groups of ``fold_group`` consecutive chunks, level after level, so no Python
+    group grows with the log.
     """
-    chunked = events.withColumn("_chunk", F.floor(F.col("seq") / chunk_seqs).cast("long"))
-    spark = events.sparkSession
-    # Both the local pairs and the chunk summaries come from this stage: store it once.
-    local_path = new_run_dir(spark, "stack_chunks")
-    clustered(chunked, "client", "_chunk").groupBy("client", "_chunk").applyInPandas(
-        _stack_chunk(depth), _STACK_SCHEMA).write.mode("overwrite").parquet(local_path)
-    local = spark.read.parquet(local_path)
-    pairs = local.where(F.col("row_type") == "pair").select(*_pair_columns())
-    summaries = local.where(F.col("row_type") != "pair")
     if fold_group < 2:
         raise ValueError("fold_group must be at least 2")
-    bounds = summaries.agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).first()
+    chunked = events.select("seq", "client", "kind", F.unix_micros("ts").alias("_us"), "predicted_label", "confidence",
+                            "processing_time", F.floor(F.col("seq") / chunk_seqs).cast("long").alias("_chunk"))
+    # Both the local pairs and the chunk summaries come from this stage: store it once.
+    level = _stored(clustered(chunked, "client", "_chunk").groupBy("client", "_chunk").applyInArrow(
+        _stack_chunk(depth), _STACK_SCHEMA), "stack_chunks")
+    pairs = _pairs(level)
+    bounds = level.agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).first()
     lo, hi = (0, 0) if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
-    resolved = [pairs]
-    while hi - lo + 1 > fold_group:
-        grouped = clustered(summaries.withColumn("_group", F.floor(F.col("chunk") / fold_group).cast("long")),
-                            "client", "_group")
-        folded = _stored(grouped.groupBy("client", "_group").applyInPandas(_fold_group(depth), _STACK_SCHEMA),
-                         "stack_groups")
-        resolved.append(folded.where(F.col("row_type") == "pair").select(*_pair_columns()))
-        summaries = folded.where(F.col("row_type") != "pair")
-        lo, hi = lo // fold_group, hi // fold_group
-    carried = clustered(summaries, "client").groupBy("client").applyInPandas(_fold_chunks(depth), PAIR_SCHEMA)
-    out = carried
-    for p in resolved:
-        out = out.unionByName(p)
-    return out
+    while hi > lo:
+        size = fold_group if hi - lo + 1 > fold_group else hi + 1
+        grouped = clustered(level.where(F.col("row_type") != "pair").withColumn(
+            "_group", F.floor(F.col("chunk") / size).cast("long")), "client", "_group")
+        level = _stored(grouped.groupBy("client", "_group").applyInArrow(_fold_group(depth), _STACK_SCHEMA), "stack_groups")
+        pairs = pairs.unionByName(_pairs(level))
+        lo, hi = lo // size, hi // size
+    pending = level.where(F.col("row_type") == "stack").select(
+        F.col("p_seq").alias("seq"), "client", F.lit("prediction").alias("kind"), F.timestamp_micros("p_us").alias("ts"),
+        F.col("p_label").alias("predicted_label"), F.col("p_conf").alias("confidence"), F.col("p_pt").alias("processing_time"))
+    return pairs, pending
+
+
+def pair_with_stack(events: DataFrame, depth: int = STACK_DEPTH, chunk_seqs: int = CHUNK_SEQS,
+                    fold_group: int = FOLD_GROUP) -> DataFrame:
+    """The pairs of ``run_stacks`` alone."""
+    return run_stacks(events, depth, chunk_seqs, fold_group)[0]
 
 
 def pair_as_of(events: DataFrame, chunk_seqs: int = CHUNK_SEQS) -> DataFrame:

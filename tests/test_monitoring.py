@@ -128,3 +128,18 @@ def test_report_has_one_row_per_client_with_pairs(spark, tables):
     report = monitoring.monitoring_report(pairs)
     assert report.count() == pairs.select("client").distinct().count()
     assert report.where(F.col("n_predictions") > 1000).count() == 0
+
+
+def test_pairs_keep_nan_apart_from_null(spark):
+    kinds = ["prediction", "prediction", "prediction", "validation", "validation", "prediction"]
+    rows = [(i, "c", kind, "l", confidence, 0.5) for i, (kind, confidence) in enumerate(
+        zip(kinds, [math.nan, math.inf, None, None, None, 0.25], strict=True))]
+    events = spark.createDataFrame(rows, "seq long, client string, kind string, predicted_label string, confidence double, "
+                                         "processing_time double").withColumn("ts", F.current_timestamp())
+    for chunk in (2, 100):
+        pairs, pending = monitoring.run_stacks(events, chunk_seqs=chunk, fold_group=2)
+        got = {r["validation_seq"]: (r["prediction_seq"], r["confidence"]) for r in pairs.collect()}
+        assert got == {3: (2, None), 4: (1, math.inf)}
+        left = {r["seq"]: r["confidence"] for r in pending.collect()}
+        assert set(left) == {0, 5} and math.isnan(left[0]) and left[5] == 0.25
+        assert pending.columns == ["seq", "client", "kind", "ts", "predicted_label", "confidence", "processing_time"]
