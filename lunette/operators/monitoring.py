@@ -251,6 +251,14 @@ def last_n(pairs: DataFrame, n: int = WINDOW_ROWS, key: str = "client", order: s
     return pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
 
 
+def client_report(pairs: DataFrame) -> DataFrame:
+    """Per client: rows, mean confidence and latency (NaN skipped, null when nothing is left), and agreement."""
+    return pairs.groupBy("client").agg(
+        F.count(F.lit(1)).alias("n_predictions"), F.avg(F.when(~F.isnan("confidence"), F.col("confidence"))).alias("avg_confidence"),
+        F.avg(F.when(~F.isnan("processing_time"), F.col("processing_time"))).alias("avg_processing_time"),
+        F.avg(_agree()).alias("prediction_accuracy"))
+
+
 def monitoring_report(pairs: DataFrame, n: int = WINDOW_ROWS) -> DataFrame:
     """Per client, over its last ``n`` validated rows: count, mean confidence and latency, agreement, class counts.
 

@@ -58,10 +58,14 @@ def oversample(labelled: DataFrame, min_count: int = 80, seed: int = 42) -> Data
     return originals.unionByName(copies)
 
 
+def draw_per_group(df: DataFrame, group_cols: list[str], n: int, seed: int = 42, id_col: str = "image_id") -> DataFrame:
+    """At most ``n`` whole rows per group, chosen uniformly without replacement."""
+    return _ranked(df, group_cols, seed, "cap", id_col).where(F.col("_rank") < n).drop("_rank")
+
+
 def cap_per_class(labelled: DataFrame, n: int = 10, seed: int = 42, group_cols=("source", "label")) -> DataFrame:
     """At most ``n`` images per group, chosen uniformly without replacement."""
-    ranked = _ranked(labelled, list(group_cols), seed, "cap", "image_id")
-    return ranked.where(F.col("_rank") < n).select("image_id", *group_cols)
+    return draw_per_group(labelled, list(group_cols), n, seed).select("image_id", *group_cols)
 
 
 def sample_triplets(rows: DataFrame, seed: int = 42, epoch: int = 0, id_col: str = "ref_id") -> DataFrame:

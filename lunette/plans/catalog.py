@@ -16,7 +16,8 @@ from lunette.operators.extract import extract_listing_rows as extract
 from lunette.operators.extract import stage_rows
 from lunette.session import new_run_dir, new_run_name
 from lunette.sources.catalog_store import commit_run
-from lunette.sources.tables import read_table, spread_for_cpu, write_table
+from lunette.sources.tables import read_table, spread_for_cpu, table_path, write_table
+from lunette.sources.versions import Change, commit, open_tables
 
 
 def _staging(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
@@ -143,15 +144,22 @@ def extract_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
     return extract(spread_for_cpu(read_table(spark, tables, "listing_pages")))
 
 
-def stage_listing_rows(spark: SparkSession, tables: str, staging_root: str | None = None) -> DataFrame:
-    """Append one crawl run's extracted rows to staging, above the stored highest id and run id."""
-    stored = _staging(spark, tables, ["id", "run_id"]).agg(F.max("id").alias("id"), F.max("run_id").alias("run")).first()
+def stage_listing_rows(spark: SparkSession, tables: str, root: str | None = None, run: str | None = None) -> DataFrame:
+    """Append the rows extracted from one crawl run to staging, above the highest id and run id that it holds.
+
+    The stored staging table is versioned under ``root``: it begins as the table
+    in the folder ``tables``, which is not written to. Of two appends at the same
+    time, one is refused, so no id is given twice. A ``run`` that was named before
+    is not appended again. Returns the rows that the run added.
+    """
+    staging = open_tables(spark, (root or new_run_dir(spark, "staging")).rstrip("/"), {"lens_staging": table_path(tables, "lens_staging")})
+    if run and (earlier := staging.report_of(run)):
+        return earlier
+    top = staging.read("lens_staging").agg(F.max("id").alias("id"), F.max("run_id").alias("run")).first()
     # Id assignment reads its input several times; extract once and number the stored rows.
     rows = _materialised(spark, extract_listing_rows(spark, tables), "extracted")
-    staged = stage_rows(rows, (stored["id"] or 0) + 1, (stored["run"] or 0) + 1)
-    target = staging_root or new_run_dir(spark, "staging")
-    staged.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    staged = _materialised(spark, stage_rows(rows, (top["id"] or 0) + 1, (top["run"] or 0) + 1), "staged")
+    return spark.read.parquet(commit(staging, {"lens_staging": Change(staged)}, staged, run).report)
 
 
 def rebuild_catalog_from_pages(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from lunette.functions.text import WS
 from lunette.operators import monitoring
-from lunette.session import new_run_dir
+from lunette.session import new_run_dir, new_run_name
+from lunette.sources.batches import finished_batches, read_batches, store_batch
 from lunette.sources.tables import read_table
 
 LOG_COLUMNS = ["seq", "ts", "client", "kind", "predicted_label", "confidence", "processing_time",
                "original_prediction"]
+MONTHLY_SCHEMA = "month string, client string, added long, n_predictions long, avg_confidence double, " \
+                 "avg_processing_time double, prediction_accuracy double"
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,10 +43,17 @@ def _events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pair_validations(spark: SparkSession, tables: str, history: str | None = None) -> DataFrame:
-    """Validations paired with the newest pending prediction of a bounded stack; appended to the history."""
-    target = history or new_run_dir(spark, "validated_history")
-    monitoring.pair_with_stack(_events(spark, tables)).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    """Validations paired with the newest pending prediction of a bounded stack, appended to the validated history.
+
+    Validations that the history under ``history`` holds already are not
+    appended again. Returns the whole history.
+    """
+    target = (history or new_run_dir(spark, "validated_history")).rstrip("/")
+    pairs = monitoring.pair_with_stack(_events(spark, tables))
+    held = read_batches(spark, target, "pairs")
+    new = pairs if held is None else pairs.join(held.select("validation_seq"), "validation_seq", "left_anti")
+    store_batch(spark, target, new_run_name(), {"pairs": new})
+    return read_batches(spark, target, "pairs")
 
 
 def pair_validations_asof(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,6 +81,57 @@ def rolling_reports(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.rolling_reports(_paired(spark, tables))
 
 
+def _months(log: DataFrame) -> list[tuple[str, int, int | None]]:
+    """``(month, first seq, first seq of the next)`` of the log's monthly batches, in order.
+
+    A row belongs to the latest month seen up to its seq, so a clock that runs
+    backwards moves no row into a closed month.
+    """
+    # One row per month.
+    firsts = log.groupBy(F.date_format("ts", "yyyy-MM").alias("month")).agg(F.min("seq").alias("seq")).where(
+        "month is not null").orderBy(F.desc("month")).collect()
+    months, end = [], None
+    for row in firsts:
+        if end is None or row["seq"] < end:
+            months.append((row["month"], row["seq"], end))
+            end = row["seq"]
+    return months[::-1]
+
+
+def monthly_monitoring(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Pair and report on the log month by month, each month building on the history that the one before stored.
+
+    A month stores its new pairs, every client's last validated predictions, the
+    predictions still pending and its reports as one batch under ``root``. Months
+    that are stored already are left as they are, so only new ones cost anything.
+    Returns one report per month and client with new validations.
+    """
+    target = (root or new_run_dir(spark, "monthly_monitoring")).rstrip("/")
+    log = _log(spark, tables)
+    done = finished_batches(spark, target)
+    before = None
+    for month, first, end in _months(log):
+        if month not in done:
+            inside = log.where(F.col("seq") >= first) if before else log
+            events = monitoring.counting_events(inside.where(F.col("seq") < end) if end is not None else inside)
+            if before:
+                events = events.unionByName(spark.read.parquet(before["pending"]))
+            pairs, pending = monitoring.run_stacks(events)
+            history = pairs.unionByName(spark.read.parquet(before["history"])) if before else pairs
+            history = history.persist()
+            added = pairs.groupBy("client").agg(F.count(F.lit(1)).alias("added"))
+            report = monitoring.client_report(monitoring.last_n(history)).join(added, "client").select(
+                F.lit(month).alias("month"), "client", "added", "n_predictions", "avg_confidence", "avg_processing_time",
+                "prediction_accuracy")
+            store_batch(spark, target, month, {"pairs": pairs, "history": monitoring.last_n(history), "pending": pending,
+                                               "reports": report})
+            history.unpersist()
+            done = finished_batches(spark, target)
+        before = done[month]
+    reports = read_batches(spark, target, "reports")
+    return spark.createDataFrame([], MONTHLY_SCHEMA) if reports is None else reports
+
+
 def _number_sql(col: str) -> tuple[str, str]:
     """DuckDB expressions: does ``col`` read as a float (Python's rules), and its value."""
     s = f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ CURRENT_MODEL = "triplet-b0-v3"
 REFERENCE_FOLDER = "gravures"
 AUGMENTED_FOLDER = "gravures_augmentees"
 DRAWINGS_FOLDER = "dessins_utilisateurs"
+#: Files that each gallery of a model is spread over.
+GALLERY_FILES = 8
 
 
 def _labelled(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,19 +104,46 @@ def l2_normalize_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return vectors.l2_normalize(_vectors(spark, tables).select("ref_id", "embedding")).select("ref_id", "norm", "unit")
 
 
+def _with_paths(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector with the path of its image, null where the image is unknown."""
+    v = _vectors(spark, tables).select("ref_id", "image_id", "label", "split", "model", "embedding")
+    return v.join(read_table(spark, tables, "engraving_images", ["image_id", "path"]), "image_id", "left")
+
+
 def _canonical(spark: SparkSession, tables: str) -> DataFrame:
-    v = _vectors(spark, tables).select("ref_id", "image_id", "label", "model")
-    paths = read_table(spark, tables, "engraving_images", ["image_id", "path"])
     canonical = F.concat(F.lit(REFERENCE_FOLDER + "/"), F.col("label"), F.lit("/"), F.col("label"), F.lit(".png"))
-    return v.join(paths, "image_id").where(F.col("path") == canonical).select("ref_id", "label", "model")
+    return _with_paths(spark, tables).where(F.col("path") == canonical)
 
 
 def build_reference_gallery(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """Vectors of each class's canonical image, stored as the service's gallery."""
-    gallery = _canonical(spark, tables)
+    """Vectors of each class's canonical image, stored as the service's gallery; returns its rows without the vectors."""
     target = path or new_run_dir(spark, "gallery")
-    gallery.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    _canonical(spark, tables).select("ref_id", "label", "model", "embedding").write.parquet(target)
+    return spark.read.parquet(target).select("ref_id", "label", "model")
+
+
+def publish_search_galleries(spark: SparkSession, tables: str, path: str | None = None, seed: int = 42) -> DataFrame:
+    """Store the galleries that searches run against, and report their vectors per class.
+
+    The service searches one ``canonical`` image per class, the evaluation ``all``
+    train vectors, and the prototype up to ten of each class and source folder
+    (``capped``). A search reads the files of its own gallery and model only.
+    """
+    target = path or new_run_dir(spark, "galleries")
+    pictured = _with_paths(spark, tables)
+    sourced = pictured.where("path is not null").withColumn("source", F.substring_index("path", "/", 1))
+    galleries = {"canonical": _canonical(spark, tables), "all": pictured.where("split = 'train'"),
+                 "capped": sampling.draw_per_group(sourced, ["model", "source", "label"], 10, seed, "ref_id")}
+    parts = [df.select(F.lit(policy).alias("policy"), "model", "ref_id", "label", "embedding") for policy, df in galleries.items()]
+    rows = reduce(DataFrame.unionByName, parts)
+    rows.repartition("policy", "model", F.pmod("ref_id", F.lit(GALLERY_FILES))).write.partitionBy("policy", "model").parquet(target)
+    return read_gallery(spark, target).groupBy("policy", "model", "label").agg(F.count(F.lit(1)).alias("vectors"))
+
+
+def read_gallery(spark: SparkSession, path: str, policy: str | None = None) -> DataFrame:
+    """The stored galleries, or one of them: ``ref_id, label, embedding, policy, model``."""
+    stored = spark.read.schema("ref_id long, label string, embedding array<float>, policy string, model string").parquet(path)
+    return stored.where(F.col("policy") == policy) if policy else stored
 
 
 def classes_without_reference(spark: SparkSession, tables: str) -> DataFrame:
