@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lunette.operators import evaluation, images, sampling, vectors
+from lunette.operators import evaluation, groups, images, sampling, vectors
 from lunette.operators.ann import approx_cosine_top_k as approx
 from lunette.session import new_run_dir
 from lunette.sources.tables import read_table
@@ -18,6 +18,7 @@ AUGMENTED_FOLDER = "gravures_augmentees"
 DRAWINGS_FOLDER = "dessins_utilisateurs"
 #: Files that each gallery of a model is spread over.
 GALLERY_FILES = 8
+IMAGES_PER_FILE = 2_000
 
 
 def _labelled(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,19 +69,50 @@ def stratified_split(spark: SparkSession, tables: str, seed: int = 42) -> DataFr
     return sampling.stratified_split(_labelled(spark, tables), seed=seed)
 
 
+def _store_by_class(spark: SparkSession, tables: str, rows: DataFrame, target: str) -> DataFrame:
+    """Write the images in ``rows`` with their bytes in folders by split and label; one file per folder unless it is large."""
+    folder = ["split", "label"]
+    files = rows.groupBy(*folder).agg(F.ceil(F.count(F.lit(1)) / IMAGES_PER_FILE).alias("_files"))
+    content = read_table(spark, tables, "engraving_images", ["image_id", "content"])
+    dealt = rows.join(files, folder).withColumn("_file", F.pmod(F.xxhash64("image_id", "file_name"), F.col("_files"))).drop("_files")
+    dealt.join(content, "image_id").repartition(*folder, "_file").drop("_file").write.partitionBy(*folder).parquet(target)
+    return spark.read.schema("image_id long, file_name string, split string, label string").parquet(target)
+
+
 def store_split_images(spark: SparkSession, tables: str, root: str | None = None, seed: int = 42) -> DataFrame:
     """Write every labelled image's bytes by split and class; report each folder's file count."""
-    split = sampling.stratified_split(_labelled(spark, tables), seed=seed)
-    content = read_table(spark, tables, "engraving_images", ["image_id", "path", "content"])
-    labelled = images.labelled_images(content.select("image_id", "path")).select("image_id", "file_name")
-    rows = split.join(labelled, "image_id").join(content.select("image_id", "content"), "image_id")
-    target = root or new_run_dir(spark, "split_images")
-    rows.select("split", "label", "image_id", "file_name", "content").write.mode("overwrite").partitionBy(
-        "split", "label").parquet(target)
-    stored = spark.read.parquet(target)
+    labelled = _labelled(spark, tables)
+    rows = sampling.stratified_split(labelled, seed=seed).join(labelled.select("image_id", "file_name"), "image_id")
+    stored = _store_by_class(spark, tables, rows, root or new_run_dir(spark, "split_images"))
     return stored.groupBy("split", "label").agg(F.count(F.lit(1)).alias("images"))
 
 
+def leakfree_training_set(spark: SparkSession, tables: str, root: str | None = None, min_count: int = 80, seed: int = 42) -> DataFrame:
+    """Split labelled images so that an image and its copies stay together, fill small training classes, and store the set.
+
+    Images are related through the image they were made from, also over several
+    steps. A group counts for the label of its smallest image id. Training
+    classes of fewer than ``min_count`` images get named extra copies. Returns
+    each image's label, split and number of extra copies.
+    """
+    labelled = _labelled(spark, tables)
+    links = read_table(spark, tables, "engraving_images", ["image_id", "origin_id"]).where("origin_id is not null").select(
+        F.col("image_id").alias("a"), F.col("origin_id").alias("b"))
+    found = groups.connected(labelled.select(F.col("image_id").alias("id")), links)
+    related = labelled.join(found.withColumnRenamed("id", "image_id"), "image_id")
+    counted_for = related.groupBy("group").agg(F.min_by("label", "image_id").alias("label"))
+    splits = groups.split_groups(related.select("group").join(counted_for, "group"), seed=seed)
+    rows = related.join(splits, "group").select("image_id", "label", "file_name", "split")
+    train = sampling.oversample(rows.where("split = 'train'"), min_count, seed).select(
+        "image_id", "label", "file_name", F.lit("train").alias("split"), "is_copy")
+    others = rows.where("split != 'train'").withColumn("is_copy", F.lit(False))
+    path = new_run_dir(spark, "training_rows")
+    train.unionByName(others).write.parquet(path)
+    chosen = spark.read.parquet(path)
+    _store_by_class(spark, tables, chosen.drop("is_copy"), root or new_run_dir(spark, "training_set"))
+    return chosen.groupBy("image_id", "label", "split").agg(F.count_if("is_copy").alias("copies"))
+
+
 def cap_per_class(spark: SparkSession, tables: str, n: int = 10, seed: int = 42) -> DataFrame:
     """At most ``n`` random images per class in each source folder."""
     return sampling.cap_per_class(_labelled(spark, tables), n, seed)
