@@ -9,11 +9,16 @@ Groups of many near copies are not compared pair by pair. First each text is
 compared with the most typical text of every prefix shingle it shares (the
 one with the fewest rarer shingles); afterwards only pairs of texts from
 different components are candidates. No link between components is lost.
+
+All links lie inside the components found this way. They are counted there,
+block by block against the full sets, so each text gets its exact number of
+links and no list of pairs is ever written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +36,10 @@ PARITY_WORDS = 8
 MOST_WORDS = 2048
 #: Size of the bitmap that marks the texts whose full sets are needed.
 FILTER_BITS = 23
-#: Rows of one shingle compared in one piece; larger postings are compared block by block.
+#: Rows of one shingle or component compared in one piece; larger ones are compared block by block.
 BLOCK = 4096
+#: Shingles of one block of a component, for long texts.
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingle_sets(chunk: Chunk, size: int) -> Iterator[np.ndarray]:
@@ -138,8 +145,9 @@ def _full_sets(docs: DataFrame, key: str, text: str, size: int, wanted: DataFram
     return texts.select((bit - 1).alias("bit"), "text").mapInArrow(expand, "set_id long, items array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose sets are similar enough.
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, size: int,
+              percent: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a, b`` of set ids whose sets are similar enough, and the full sets read to tell.
 
     Every shingle that only one of two sets holds flips one bit between their
     parities, so pairs whose parities differ too much are out before the full
@@ -164,7 +172,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text
     left, right = (full.select(F.col("set_id").alias(side), F.col("items").alias(f"_{side}")) for side in "ab")
     both = likely.select("a", "b").join(left, "a").join(right, "b").select(
         "a", "b", (F.size("_a") + F.size("_b")).alias("total"), F.size(F.array_intersect("_a", "_b")).alias("shared"))
-    return stored(both.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b").distinct(), "links")
+    alike = both.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b").distinct()
+    return stored(alike, "links"), full
 
 
 def _crossing(postings: DataFrame, percent: int) -> DataFrame:
@@ -195,19 +204,8 @@ def _crossing(postings: DataFrame, percent: int) -> DataFrame:
         return np.concatenate(a), np.concatenate(b)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches_and_end(batches):
-            table = pa.Table.from_batches([batch]) if batch is not None else None
-            if waiting is not None:
-                table = pa.concat_tables([waiting, table]) if table is not None else waiting
-            if table is None or not table.num_rows:
-                continue
-            keys = np.column_stack([table[c].to_numpy() for c in ("shingle", "low", "high")])
-            first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
-            ends = np.append(first[1:], len(keys))
-            waiting = table.slice(first[-1]) if batch is not None else None
-            done = list(zip(first, ends, strict=True))[:None if batch is None else -1]
-            found = [compare(table.slice(x, y - x)) for x, y in done if y - x > 1]
+        for tables in groups(batches, ("shingle", "low", "high")):
+            found = [compare(table) for table in tables if len(table) > 1]
             if found:
                 a, b = (np.concatenate(side) for side in zip(*found, strict=True))
                 yield pa.record_batch({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
@@ -217,25 +215,89 @@ def _crossing(postings: DataFrame, percent: int) -> DataFrame:
     return grouped.mapInArrow(pair, "a long, b long").distinct()
 
 
-def batches_and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    """The batches, then None once."""
-    yield from batches
-    yield None
+def groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[list[pa.Table]]:
+    """The groups of rows with equal integer ``keys``, as many at a time as a batch ends; rows arrive sorted by them."""
+    waiting = None
+    for batch in chain(batches, [None]):
+        parts = [part for part in (waiting, None if batch is None else pa.Table.from_batches([batch])) if part is not None]
+        table = pa.concat_tables(parts) if parts else None
+        if table is None or not table.num_rows:
+            continue
+        values = np.column_stack([table[c].to_numpy() for c in keys])
+        first = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)]))
+        ends = np.append(first[1:], len(values))
+        whole = len(first) if batch is None else len(first) - 1  # the last group may go on in the next batch
+        waiting = table.slice(first[-1]) if batch is not None else None
+        yield [table.slice(x, y - x) for x, y in zip(first[:whole], ends[:whole], strict=True)]
+
+
+def _links_inside(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The set ids of a pair of blocks, and how many texts of the other sets each is linked with there."""
+    table = table.take(np.argsort(table["n_shingles"].to_numpy(), kind="stable"))
+    ids, n, copies, mine = (table[c].to_numpy() for c in ("set_id", "n_shingles", "copies", "_mine"))
+    same_block = table["low"][0].as_py() == table["high"][0].as_py()
+    codes = np.unique(table["items"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
+    starts = np.concatenate([[0], np.cumsum(n)])
+    held = np.zeros(len(codes), dtype=np.uint8)
+    linked = np.zeros(len(ids), dtype=np.int64)
+    ends = np.searchsorted(n, 100 * n // percent, side="right")  # sets beyond are too large to be similar
+    for i, end in enumerate(ends):
+        if end <= i + 1:
+            continue
+        own, rest = codes[starts[i]:starts[i + 1]], slice(i + 1, end)
+        held[own] = 1
+        shared = np.add.reduceat(held[codes[starts[i + 1]:starts[end]]], starts[rest] - starts[i + 1], dtype=np.int64)
+        held[own] = 0
+        alike = (shared >= least_overlap(n[i], n[rest], percent)) & (same_block | (mine[rest] != mine[i]))
+        linked[i] += copies[rest][alike].sum()
+        linked[rest] += alike * copies[i]
+    return ids, linked
+
+
+def _link_counts(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``set_id, linked``: with how many texts of other sets each set of ``members`` is linked.
+
+    ``members`` has ``set_id, component, n_shingles, copies``. A component is
+    cut into blocks of bounded size, and every two blocks meet in one group.
+    """
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    large = members.groupBy("component").agg(blocks.alias("_blocks")).where("_blocks > 1")
+    of = F.coalesce("_blocks", F.lit(1))
+    dealt = members.join(large, "component", "left").withColumn("_mine", F.pmod(F.xxhash64("set_id"), of).cast("int"))
+    items = full.join(members.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    met = dealt.join(items, "set_id").withColumn("_other", F.explode(F.sequence(F.lit(0), of - 1))).select(
+        "component", F.least("_mine", "_other").alias("low"), F.greatest("_mine", "_other").alias("high"),
+        "_mine", "set_id", "n_shingles", "copies", "items")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tables in groups(batches, ("component", "low", "high")):
+            found = [_links_inside(table, percent) for table in tables if len(table) > 1]
+            if found:
+                ids, linked = (np.concatenate(side) for side in zip(*found, strict=True))
+                yield pa.record_batch({"set_id": ids, "linked": linked})
+
+    keys = ["component", "low", "high"]
+    n = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = met.repartition(n, *keys).sortWithinPartitions(*keys).mapInArrow(count, "set_id long, linked long")
+    return counted.groupBy("set_id").agg(F.sum("linked").alias("linked"))
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
-    """``key, n_shingles, component_id`` for every row.
+def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85,
+                  count_links: bool = False) -> DataFrame:
+    """``key, n_shingles, component_id`` for every row, and ``n_links`` if asked for.
 
     Two texts are linked when the Jaccard similarity of their sets of
     ``size``-word shingles reaches ``percent``; the component id is the
     smallest key that links reach. A text with fewer words has one shingle,
     its whole word sequence. Null and empty texts have none and are linked
     with nothing. Rows with the same key are described each; texts that only
-    rows with a null key hold are linked with nothing.
+    rows with a null key hold are linked with nothing. ``n_links`` is the number
+    of other rows with a key whose text is linked with the row's, equal texts
+    included.
     """
     rows = stored(_described(docs, key, text, size, percent), "shingle_sets")
     distinct = rows.where("n_shingles > 0").groupBy("set_id")
-    light = [F.min(key).alias("doc"), *[F.first(c).alias(c) for c in ("n_shingles", "parity", "short_parity")]]
+    light = [F.min(key).alias("doc"), F.count(key).alias("copies"), *[F.first(c).alias(c) for c in ("n_shingles", "parity", "short_parity")]]
     sets = stored(distinct.agg(*light), "distinct_sets")
     shingle = Window.partitionBy("shingle")
     postings = distinct.agg(F.first("n_shingles").cast("int").alias("n_shingles"), F.first("prefix").alias("prefix")).select(
@@ -249,17 +311,23 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
         "n_shingles", F.col("typical.n_shingles"))
     first = postings.where(sizes & (hub != F.col("set_id"))).select(
         F.least("set_id", hub).alias("a"), F.greatest("set_id", hub).alias("b")).distinct()
-    links = _verified(first, sets, docs, key, text, size, percent)
+    links, full = _verified(first, sets, docs, key, text, size, percent)
     known = components(links)
     labelled = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     mixed_up = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("shingle")
     crossing = _crossing(labelled.join(mixed_up, "shingle").join(sets.select("set_id", "short_parity"), "set_id"), percent)
-    more = _verified(crossing, sets, docs, key, text, size, percent)
+    more, more_full = _verified(crossing, sets, docs, key, text, size, percent)
     grouped = components(links.union(more)).withColumnRenamed("node", "set_id")
     smallest = sets.select("set_id", "doc").join(grouped, "set_id").groupBy("component").agg(F.min("doc").alias("component_id"))
     found = grouped.join(smallest, "component").select("set_id", "component_id").unionByName(
         sets.join(grouped, "set_id", "left_anti").select("set_id", F.col("doc").alias("component_id")))
-    return rows.join(found, "set_id", "left").select(
-        key, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key)).alias("component_id"))
+    described = [key, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key)).alias("component_id")]
+    if count_links:
+        members = grouped.join(sets.select("set_id", "n_shingles", "copies"), "set_id")
+        counts = stored(_link_counts(members, full.union(more_full), percent), "link_counts")
+        found = found.join(sets.select("set_id", "copies"), "set_id").join(counts, "set_id", "left")
+        others = F.col("copies") - F.col(key).isNotNull().cast("long") + F.coalesce("linked", F.lit(0))
+        described.append(F.when(F.col("n_shingles") > 0, others).otherwise(0).alias("n_links"))
+    return rows.join(found, "set_id", "left").select(*described)

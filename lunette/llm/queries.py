@@ -111,8 +111,8 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Group documents whose four-word shingle sets have a Jaccard similarity of at least 0.85."""
-    return jaccard.similar_texts(read_table(spark, root, "documents", ["doc_id", "text"]))
+    """Group documents whose four-word shingle sets have a Jaccard similarity of at least 0.85, and count their links."""
+    return jaccard.similar_texts(read_table(spark, root, "documents", ["doc_id", "text"]), count_links=True)
 
 
 def compress_vectors(spark: SparkSession, root: str) -> DataFrame:

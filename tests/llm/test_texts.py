@@ -47,7 +47,27 @@ def test_similar_texts_match_all_pairs(docs, texts):
 
 
 def test_similar_texts_of_no_rows(docs):
-    assert jaccard.similar_texts(docs.where("false")).count() == 0
+    assert jaccard.similar_texts(docs.where("false"), count_links=True).count() == 0
+
+
+@pytest.mark.parametrize("block", [4096, 3])
+def test_links_are_counted_like_all_pairs(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    base = prose(7, 80).split()
+    # A chain of made-up copies: each starts two words later than the one before, so only near ones are similar.
+    chain = [(100 + i, " ".join(base[2 * i:] + prose(8, 2 * i).split()), "x") for i in range(12)]
+    rows = [*texts, *chain, (200, chain[0][1], "x"), (201, chain[0][1].upper(), "x")]
+    sets = []
+    for key, text, _ in rows:
+        w = words(text)
+        sets.append((key, {tuple(w[i:i + 4]) for i in range(max(len(w) - 3, 1))} if w else set()))
+    want = Counter()
+    for i, (key, mine) in enumerate(sets):
+        linked = sum(1 for j, (other, theirs) in enumerate(sets) if i != j and other is not None and mine
+                     and 100 * len(mine & theirs) >= 85 * len(mine | theirs))
+        want[key, len(mine), linked] += 1
+    found = jaccard.similar_texts(spark.createDataFrame(rows, "doc_id long, text string, n_links string"), count_links=True)
+    assert Counter((row["doc_id"], row["n_shingles"], row["n_links"]) for row in found.collect()) == want
 
 
 def test_personal_data_by_format(spark):
