@@ -1,19 +1,19 @@
-"""Approximate cosine top-k with an inverted-file index and a measured recall.
+"""Cosine top-k through a clustered gallery, skipping clusters that cannot hold an answer.
 
-The gallery is clustered with Spark ML's k-means under cosine distance; each
-gallery row is stored with its cluster. A query scores the cluster centres,
-probes its ``nprobe`` best clusters, and ranks the rows found there exactly
-(NumPy blocks per (model, cluster), as in exact search). Returned scores are
-exact cosines; only the candidate set is approximate.
+Each cluster is a cone: a centre direction and the widest angle of its rows to
+it. By the triangle inequality for angles, a query knows for every cone how
+similar its rows are at least and at most. The cones that surely hold k rows
+set a bar, and the query reads only the cones that can reach it. No answer is
+lost, for any query; how much is skipped depends on how tight the clusters are.
 
-``nprobe`` is chosen by measurement: on a seeded sample of queries the
-approximate result is compared with exact search, and the smallest number of
-probes whose recall reaches the target is used for all queries.
+Vectors without a direction (all zeros) have cosine 0 with everything, so only
+the k smallest ids among them can be answers; they take no part in the search.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,143 +24,129 @@ from pyspark.sql import functions as F
 
 from lunette.functions.hashing import uniform
 from lunette.operators.partitions import clustered
+from lunette.operators.vectors import BLOCK_ROWS, TOPK_SCHEMA, _cosine_block, _matrix, _unit_rows
 from lunette.session import new_run_dir
-from lunette.operators.vectors import TOPK_SCHEMA, _cosine_block, _unit_rows, cosine_top_k
 
-ZERO_CLUSTER = -1
+NO_DIRECTION = -1
+#: Most clusters of an index, so that their centres fit in every worker.
+MOST_CLUSTERS = 4096
+#: Rows per cluster that the centres are fitted on; all rows are indexed.
+FITTED_ROWS = 64
+#: Room for rounding in the angles.
+SLACK = 1e-6
 
 
-def build_index(gallery: DataFrame, clusters: int | None = None, seed: int = 42) -> tuple[DataFrame, np.ndarray]:
-    """Gallery rows with their ``cluster``, and the unit cluster centres.
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Zero vectors have no direction; they go to a cluster every query probes.
-    The centres (clusters x dimensions) are small and kept on the driver.
-    """
-    norm = F.aggregate(F.col("embedding"), F.lit(0.0), lambda acc, x: acc + x * x)
-    rows = gallery.withColumn("_nonzero", norm > 0)
-    n = rows.count()
-    k = clusters or max(1, int(math.sqrt(max(n, 1))))
-    train = rows.where("_nonzero").select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
-    if train.limit(1).count() == 0:
-        return rows.withColumn("cluster", F.lit(ZERO_CLUSTER)).drop("_nonzero"), np.zeros((0, 0))
-    model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="features", predictionCol="cluster",
-                   maxIter=20).fit(train)
-    centres = _unit_rows(np.array([c for c in model.clusterCenters()], dtype=np.float64))
-    assigned = model.transform(rows.withColumn("features", array_to_vector(
-        F.col("embedding").cast("array<double>"))))
-    assigned = assigned.withColumn("cluster", F.when(F.col("_nonzero"), F.col("cluster")).otherwise(
-        F.lit(ZERO_CLUSTER))).drop("features", "_nonzero")
-    return assigned, centres
-
-
-def _probe(centres: np.ndarray, nprobe: int):
-    def run(batches):
+
+def fit_centres(gallery: DataFrame, clusters: int | None = None, seed: int = 42) -> np.ndarray:
+    """Unit centre directions, fitted by k-means on at most about ``FITTED_ROWS`` seeded rows per cluster."""
+    n = gallery.count()
+    k = min(clusters or max(1, math.isqrt(n)), MOST_CLUSTERS)
+    rows = gallery.where(F.exists("embedding", lambda x: x != 0)).where(
+        uniform(seed, "centres", F.col("ref_id")) < FITTED_ROWS * k / max(n, 1))
+    train = rows.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+    if train.isEmpty():
+        return np.zeros((0, 0))
+    model = KMeans(k=k, seed=seed, distanceMeasure="cosine", maxIter=5).fit(train)
+    return _unit_rows(np.array(model.clusterCenters(), dtype=np.float64))
+
+
+def build_index(gallery: DataFrame, centres: np.ndarray, on: str = "model") -> DataFrame:
+    """Every gallery row with its nearest ``cluster`` and its ``angle`` to the centre, stored."""
+    shared = gallery.sparkSession.sparkContext.broadcast(centres)
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if len(pdf) == 0 or centres.shape[0] == 0:
-                clusters = [[ZERO_CLUSTER]] * len(pdf)
-            else:
-                q = _unit_rows(np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]]))
-                scores = q @ centres.T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :nprobe]
-                clusters = [[ZERO_CLUSTER] + list(map(int, b)) for b in best]
-            yield pd.DataFrame({"query_id": pdf["query_id"], "model": pdf["model"], "embedding": pdf["embedding"],
-                                "clusters": clusters})
-    return run
-
-
-def search_index(queries: DataFrame, indexed: DataFrame, centres: np.ndarray, k: int, nprobe: int,
-                 on: str = "model") -> DataFrame:
-    """Top-k by exact cosine among the rows of each query's ``nprobe`` nearest clusters."""
-    schema = f"query_id long, {on} string, embedding array<float>, clusters array<int>"
-    probed = queries.select("query_id", on, "embedding").mapInPandas(_probe(centres, nprobe), schema)
-    q = probed.select("query_id", on, "embedding", F.explode("clusters").alias("cluster"))
-    q = q.select(*[F.col(c).alias(c) for c in q.columns])
-    g = indexed.select("ref_id", "label", on, "embedding", "cluster")
-    g = g.select(*[F.col(c).alias(c) for c in g.columns])
-    keys = [on, "cluster"]
-    local = clustered(q, *keys).groupBy(*keys).cogroup(clustered(g, *keys).groupBy(*keys)).applyInPandas(
+            units = _unit_rows(_matrix(pdf["embedding"]))
+            cluster, angle = np.full(len(pdf), NO_DIRECTION), np.zeros(len(pdf))
+            if len(pdf) and len(shared.value):
+                cosines = units @ shared.value.T
+                directed = units.any(axis=1)
+                cluster = np.where(directed, cosines.argmax(axis=1), NO_DIRECTION)
+                angle = np.arccos(np.clip(cosines.max(axis=1), -1, 1))
+            yield pdf.assign(cluster=cluster.astype(np.int32), angle=angle)
+
+    schema = f"ref_id long, label string, `{on}` string, embedding array<float>, cluster int, angle double"
+    return _stored(gallery.select("ref_id", "label", on, "embedding").mapInPandas(assign, schema), "ann_index")
+
+
+def reachable(units: np.ndarray, centres: np.ndarray, radius: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """For each query, which cones (``centres``, widest angle ``radius``, number of ``rows``) may hold one of its top k."""
+    away = np.arccos(np.clip(units @ centres.T, -1, 1))
+    worst = np.minimum(away + radius, np.pi)
+    order = np.argsort(worst, axis=1, kind="stable")
+    held = np.cumsum(rows[order], axis=1)
+    enough = np.take_along_axis(order, (held >= k).argmax(axis=1)[:, None], axis=1)
+    bar = np.where(held[:, -1:] >= k, np.take_along_axis(worst, enough, axis=1), np.pi)
+    return away - radius <= bar + SLACK
+
+
+def _probes(queries: DataFrame, indexed: DataFrame, centres: np.ndarray, k: int, on: str) -> DataFrame:
+    """Each query that has a direction, with the ``clusters`` it must read."""
+    cones = indexed.where(F.col("cluster") != NO_DIRECTION).groupBy(on, "cluster").agg(
+        F.max("angle").alias("radius"), F.count(F.lit(1)).alias("rows")).toPandas()
+    of_model = {value: (part["cluster"].to_numpy(), part["radius"].to_numpy(), part["rows"].to_numpy())
+                for value, part in cones.groupby(on)}
+    shared = queries.sparkSession.sparkContext.broadcast((centres, of_model))
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        centres, of_model = shared.value
+        for pdf in batches:
+            for value, part in pdf.groupby(on):
+                units = _unit_rows(_matrix(part["embedding"]))
+                part, units = part[units.any(axis=1)], units[units.any(axis=1)]
+                if value in of_model and len(part):
+                    cluster, radius, rows = of_model[value]
+                    read = reachable(units, centres[cluster], radius, rows, k)
+                    yield part.assign(clusters=[cluster[r].astype(np.int32) for r in read])
+
+    schema = f"query_id long, `{on}` string, embedding array<float>, clusters array<int>"
+    return _stored(queries.select("query_id", on, "embedding").mapInPandas(probe, schema), "ann_probes")
+
+
+def search_index(probes: DataFrame, indexed: DataFrame, k: int, on: str = "model", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The best rows of every cluster that a query reads; large clusters and many queries meet block by block."""
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(on, "cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+
+    asked = probes.select("query_id", on, "embedding", F.explode("clusters").alias("cluster"))
+    sizes = blocks(asked, "_queries").join(blocks(indexed, "_rows"), [on, "cluster"])
+
+    def dealt(df: DataFrame, key: str, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        placed = df.join(sizes, [on, "cluster"]).withColumn(own, F.pmod(F.xxhash64(key), F.col(n_own)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(n_other) - 1))).drop("_queries", "_rows")
+        return placed.select(*[F.col(c).alias(c) for c in placed.columns])
+
+    keys = [on, "cluster", "_qb", "_gb"]
+    left = dealt(asked, "query_id", "_qb", "_queries", "_gb", "_rows")
+    right = dealt(indexed.drop("angle"), "ref_id", "_gb", "_rows", "_qb", "_queries")
+    return clustered(left, *keys).groupBy(*keys).cogroup(clustered(right, *keys).groupBy(*keys)).applyInPandas(
         _cosine_block(k), TOPK_SCHEMA)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("ref_id"))
-    return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "ref_id", "label", "score")
 
 
-def recall(approx: DataFrame, exact: DataFrame) -> float:
-    """Share of exact (query_id, ref_id) pairs that the approximate result returns."""
-    found = exact.select("query_id", "ref_id").join(approx.select("query_id", "ref_id"), ["query_id", "ref_id"],
-                                                    "left_semi").count()
-    total = exact.count()
-    return 1.0 if total == 0 else found / total
+def _smallest_ids(rows: DataFrame, k: int, on: str) -> DataFrame:
+    order = Window.partitionBy(on).orderBy("ref_id")
+    return rows.select(on, "ref_id", "label").withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 
 
-def calibrate_probes(sample: DataFrame, exact: DataFrame, indexed: DataFrame, centres: np.ndarray,
-                     target_recall: float, on: str = "model") -> int:
-    """Smallest probe count whose recall on ``sample`` reaches ``target_recall``.
+def clustered_cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, clusters: int | None = None, seed: int = 42,
+                           on: str = "model") -> DataFrame:
+    """``(query_id, rank, ref_id, label, score)``: the k most cosine-similar gallery rows of each query's ``on`` value.
 
-    An exact pair is found once its gallery row's cluster is probed, that is
-    when the probe count reaches the cluster's position in the query's
-    ranking of the centres (rows of the zero cluster are always found). The
-    histogram of these positions, at most one row per cluster, gives the
-    recall of every probe count in one pass.
-    """
-    n_clusters = centres.shape[0]
-    if n_clusters <= 1:
-        return 1
-    schema = f"query_id long, {on} string, embedding array<float>, clusters array<int>"
-    ranking = sample.select("query_id", on, "embedding").mapInPandas(_probe(centres, n_clusters), schema)
-    positions = ranking.select("query_id", F.posexplode("clusters").alias("_pos", "cluster"))
-    needed = exact.select("query_id", "ref_id").join(indexed.select("ref_id", "cluster"), "ref_id").join(
-        positions, ["query_id", "cluster"])
-    histogram = {r["_pos"]: r["n"] for r in needed.groupBy("_pos").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(histogram.values())
-    if total == 0:
-        return 1
-    found = histogram.get(0, 0)
-    for nprobe in range(1, n_clusters + 1):
-        found += histogram.get(nprobe, 0)
-        if found / total >= target_recall:
-            return nprobe
-    return n_clusters
-
-
-def approx_cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, target_recall: float = 0.95,
-                        sample_queries: int = 256, seed: int = 42, on: str = "model") -> DataFrame:
-    """Approximate top-k cosine search whose probe count is calibrated to ``target_recall``.
-
-    The calibration sample is a seeded hash of the query ids, so the chosen
-    probe count is the same on every run.
+    Same columns and order as ``vectors.cosine_top_k``, up to rounding between
+    equal scores. Queries and gallery rows that are all zeros score 0.
     """
-    indexed, centres = build_index(gallery, seed=seed)
-    spark = gallery.sparkSession
-    index_path = new_run_dir(spark, "ann_index")
-    indexed.write.mode("overwrite").parquet(index_path)
-    indexed = spark.read.parquet(index_path)
-    n_queries = queries.count()
-    fraction = min(1.0, sample_queries / max(1, n_queries))
-    sample = queries.where(uniform(seed, "calibrate", F.col("query_id")) < fraction)
-    exact = cosine_top_k(sample, gallery, k)
-    nprobe = calibrate_probes(sample, exact, indexed, centres, target_recall, on)
-    found_path = new_run_dir(spark, "ann_found")
-    search_index(queries, indexed, centres, k, nprobe, on).write.mode("overwrite").parquet(found_path)
-    return complete_with_exact(spark.read.parquet(found_path), queries, gallery, k, on)
-
-
-def complete_with_exact(found: DataFrame, queries: DataFrame, gallery: DataFrame, k: int,
-                        on: str = "model") -> DataFrame:
-    """Replace short answers by exact ones, so every query gets min(k, gallery rows of its model) rows.
-
-    A query whose probed clusters held fewer rows than that (or none) is
-    searched exactly; only these queries pay for it. Gallery sizes are one
-    row per ``on`` value.
-    """
-    sizes = gallery.groupBy(on).agg(F.count(F.lit(1)).alias("_g"))
-    counts = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("_f"))
-    short = queries.select("query_id", on, "embedding").join(sizes, on, "left").join(counts, "query_id", "left").where(
-        F.coalesce(F.col("_f"), F.lit(0)) < F.least(F.lit(k), F.coalesce(F.col("_g"), F.lit(0)))).select(
-        "query_id", on, "embedding")
-    short_path = new_run_dir(gallery.sparkSession, "ann_short")
-    short.write.mode("overwrite").parquet(short_path)
-    short = gallery.sparkSession.read.parquet(short_path)
-    exact = cosine_top_k(short, gallery, k, on)
-    kept = found.join(short.select("query_id"), "query_id", "left_anti")
-    return kept.unionByName(exact.select(*kept.columns))
+    centres = fit_centres(gallery, clusters, seed)
+    indexed = build_index(gallery, centres, on)
+    found = search_index(_probes(queries, indexed, centres, k, on), indexed, k, on)
+    directed = F.exists("embedding", lambda x: x != 0)
+    flat = [queries.where(which).select("query_id", on).join(_smallest_ids(rows, k, on), on).select(
+        "query_id", "ref_id", "label", F.lit(0.0).alias("score"))
+        for which, rows in ((directed, indexed.where(F.col("cluster") == NO_DIRECTION)), (~directed, indexed))]
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("ref_id"))
+    return found.unionByName(flat[0]).unionByName(flat[1]).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= k).select("query_id", "rank", "ref_id", "label", "score")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lunette.operators import evaluation, groups, images, sampling, vectors
-from lunette.operators.ann import approx_cosine_top_k as approx
+from lunette.operators.ann import clustered_cosine_top_k
 from lunette.session import new_run_dir
 from lunette.sources.tables import read_table
 
@@ -312,9 +312,9 @@ SELECT query_id, rank, ref_id, label, w AS score FROM f WHERE rank <= 5
 
 
 def approx_cosine_top_k(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
-    """Approximate top-k cosine search of test vectors with a calibrated recall."""
+    """Top-k cosine search of test vectors through a clustered gallery, which loses no answer."""
     queries, gallery = _test_and_train(spark, tables)
-    return approx(queries.drop("true_label"), gallery, k)
+    return clustered_cosine_top_k(queries.drop("true_label"), gallery, k)
 
 # Reference SQL for labelled images per (source, class) over all sources x classes, zeros included.
 CLASS_COUNTS_SQL = """

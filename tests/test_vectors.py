@@ -1,9 +1,12 @@
-"""Vector search: approximate results against exact search, and normalisation laws."""
+"""Vector search: clustered search against exact search, and normalisation laws."""
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from lunette.operators import ann
+from lunette.operators.vectors import cosine_top_k
 from lunette.plans import vision
 
 
@@ -12,7 +15,7 @@ def test_approx_recall_and_exact_scores(spark, tables):
     exact = vision.cosine_top_k(spark, tables).collect()
     exact_pairs = {(r.query_id, r.ref_id): r.score for r in exact}
     found = sum(1 for r in approx if (r.query_id, r.ref_id) in exact_pairs)
-    assert found / len(exact_pairs) >= 0.9
+    assert found >= 0.999 * len(exact_pairs)  # only rows with equal scores may change places
     per_query = {}
     for r in approx:
         per_query.setdefault(r.query_id, []).append(r.ref_id)
@@ -35,17 +38,15 @@ def test_match_logged_embeddings_one_row_per_request(spark, odd_tables):
     assert out.count() == want.count() == out.select("seq").distinct().count()
 
 
-def test_approx_answers_are_complete_when_probes_fall_short(spark):
-    """With one probe, tight clusters of four rows cannot fill five answers; exact search fills them."""
-    from lunette.operators.ann import approx_cosine_top_k
-    from lunette.operators.vectors import cosine_top_k
-
+def test_clustered_search_equals_exact_search(spark):
+    """Tight clusters of four rows cannot fill five answers; zero vectors, small and absent models are answered too."""
     directions = [(1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0), (1.0, 1.0, 1.0)]
     gallery_rows = []
     for d, base in enumerate(directions):
         for j in range(4):
-            vec = [x + 0.01 * j for x in base]
+            vec = [x + 0.01 * j * (i + 1) for i, x in enumerate(base)]
             gallery_rows.append((len(gallery_rows), f"c{d}", "m1", vec))
+    gallery_rows += [(50 + i, "z", "m1", [0.0, 0.0, 0.0]) for i in range(9)]
     gallery_rows += [(100, "z", "m2", [0.0, 1.0, 0.0]), (101, "z", "m2", [0.0, 0.0, 0.0])]
     gallery = spark.createDataFrame(gallery_rows, "ref_id long, label string, model string, embedding array<float>")
     queries = spark.createDataFrame([
@@ -53,16 +54,44 @@ def test_approx_answers_are_complete_when_probes_fall_short(spark):
         (2, "m1", [0.0, 0.0, 0.0]),      # zero vector: every cosine is 0
         (3, "m2", [0.0, 1.0, 0.1]),      # model with two gallery rows
         (4, "m3", [1.0, 0.0, 0.0]),      # model with no gallery rows
+        (5, "m1", [-1.0, -0.9, -0.8]),   # zero vectors are its best matches
     ], "query_id long, model string, embedding array<float>")
-    approx = approx_cosine_top_k(queries, gallery, k=5, target_recall=0.0).collect()
-    exact = cosine_top_k(queries, gallery, k=5).collect()
-    by_query = {}
-    for r in approx:
-        by_query.setdefault(r.query_id, []).append((r.rank, r.ref_id))
-    assert {q: len(v) for q, v in by_query.items()} == {1: 5, 2: 5, 3: 2}
-    assert all(sorted(rank for rank, _ in v) == list(range(1, len(v) + 1)) for v in by_query.values())
-    exact_scores = {(r.query_id, r.ref_id): r.score for r in exact}
-    for r in approx:
-        got = exact_scores.get((r.query_id, r.ref_id))
-        if got is not None:
-            assert math.isclose(r.score, got, rel_tol=1e-6, abs_tol=1e-12)
+    exact = {(r.query_id, r.rank): r for r in cosine_top_k(queries, gallery, k=5).collect()}
+    got = ann.clustered_cosine_top_k(queries, gallery, k=5).collect()
+    assert len(got) == len(exact) == 17
+    for r in got:
+        want = exact[r.query_id, r.rank]
+        assert (r.ref_id, r.label) == (want.ref_id, want.label)
+        assert math.isclose(r.score, want.score, rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_clustered_search_of_an_empty_gallery(spark):
+    schema = "model string, embedding array<float>"
+    queries = spark.createDataFrame([(1, "m1", [1.0, 0.0])], f"query_id long, {schema}")
+    assert ann.clustered_cosine_top_k(queries, spark.createDataFrame([], f"ref_id long, label string, {schema}")).count() == 0
+
+
+def test_far_cones_are_skipped_and_no_answer_is_lost():
+    rng = np.random.default_rng(5)
+    centres = np.linalg.qr(rng.normal(size=(12, 12)))[0]
+    of = np.repeat(np.arange(12), 20)
+    rows = centres[of] + rng.normal(scale=0.05, size=(240, 12))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    queries = np.concatenate([rows[::7], rng.normal(size=(50, 12))])
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    radius = np.array([np.arccos((rows[of == c] @ centres[c]).min()) for c in range(12)])
+    read = ann.reachable(queries, centres, radius, np.full(12, 20), 5)
+    best = np.argsort(-(queries @ rows.T), axis=1)[:, :5]
+    assert np.take_along_axis(read, of[best], axis=1).all()
+    assert read[:len(rows[::7])].sum(axis=1).max() == 1
+
+
+def test_large_clusters_are_searched_in_blocks(spark):
+    """Two clusters, cut into blocks of three rows and queries, give the same answers."""
+    points = [(i, "c", "m", [float(i % 5 + 1), float(i % 7), float(i % 3)]) for i in range(40)]
+    gallery = spark.createDataFrame(points, "ref_id long, label string, model string, embedding array<float>")
+    queries = gallery.where("ref_id < 12").select(F.col("ref_id").alias("query_id"), "model", "embedding")
+    indexed = gallery.withColumns({"cluster": F.pmod("ref_id", F.lit(2)).cast("int"), "angle": F.lit(0.0)})
+    probes = queries.withColumn("clusters", F.array(F.lit(0), F.lit(1)))
+    found = ann.search_index(probes, indexed, k=40, block_rows=3).collect()
+    assert len(found) == len({(r.query_id, r.ref_id) for r in found}) == 12 * 40
