@@ -6,7 +6,8 @@ resumes where it left off without losing or repeating rows.
 The monitor keeps per-client state: the last seq applied, the stack of
 pending predictions (at most ``depth``) and the last ``n`` validated rows. It
 expects each client's records in ascending seq, as the log is written; a
-re-sent record (a seq already applied) is skipped.
+record that was re-sent or comes later than that changes no report and is
+stored apart.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lunette.operators.monitoring import STACK_DEPTH, WINDOW_ROWS, check_records
+from lunette.sources.batches import store_batch
 from lunette.sources.catalog_store import path_exists
 
 LOG_SCHEMA = ("seq bigint, ts timestamp, client string, kind string, predicted_label string, confidence string, "
@@ -28,7 +31,7 @@ LOG_SCHEMA = ("seq bigint, ts timestamp, client string, kind string, predicted_l
 HISTORY_COLUMNS = ["seq", "ts", "client", "kind", "predicted_label", "confidence", "processing_time",
                    "original_prediction"]
 REPORT_SCHEMA = ("client string, validation_seq long, n_predictions long, avg_confidence double, "
-                 "avg_processing_time double, prediction_accuracy double")
+                 "avg_processing_time double, prediction_accuracy double, late boolean")
 STATE_SCHEMA = "last_seq long, stack string, recent string"
 
 
@@ -95,6 +98,7 @@ def _monitor(depth: int, n: int):
         out = []
         for r in rows.drop_duplicates("seq").itertuples(index=False):
             if r.seq <= last_seq:
+                out.append((client, int(r.seq), None, None, None, None, True))
                 continue
             last_seq = int(r.seq)
             if r.kind == "prediction":
@@ -105,15 +109,20 @@ def _monitor(depth: int, n: int):
                 recent.append([conf, latency, 1.0 if label == r.predicted_label else 0.0])
                 recent = recent[-n:]
                 out.append((client, int(r.seq), len(recent), _nan_mean([x[0] for x in recent]),
-                            _nan_mean([x[1] for x in recent]), sum(x[2] for x in recent) / len(recent)))
+                            _nan_mean([x[1] for x in recent]), sum(x[2] for x in recent) / len(recent), False))
         state.update((last_seq, json.dumps(stack), json.dumps(recent)))
         yield pd.DataFrame(out, columns=["client", "validation_seq", "n_predictions", "avg_confidence",
-                                         "avg_processing_time", "prediction_accuracy"])
+                                         "avg_processing_time", "prediction_accuracy", "late"])
     return step
 
 
 def monitor_reports(log_stream: DataFrame, depth: int = STACK_DEPTH, n: int = WINDOW_ROWS) -> DataFrame:
-    """Streaming rolling reports: one row per validation paired through the client's stack."""
+    """Streaming rolling reports: one row per validation paired through the client's stack.
+
+    A record at or below the highest ``seq`` taken from its client in earlier
+    micro-batches is a re-sent copy or came too late to be paired in order. It
+    changes no report and gives a row of its own with ``late`` set.
+    """
     checked = check_records(log_stream)
     counting = checked.where(((F.col("kind") == "prediction") & (F.col("status") == "valid"))
                              | ((F.col("kind") == "validation") & F.col("predicted_label").isNotNull()))
@@ -125,9 +134,18 @@ def monitor_reports(log_stream: DataFrame, depth: int = STACK_DEPTH, n: int = WI
 
 def start_monitor_stream(log_stream: DataFrame, reports: str, checkpoint: str, available_now: bool = True,
                          depth: int = STACK_DEPTH, n: int = WINDOW_ROWS):
-    """Append the monitor's reports to the Parquet table ``reports``; state lives in ``checkpoint``."""
-    writer = monitor_reports(log_stream, depth, n).writeStream.format("parquet").outputMode("append").option(
-        "path", reports).option("checkpointLocation", checkpoint)
+    """Append the monitor's ``reports``, and the ``late`` records, to the batches under ``reports``.
+
+    State lives in ``checkpoint``; a micro-batch that is repeated after a stop is stored once.
+    """
+    def store(batch: DataFrame, number: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        store_batch(batch.sparkSession, reports, f"{number:012d}", {
+            "reports": batch.where("not late").drop("late"),
+            "late": batch.where("late").select("client", F.col("validation_seq").alias("seq"))})
+        batch.unpersist()
+
+    writer = monitor_reports(log_stream, depth, n).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -115,3 +115,20 @@ def test_validated_history_is_extended_once(spark, odd_tables, root):
     first = jobs.pair_validations(spark, odd_tables, root)
     assert first.count() == first.select("validation_seq").distinct().count() > 0
     assert jobs.pair_validations(spark, odd_tables, root).count() == first.count()
+
+
+def test_monitor_stream_stores_late_records_apart(spark, root):
+    # Made-up log records: the prediction numbered 2 arrives after number 4.
+    at = "timestamp'2025-02-01 10:00:00'"
+    parts = [[(1, "prediction", "a"), (3, "validation", "a"), (4, "prediction", "b")],
+             [(2, "prediction", "c"), (5, "validation", "c")]]
+    for rows in parts:
+        values = ", ".join(f"({seq}L, {at}, 'desk', '{kind}', '{label}', '0.5', '0.1', null)" for seq, kind, label in rows)
+        log = spark.sql(f"select * from values {values} as log({', '.join(predictions.HISTORY_COLUMNS)})")
+        log.select([F.col(c).cast("string") if c == "original_prediction" else c for c in log.columns]).coalesce(1).write.mode(
+            "append").parquet(f"{root}/in")
+        query = predictions.start_monitor_stream(predictions.read_log_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/state")
+        query.awaitTermination()
+    reports = batches.read_batches(spark, f"{root}/out", "reports").orderBy("validation_seq").collect()
+    assert [(r["validation_seq"], r["n_predictions"], r["prediction_accuracy"]) for r in reports] == [(3, 1, 1.0), (5, 2, 0.5)]
+    assert [tuple(r) for r in batches.read_batches(spark, f"{root}/out", "late").collect()] == [("desk", 2)]
