@@ -121,31 +121,32 @@ def vote_weights(distance: np.ndarray) -> np.ndarray:
     return np.where(s > 0.5, s ** 2, s ** 3)
 
 
-def _vote_block(rows_per_class: int):
+def _vote_block(top_classes: int, rows_per_class: int):
     def run(_, queries: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
         out = {"query_id": [], "label": [], "class_score": [], "ref_id": [], "weight": []}
         if len(queries) and len(gallery):
             gallery = gallery.sort_values(["label", "ref_id"], kind="stable").reset_index(drop=True)
-            q = _matrix(queries["embedding"])
-            g = _matrix(gallery["embedding"])
-            w = vote_weights(euclidean_distances(q, g))
-            labels = gallery["label"].to_numpy()
-            ref_ids = gallery["ref_id"].to_numpy()
+            w = vote_weights(euclidean_distances(_matrix(queries["embedding"]), _matrix(gallery["embedding"])))
+            labels, ref_ids, qids = gallery["label"].to_numpy(), gallery["ref_id"].to_numpy(), queries["query_id"].to_numpy()
             starts = np.flatnonzero(np.r_[True, labels[1:] != labels[:-1]])
             ends = np.r_[starts[1:], len(labels)]
-            qids = queries["query_id"].to_numpy()
-            for s, e in zip(starts, ends):
-                block = w[:, s:e]
-                sums = block.sum(1)
-                take = min(rows_per_class, e - s)
-                order = np.argsort(-block, axis=1, kind="stable")[:, :take]
-                for j in range(take):
-                    cols = order[:, j]
-                    out["query_id"].append(qids)
-                    out["label"].append(np.repeat(labels[s], len(qids)))
-                    out["class_score"].append(np.where(j == 0, sums, np.nan))
-                    out["ref_id"].append(ref_ids[s + cols])
-                    out["weight"].append(block[np.arange(len(qids)), cols])
+            sums = np.add.reduceat(w, starts, axis=1)
+            divided = gallery["_divided"].to_numpy()[starts]
+            # A class that lies here whole and is not among the best here is not among the best anywhere.
+            wanted = np.tile(divided, (len(qids), 1))
+            whole = np.flatnonzero(~divided)
+            best = np.argsort(-sums[:, whole], axis=1, kind="stable")[:, :top_classes]
+            np.put_along_axis(wanted, whole[best], True, axis=1)
+            for c, (s, e) in enumerate(zip(starts, ends, strict=True)):
+                asked = np.flatnonzero(wanted[:, c])
+                block = w[asked, s:e]
+                order = np.argsort(-block, axis=1, kind="stable")[:, :rows_per_class]
+                for j in range(order.shape[1]):
+                    out["query_id"].append(qids[asked])
+                    out["label"].append(np.repeat(labels[s], len(asked)))
+                    out["class_score"].append(sums[asked, c] if j == 0 else np.full(len(asked), np.nan))
+                    out["ref_id"].append(ref_ids[s + order[:, j]])
+                    out["weight"].append(block[np.arange(len(asked)), order[:, j]])
         if not out["query_id"]:
             return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "label": pd.Series([], dtype="object"),
                                  "class_score": pd.Series([], dtype="float64"),
@@ -154,6 +155,16 @@ def _vote_block(rows_per_class: int):
     return run
 
 
+def _by_class(gallery: DataFrame, on: str, n_blocks: int, block_rows: int) -> DataFrame:
+    """Adds the block ``_gb`` of each row: classes stay whole, but for large ones, which are ``_divided`` into pieces."""
+    piece = max(1, block_rows // 8)
+    large = gallery.groupBy(on, "label").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > piece)
+    pieces = F.ceil(F.coalesce("_n", F.lit(1)) / piece)
+    placed = F.pmod(F.xxhash64("label", F.pmod(F.xxhash64("ref_id"), pieces)), F.lit(n_blocks)).cast("int")
+    return gallery.join(large, [on, "label"], "left").withColumns({
+        "_gb": placed, "_divided": F.col("_n").isNotNull()}).drop("_n")
+
+
 def vote_search(queries: DataFrame, gallery: DataFrame, top_classes: int = 5, rows_per_class: int = 3,
                 top_n: int = 5, on: str = "model", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(query_id, rank, ref_id, label, score)`` by class vote over the whole gallery.
@@ -161,15 +172,18 @@ def vote_search(queries: DataFrame, gallery: DataFrame, top_classes: int = 5, ro
     Class score: the sum of pair weights over every gallery row of the class.
     The ``top_classes`` best classes (ties by label) keep their
     ``rows_per_class`` best rows (ties by ref_id); the ``top_n`` best of those
-    are returned, scored by their weight.
+    are returned, scored by their weight. A block of the gallery holds whole
+    classes, so it passes on only its best ones for each query.
     """
     qb = _blocks(queries.count(), block_rows)
     gb = _blocks(gallery.count(), block_rows)
     q = _replicated(queries.select("query_id", on, "embedding"), "query_id", "_qb", "_gb", qb, gb)
-    g = _replicated(gallery.select("ref_id", "label", on, "embedding"), "ref_id", "_gb", "_qb", gb, qb)
+    g = _by_class(gallery.select("ref_id", "label", on, "embedding"), on, gb, block_rows).withColumn(
+        "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    g = g.select(*[F.col(c).alias(c) for c in g.columns])
     keys = [on, "_qb", "_gb"]
     local = clustered(q, *keys).groupBy(*keys).cogroup(clustered(g, *keys).groupBy(*keys)).applyInPandas(
-        _vote_block(rows_per_class), VOTE_SCHEMA)
+        _vote_block(top_classes, rows_per_class), VOTE_SCHEMA)
     scores = local.groupBy("query_id", "label").agg(F.sum("class_score").alias("class_score"))
     best_classes = scores.withColumn("_cr", F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("class_score"), F.asc("label")))).where(

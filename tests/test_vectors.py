@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lunette.operators import ann
-from lunette.operators.vectors import cosine_top_k
+from lunette.operators.vectors import cosine_top_k, vote_search
 from lunette.plans import vision
 
 
@@ -95,3 +95,25 @@ def test_large_clusters_are_searched_in_blocks(spark):
     probes = queries.withColumn("clusters", F.array(F.lit(0), F.lit(1)))
     found = ann.search_index(probes, indexed, k=40, block_rows=3).collect()
     assert len(found) == len({(r.query_id, r.ref_id) for r in found}) == 12 * 40
+
+
+def test_vote_search_in_blocks_equals_a_plain_vote(spark):
+    """One class is cut into pieces, the others lie whole in several blocks."""
+    rng = np.random.default_rng(11)
+    labels = ["big"] * 60 + [f"c{i % 20}" for i in range(60)]
+    vectors = rng.normal(scale=0.3, size=(120, 4)).astype(np.float32)
+    rows = [(i, label, "m", v.tolist()) for i, (label, v) in enumerate(zip(labels, vectors, strict=True))]
+    gallery = spark.createDataFrame(rows, "ref_id long, label string, model string, embedding array<float>")
+    queries = gallery.where("ref_id % 10 = 0").select((F.col("ref_id") + 1000).alias("query_id"), "model", "embedding")
+    found = {(r.query_id, r.rank): (r.ref_id, r.label, round(r.score, 9)) for r in vote_search(queries, gallery, block_rows=32).collect()}
+    want = {}
+    for i in range(0, 120, 10):
+        s = np.exp(-1.5 * np.linalg.norm(vectors.astype(float) - vectors[i].astype(float), axis=1))
+        w = np.where(s > 0.5, s ** 2, s ** 3)
+        votes = {label: sum(x for x, other in zip(w, labels, strict=True) if other == label) for label in set(labels)}
+        kept = []
+        for label in sorted(votes, key=lambda name: (-votes[name], name))[:5]:
+            kept += sorted((-w[j], j, label) for j in range(120) if labels[j] == label)[:3]
+        for rank, (weight, j, label) in enumerate(sorted(kept)[:5], 1):
+            want[1000 + i, rank] = (j, label, round(-weight, 9))
+    assert found == want
