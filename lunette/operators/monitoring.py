@@ -284,31 +284,39 @@ def monitoring_report(pairs: DataFrame, n: int = WINDOW_ROWS) -> DataFrame:
         (F.col("_ok") / F.col("n_predictions")).alias("prediction_accuracy"), "predictions_per_class")
 
 
-def rolling_reports(pairs: DataFrame, n: int = WINDOW_ROWS, block_rows: int = 50_000) -> DataFrame:
+def rolling_reports(pairs: DataFrame, n: int = WINDOW_ROWS) -> DataFrame:
     """After every validated row, the report over that client's last ``n`` validated rows.
 
-    Each client's rows are numbered, cut into blocks of ``block_rows``, and
-    each block also receives the ``n - 1`` rows before it as context, so the
-    sliding windows of a large client are computed by many tasks.
+    Each client's rows are numbered and cut into blocks of ``n``. A window
+    then is the end of one block and the start of the next, so its sums are
+    one running sum from the back and one from the front: every row costs the
+    same however long the window is, and a large client is spread over tasks.
     """
-    block_rows = max(block_rows, n)
     counts = pairs.groupBy("client", F.floor(F.col("validation_seq") / CHUNK_SEQS).alias("_c")).agg(
         F.count(F.lit(1)).alias("_k"))
     offsets = counts.select("client", "_c", F.coalesce(F.sum("_k").over(
         Window.partitionBy("client").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"))
     keyed = pairs.withColumn("_c", F.floor(F.col("validation_seq") / CHUNK_SEQS)).join(offsets, ["client", "_c"])
     numbered = keyed.withColumn("_pos", F.col("_o") + F.row_number().over(
-        Window.partitionBy("client", "_c").orderBy("validation_seq")) - 1)
-    block = F.floor(F.col("_pos") / block_rows)
-    copies = F.when(F.col("_pos") % block_rows >= block_rows - (n - 1), F.array(block, block + 1)).otherwise(
-        F.array(block))
-    spread = numbered.withColumn("_b", F.explode(copies)).withColumn("_own", F.col("_b") == block)
-    w = Window.partitionBy("client", "_b").orderBy("_pos").rowsBetween(-(n - 1), 0)
+        Window.partitionBy("client", "_c").orderBy("validation_seq")) - 1).withColumn("_b", F.floor(F.col("_pos") / n))
+
     conf = F.when(~F.isnan("confidence"), F.col("confidence"))
     latency = F.when(~F.isnan("processing_time"), F.col("processing_time"))
-    out = spread.select(
-        "client", "validation_seq", "_own", F.count(F.lit(1)).over(w).alias("n_predictions"),
-        F.coalesce(F.avg(conf).over(w), F.lit(float("nan"))).alias("avg_confidence"),
-        F.coalesce(F.avg(latency).over(w), F.lit(float("nan"))).alias("avg_processing_time"),
-        F.avg(_agree()).over(w).alias("prediction_accuracy"))
-    return out.where("_own").drop("_own")
+    totals = {"_cs": F.sum(conf), "_cn": F.count(conf), "_ls": F.sum(latency), "_ln": F.count(latency), "_ok": F.sum(_agree())}
+
+    def running(order: Column) -> list[Column]:
+        block = Window.partitionBy("client", "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return [F.coalesce(total.over(block), F.lit(0)).alias(name) for name, total in totals.items()]
+
+    # The sum from a row to the end of its block belongs to the window that starts at that row.
+    ends = numbered.select("client", (F.col("_pos") + n - 1).alias("_pos"), *running(F.desc("_pos"))).where(
+        F.pmod(F.col("_pos") + 1, F.lit(n)) != 0).withColumnsRenamed({name: f"{name}_end" for name in totals})
+    both = numbered.select("client", "validation_seq", "_pos", *running(F.asc("_pos"))).join(ends, ["client", "_pos"], "left")
+    whole = {name: F.col(name) + F.coalesce(f"{name}_end", F.lit(0)) for name in totals}
+    rows = F.least(F.col("_pos") + 1, F.lit(n))
+    nan = F.lit(float("nan"))
+    return both.select(
+        "client", "validation_seq", rows.cast("long").alias("n_predictions"),
+        F.when(whole["_cn"] > 0, whole["_cs"] / whole["_cn"]).otherwise(nan).alias("avg_confidence"),
+        F.when(whole["_ln"] > 0, whole["_ls"] / whole["_ln"]).otherwise(nan).alias("avg_processing_time"),
+        (whole["_ok"] / rows).alias("prediction_accuracy"))

@@ -104,10 +104,10 @@ def test_asof_matches_sequential(spark, tables, chunk):
     assert got == want
 
 
-def test_rolling_reports_match_direct_windows(spark, tables):
+@pytest.mark.parametrize("n", [1, 5])
+def test_rolling_reports_match_direct_windows(spark, tables, n):
     pairs = monitoring.pair_with_stack(_events(spark, tables))
-    n = 5
-    got = {r.validation_seq: r for r in monitoring.rolling_reports(pairs, n=n, block_rows=7).collect()}
+    got = {r.validation_seq: r for r in monitoring.rolling_reports(pairs, n=n).collect()}
     pdf = pairs.toPandas().sort_values("validation_seq")
     for client, rows in pdf.groupby("client"):
         rows = rows.reset_index(drop=True)
