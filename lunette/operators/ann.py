@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lunette.functions.hashing import uniform
 from lunette.operators.partitions import clustered
 from lunette.operators.vectors import BLOCK_ROWS, TOPK_SCHEMA, _cosine_block, _matrix, _unit_rows
-from lunette.session import new_run_dir
+from lunette.sources.tables import stored
 
 NO_DIRECTION = -1
 #: Most clusters of an index, so that their centres fit in every worker.
@@ -36,12 +36,6 @@ FITTED_ROWS = 64
 SLACK = 1e-6
 
 
-def _stored(df: DataFrame, job: str) -> DataFrame:
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fit_centres(gallery: DataFrame, clusters: int | None = None, seed: int = 42) -> np.ndarray:
     """Unit centre directions, fitted by k-means on at most about ``FITTED_ROWS`` seeded rows per cluster."""
     n = gallery.count()
@@ -71,7 +65,7 @@ def build_index(gallery: DataFrame, centres: np.ndarray, on: str = "model") -> D
             yield pdf.assign(cluster=cluster.astype(np.int32), angle=angle)
 
     schema = f"ref_id long, label string, `{on}` string, embedding array<float>, cluster int, angle double"
-    return _stored(gallery.select("ref_id", "label", on, "embedding").mapInPandas(assign, schema), "ann_index")
+    return stored(gallery.select("ref_id", "label", on, "embedding").mapInPandas(assign, schema), "ann_index")
 
 
 def reachable(units: np.ndarray, centres: np.ndarray, radius: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
@@ -105,7 +99,7 @@ def _probes(queries: DataFrame, indexed: DataFrame, centres: np.ndarray, k: int,
                     yield part.assign(clusters=[cluster[r].astype(np.int32) for r in read])
 
     schema = f"query_id long, `{on}` string, embedding array<float>, clusters array<int>"
-    return _stored(queries.select("query_id", on, "embedding").mapInPandas(probe, schema), "ann_probes")
+    return stored(queries.select("query_id", on, "embedding").mapInPandas(probe, schema), "ann_probes")
 
 
 def search_index(probes: DataFrame, indexed: DataFrame, k: int, on: str = "model", block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lunette.session import new_run_dir
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -44,3 +46,10 @@ def spread_for_cpu(df: DataFrame, share: int = 4) -> DataFrame:
     if df.rdd.getNumPartitions() * share > cores:
         return df
     return df.repartition(cores)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared work folder and read back, for results that are read repeatedly."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
