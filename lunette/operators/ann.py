@@ -17,14 +17,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lunette.functions.hashing import uniform
-from lunette.operators.partitions import clustered
-from lunette.operators.vectors import BLOCK_ROWS, TOPK_SCHEMA, _cosine_block, _matrix, _unit_rows
+from lunette.operators.vectors import (
+    BLOCK_ROWS,
+    TOPK_SCHEMA,
+    _matrix,
+    _unit_rows,
+    block_counts,
+    leading,
+    matrix,
+    meet,
+    ranked,
+    top_cosines,
+    top_k_table,
+)
 from lunette.sources.tables import stored
 
 NO_DIRECTION = -1
@@ -102,24 +115,94 @@ def _probes(queries: DataFrame, indexed: DataFrame, centres: np.ndarray, k: int,
     return stored(queries.select("query_id", on, "embedding").mapInPandas(probe, schema), "ann_probes")
 
 
-def search_index(probes: DataFrame, indexed: DataFrame, k: int, on: str = "model", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The best rows of every cluster that a query reads; large clusters and many queries meet block by block."""
-    def blocks(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(on, "cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+def _shelved(indexed: DataFrame, on: str, rows_per_block: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each ``on`` value and cluster number, its first block and its number of blocks.
 
-    asked = probes.select("query_id", on, "embedding", F.explode("clusters").alias("cluster"))
-    sizes = blocks(asked, "_queries").join(blocks(indexed, "_rows"), [on, "cluster"])
+    Clusters share blocks until one is full; a cluster that is larger than a block fills several of its own.
+    """
+    sizes = indexed.groupBy(on, "cluster").agg(F.count(F.lit(1)).alias("rows")).where(F.col("cluster") != NO_DIRECTION).toPandas()
+    shelves = {}
+    for value, part in sizes.groupby(on):
+        rows = np.zeros(part["cluster"].max() + 1, dtype=np.int64)
+        rows[part["cluster"]] = part["rows"]
+        pieces = np.maximum(1, -(-rows // rows_per_block))
+        alone = pieces > 1
+        shared = (np.cumsum(np.where(alone, 0, rows)) - 1) // rows_per_block
+        own = np.cumsum(np.where(alone, pieces, 0)) - pieces + max(0, shared.max()) + 1
+        shelves[value] = np.where(alone, own, np.maximum(shared, 0)), pieces
+    return shelves
+
+
+def _cluster_block(k: int):
+    """Each query against the clusters that it reads; against the whole block when it is most of it."""
+    def run(queries: pa.Table, gallery: pa.Table) -> pa.Table:
+        if not queries.num_rows or not gallery.num_rows:
+            return top_k_table(queries, gallery, *(np.zeros(0, dtype=t) for t in (int, int, float)))
+        q, g, ids = matrix(queries["embedding"]), matrix(gallery["embedding"]), gallery["ref_id"].to_numpy()
+        asked = queries["clusters"].combine_chunks()
+        reader = np.repeat(np.arange(len(q)), np.diff(asked.offsets.to_numpy()))
+        wanted, cluster = asked.flatten().to_numpy(), gallery["cluster"].to_numpy()
+        sizes = np.bincount(cluster, minlength=wanted.max() + 1)
+        if 2 * sizes[wanted].sum() > len(q) * len(g):
+            return top_k_table(queries, gallery, *top_cosines(q, g, ids, k))
+        parts = []
+        for c in np.unique(wanted):
+            rows, cols = reader[wanted == c], np.flatnonzero(cluster == c)
+            if len(cols):
+                row, col, score = top_cosines(q[rows], g[cols], ids[cols], k)
+                parts.append((rows[row], cols[col], score))
+        rows, cols, scores = (np.concatenate(part) for part in zip(*parts, strict=True))
+        best = leading(rows, scores, ids[cols], k)
+        return top_k_table(queries, gallery, rows[best], cols[best], scores[best])
+    return run
+
+
+def _sent(queries: pa.Table, first: np.ndarray, pieces: np.ndarray) -> pa.Table:
+    """Each query once for every block ``_gb`` that it must read, with the ``clusters`` that it reads there."""
+    asked = queries["clusters"].combine_chunks()
+    cluster = asked.flatten().to_numpy()
+    reader = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
+    copies = pieces[cluster]
+    piece = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+    reader, cluster = np.repeat(reader, copies), np.repeat(cluster, copies)
+    block = first[cluster] + piece
+    order = np.lexsort((block, reader))
+    reader, cluster, block = reader[order], cluster[order], block[order]
+    starts = np.flatnonzero((np.diff(reader, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(reader)), pa.int32()), pa.array(cluster, pa.int32()))
+    return queries.drop_columns("clusters").take(pa.array(reader[starts])).append_column("clusters", lists).append_column(
+        "_gb", pa.array(block[starts], pa.int32()))
 
-    def dealt(df: DataFrame, key: str, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
-        placed = df.join(sizes, [on, "cluster"]).withColumn(own, F.pmod(F.xxhash64(key), F.col(n_own)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(n_other) - 1))).drop("_queries", "_rows")
-        return placed.select(*[F.col(c).alias(c) for c in placed.columns])
 
-    keys = [on, "cluster", "_qb", "_gb"]
-    left = dealt(asked, "query_id", "_qb", "_queries", "_gb", "_rows")
-    right = dealt(indexed.drop("angle"), "ref_id", "_gb", "_rows", "_qb", "_queries")
-    return clustered(left, *keys).groupBy(*keys).cogroup(clustered(right, *keys).groupBy(*keys)).applyInPandas(
-        _cosine_block(k), TOPK_SCHEMA)
+def search_index(probes: DataFrame, indexed: DataFrame, k: int, on: str = "model", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The best rows of the clusters that a query reads.
+
+    Clusters lie together in blocks, and a query goes once to every block that
+    holds some of its clusters, not once to each of them.
+    """
+    spark = probes.sparkSession
+    qb, gb = block_counts(probes, indexed, block_rows)
+    shelves = _shelved(indexed, on, min(block_rows, max(1, math.ceil(indexed.count() / gb))))
+    shared = spark.sparkContext.broadcast(shelves)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch[on].unique():
+                if value.as_py() in shared.value:
+                    part = pa.Table.from_batches([batch]).filter(pc.equal(batch[on], value))
+                    yield from _sent(part, *shared.value[value.as_py()]).combine_chunks().to_batches()
+
+    asked = probes.select("query_id", on, "embedding", "clusters").mapInArrow(
+        send, f"query_id long, `{on}` string, embedding array<float>, clusters array<int>, _gb int").withColumn(
+        "_qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)).cast("int"))
+    # One row per cluster: a bounded broadcast.
+    places = F.broadcast(spark.createDataFrame(
+        [(value, c, int(first[c]), int(pieces[c])) for value, (first, pieces) in shelves.items() for c in range(len(first))],
+        f"`{on}` string, cluster int, _first int, _pieces int"))
+    rows = indexed.drop("angle").join(places, [on, "cluster"]).withColumn(
+        "_gb", (F.col("_first") + F.pmod(F.xxhash64("ref_id"), F.col("_pieces"))).cast("int")).drop("_first", "_pieces").withColumn(
+        "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    return meet(asked, rows.select(*[F.col(c).alias(c) for c in rows.columns]), on, _cluster_block(k), TOPK_SCHEMA, qb * gb)
 
 
 def _smallest_ids(rows: DataFrame, k: int, on: str) -> DataFrame:
@@ -141,6 +224,4 @@ def clustered_cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, c
     flat = [queries.where(which).select("query_id", on).join(_smallest_ids(rows, k, on), on).select(
         "query_id", "ref_id", "label", F.lit(0.0).alias("score"))
         for which, rows in ((directed, indexed.where(F.col("cluster") == NO_DIRECTION)), (~directed, indexed))]
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("ref_id"))
-    return found.unionByName(flat[0]).unionByName(flat[1]).withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= k).select("query_id", "rank", "ref_id", "label", "score")
+    return ranked(found.unionByName(flat[0]).unionByName(flat[1]), k)

@@ -3,9 +3,10 @@
 Exact search costs queries x gallery x dimensions. Both sides are cut into
 blocks of bounded size; every (query block, gallery block) pair of the same
 model meets in one group of a ``cogroup``, where NumPy computes the block's
-scores and keeps only each query's local best rows. A final ranking per query
-merges the block winners. No row-level pair is ever emitted, and no block
-grows with the data.
+scores tile by tile and keeps only each query's local best rows. A final
+ranking per query merges the block winners. No row-level pair is ever emitted,
+and no block grows with the data. Blocks are as large as the cores allow, since
+each row is copied once for every block of the other side.
 """
 
 from __future__ import annotations
@@ -14,12 +15,23 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lunette.operators.joins import grid
 from lunette.operators.partitions import clustered
 
-BLOCK_ROWS = 4096
+#: Most rows of either side that meet in one block.
+BLOCK_ROWS = 32_768
+#: Fewest pairs that are worth a block of their own.
+BLOCK_PAIRS = 1 << 23
+#: Rows of the gallery and of the queries that are scored at once.
+TILE = (4096, 512)
+#: Scores held at once by the class vote.
+VOTE_CELLS = 1 << 20
+#: Pairs whose exact scores are computed at once.
+EXACT_PAIRS = 1 << 15
 
 
 def l2_normalize(df: DataFrame, col: str = "embedding") -> DataFrame:
@@ -30,19 +42,43 @@ def l2_normalize(df: DataFrame, col: str = "embedding") -> DataFrame:
         F.col("norm"), F.lit(1e-12))))
 
 
-def _blocks(n_rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(n_rows / block_rows))
+def block_counts(queries: DataFrame, gallery: DataFrame, block_rows: int, few_gallery_blocks: bool = False) -> tuple[int, int]:
+    """Blocks of the queries and of the gallery: enough pairs of blocks for all cores, with the fewest copied rows.
+
+    ``few_gallery_blocks`` cuts the gallery only as far as ``block_rows`` demands.
+    """
+    n_queries, n_gallery = max(1, queries.count()), max(1, gallery.count())
+    least = math.ceil(n_queries / block_rows), math.ceil(n_gallery / block_rows)
+    wanted = min(4 * queries.sparkSession.sparkContext.defaultParallelism, math.ceil(n_queries * n_gallery / BLOCK_PAIRS))
+    cut = (math.ceil(wanted / least[1]), 1) if few_gallery_blocks else grid(n_queries, n_gallery, wanted)
+    return max(least[0], cut[0]), max(least[1], cut[1])
 
 
-def _replicated(df: DataFrame, id_col: str, own: str, other: str, n_own: int, n_other: int) -> DataFrame:
+def _copied(df: DataFrame, own: str, block, other: str, n_other: int) -> DataFrame:
     """Each row gets its own block and is repeated once per block of the other side.
 
     Columns are re-aliased so that both sides of a cogroup have their own
     attribute ids even when they are read from the same table.
     """
     df = df.select(*[F.col(c).alias(c) for c in df.columns])
-    return df.withColumn(own, F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_own)).cast("int")).withColumn(
-        other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+    return df.withColumn(own, block.cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+
+
+def meet(queries: DataFrame, gallery: DataFrame, on: str, run, schema: str, blocks: int) -> DataFrame:
+    """``run`` on the Arrow tables of every pair of blocks ``_qb``, ``_gb`` with equal ``on``."""
+    keys = [on, "_qb", "_gb"]
+    # Several partitions for each pair of blocks, so that few tasks get two of them.
+    q, g = (clustered(df, *keys, least=4 * blocks).groupBy(*keys) for df in (queries, gallery))
+    return q.cogroup(g).applyInArrow(run, schema)
+
+
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """The vectors of a list column as the rows of one matrix."""
+    column = column.combine_chunks()
+    rows = column.flatten().to_numpy(zero_copy_only=False)
+    if len(column) and (np.diff(column.offsets.to_numpy()) * len(column) != len(rows)).any():
+        raise ValueError("vectors differ in length")
+    return rows.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -56,31 +92,107 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
 
 
+def _directions(m: np.ndarray) -> np.ndarray:
+    """The unit rows in single precision; rows with missing or infinite values count as all zeros."""
+    out = np.empty(m.shape, dtype=np.float32)
+    for i in range(0, len(m), TILE[0]):
+        units = _unit_rows(m[i:i + TILE[0]].astype(np.float64))
+        out[i:i + TILE[0]] = np.where(np.isfinite(units).all(axis=1, keepdims=True), units, 0)
+    return out
+
+
+def first_copies(m: np.ndarray, k: int, within: np.ndarray | None = None) -> np.ndarray:
+    """Which rows are among the first ``k`` of all equal rows (with equal ``within``): later copies never rank among k."""
+    rows = pd.DataFrame({"row": [row.tobytes() for row in m], "within": 0 if within is None else within})
+    return (rows.groupby(["row", "within"], sort=False).cumcount() < k).to_numpy()
+
+
+def leading(group: np.ndarray, score: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+    """Positions of the ``n`` highest scores of each group, ties by smaller id."""
+    order = np.lexsort((ids, -score, group))
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    return order[place < n]
+
+
+def _pairwise(score, q: np.ndarray, g: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """``score`` of chosen pairs of rows in double precision, a bounded number of pairs at a time."""
+    parts = [score(q[rows[i:i + EXACT_PAIRS]].astype(np.float64), g[cols[i:i + EXACT_PAIRS]].astype(np.float64))
+             for i in range(0, len(rows), EXACT_PAIRS)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
+def _cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return np.divide(np.einsum("ij,ij->i", a, b), lengths, out=np.zeros(len(a)), where=lengths != 0)
+
+
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(a - b, axis=1)
+
+
+def _kth_at_least(scores: np.ndarray, k: int) -> np.ndarray | float:
+    """For each column a value that its k-th highest score reaches: the k-th highest of the best scores of runs of rows."""
+    run = max(1, min(64, len(scores) // (4 * k)))
+    runs = len(scores) // run
+    if runs < k:
+        return -np.inf
+    best = scores[:runs * run].reshape(runs, run, -1).max(axis=1)
+    return np.partition(best, runs - k, axis=0)[runs - k]
+
+
+def top_cosines(q: np.ndarray, g: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, gallery rows and cosines of each query's ``k`` most similar gallery rows, ties by smaller id.
+
+    Single precision finds the rows that may be among them; their cosines are then computed in double.
+    """
+    order = np.argsort(ids, kind="stable")
+    order = order[first_copies(g[order], k)]
+    g, ids = g[order], ids[order]
+    near_q, near_g = _directions(q), _directions(g)
+    # Both the score and the bar may be off by the rounding of a sum over all dimensions.
+    slack = np.float32(2 * (q.shape[1] + 4) * np.finfo(np.float32).eps)
+    found = []
+    for i in range(0, len(q), TILE[1]):
+        part, bar, rows, cols = near_q[i:i + TILE[1]].T, -np.inf, [], []
+        for j in range(0, len(g), TILE[0]):
+            scores = near_g[j:j + TILE[0]] @ part
+            bar = np.maximum(bar, _kth_at_least(scores, k))
+            col, row = np.divmod(np.flatnonzero(scores >= bar - slack), scores.shape[1])
+            rows.append(i + row)
+            cols.append(j + col)
+        rows, cols = np.concatenate(rows), np.concatenate(cols)
+        exact = _pairwise(_cosine, q, g, rows, cols)
+        best = leading(rows, exact, ids[cols], k)
+        found.append((rows[best], order[cols[best]], exact[best]))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
 TOPK_SCHEMA = "query_id long, ref_id long, label string, score double"
+_TOPK_ARROW = pa.schema([("query_id", pa.int64()), ("ref_id", pa.int64()), ("label", pa.string()), ("score", pa.float64())])
+
+
+def top_k_table(queries: pa.Table, gallery: pa.Table, rows: np.ndarray, cols: np.ndarray, scores: np.ndarray) -> pa.Table:
+    return pa.table([queries["query_id"].take(pa.array(rows)), gallery["ref_id"].take(pa.array(cols)),
+                     gallery["label"].take(pa.array(cols)), pa.array(scores)], schema=_TOPK_ARROW)
 
 
 def _cosine_block(k: int):
-    def run(_, queries: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
-        if len(queries) == 0 or len(gallery) == 0:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "ref_id": pd.Series([], dtype="int64"),
-                                 "label": pd.Series([], dtype="object"), "score": pd.Series([], dtype="float64")})
-        gallery = gallery.sort_values("ref_id", kind="stable").reset_index(drop=True)
-        q = _unit_rows(_matrix(queries["embedding"]))
-        g = _unit_rows(_matrix(gallery["embedding"]))
-        scores = q @ g.T
-        take = min(k, scores.shape[1])
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(len(queries)), take)
-        cols = order.reshape(-1)
-        return pd.DataFrame({
-            "query_id": queries["query_id"].to_numpy()[rows],
-            "ref_id": gallery["ref_id"].to_numpy()[cols],
-            "label": gallery["label"].to_numpy()[cols],
-            "score": scores[rows, cols],
-        })
+    def run(queries: pa.Table, gallery: pa.Table) -> pa.Table:
+        if not queries.num_rows or not gallery.num_rows:
+            return _TOPK_ARROW.empty_table()
+        return top_k_table(queries, gallery, *top_cosines(
+            matrix(queries["embedding"]), matrix(gallery["embedding"]), gallery["ref_id"].to_numpy(), k))
     return run
 
 
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query's local best rows, with their rank."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("ref_id"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "ref_id", "label", "score")
+
+
 def cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, on: str = "model",
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(query_id, rank, ref_id, label, score)``: the k most cosine-similar gallery rows per query.
@@ -90,68 +202,79 @@ def cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, on: str = "
     Cosine is computed in double and is 0 when either vector is all zeros;
     ties go to the smaller ref_id.
     """
-    qb = _blocks(queries.count(), block_rows)
-    gb = _blocks(gallery.count(), block_rows)
-    q = _replicated(queries.select("query_id", on, "embedding"), "query_id", "_qb", "_gb", qb, gb)
-    g = _replicated(gallery.select("ref_id", "label", on, "embedding"), "ref_id", "_gb", "_qb", gb, qb)
-    keys = [on, "_qb", "_gb"]
-    local = clustered(q, *keys).groupBy(*keys).cogroup(clustered(g, *keys).groupBy(*keys)).applyInPandas(
-        _cosine_block(k), TOPK_SCHEMA)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("ref_id"))
-    return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "ref_id", "label", "score")
+    qb, gb = block_counts(queries, gallery, block_rows)
+    q = _copied(queries.select("query_id", on, "embedding"), "_qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)), "_gb", gb)
+    g = _copied(gallery.select("ref_id", "label", on, "embedding"), "_gb", F.pmod(F.xxhash64("ref_id"), F.lit(gb)), "_qb", qb)
+    return ranked(meet(q, g, on, _cosine_block(k), TOPK_SCHEMA, qb * gb), k)
 
 
 VOTE_SCHEMA = "query_id long, label string, class_score double, ref_id long, weight double"
+_VOTE_ARROW = pa.schema([("query_id", pa.int64()), ("label", pa.string()), ("class_score", pa.float64()),
+                         ("ref_id", pa.int64()), ("weight", pa.float64())])
 
 
-def euclidean_distances(q: np.ndarray, g: np.ndarray, max_cells: int = 1 << 24) -> np.ndarray:
-    """Exact pairwise distances from the coordinate differences, a slab of queries at a time."""
-    out = np.empty((q.shape[0], g.shape[0]))
-    step = max(1, max_cells // max(1, g.shape[0] * max(1, g.shape[1])))
-    for i in range(0, q.shape[0], step):
-        diff = q[i:i + step, None, :] - g[None, :, :]
-        out[i:i + step] = np.sqrt((diff * diff).sum(axis=2))
-    return out
+def euclidean_distances(q: np.ndarray, g: np.ndarray) -> np.ndarray:
+    """Pairwise distances from inner products; those of close rows, which would lose digits, from the differences."""
+    lengths = (q * q).sum(axis=1)[:, None] + (g * g).sum(axis=1)
+    squares = q @ g.T
+    squares *= -2
+    squares += lengths
+    lengths *= 1e-5
+    close = np.flatnonzero(squares <= lengths)
+    np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+    squares.reshape(-1)[close] = _pairwise(_distance, q, g, *np.divmod(close, len(g)))
+    return squares
 
 
 def vote_weights(distance: np.ndarray) -> np.ndarray:
     """Pair weight from Euclidean distance: s = exp(-1.5 d); s squared above 0.5, else cubed."""
     s = np.exp(-1.5 * distance)
-    return np.where(s > 0.5, s ** 2, s ** 3)
+    return s * s * np.where(s > 0.5, 1.0, s)
 
 
 def _vote_block(top_classes: int, rows_per_class: int):
-    def run(_, queries: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
-        out = {"query_id": [], "label": [], "class_score": [], "ref_id": [], "weight": []}
-        if len(queries) and len(gallery):
-            gallery = gallery.sort_values(["label", "ref_id"], kind="stable").reset_index(drop=True)
-            w = vote_weights(euclidean_distances(_matrix(queries["embedding"]), _matrix(gallery["embedding"])))
-            labels, ref_ids, qids = gallery["label"].to_numpy(), gallery["ref_id"].to_numpy(), queries["query_id"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, labels[1:] != labels[:-1]])
-            ends = np.r_[starts[1:], len(labels)]
+    def run(queries: pa.Table, gallery: pa.Table) -> pa.Table:
+        if not queries.num_rows or not gallery.num_rows:
+            return _VOTE_ARROW.empty_table()
+        rows = gallery.select(["label", "ref_id", "_divided"]).to_pandas().sort_values(["label", "ref_id"], kind="stable")
+        labels, ids = rows["label"].to_numpy(), rows["ref_id"].to_numpy()
+        g = matrix(gallery["embedding"])[rows.index].astype(np.float64)
+        q = matrix(queries["embedding"]).astype(np.float64)
+        starts = np.flatnonzero(np.r_[True, labels[1:] != labels[:-1]])
+        ends = np.r_[starts[1:], len(labels)]
+        later_copies = ~first_copies(g, rows_per_class, np.repeat(np.arange(len(starts)), ends - starts))
+        divided = rows["_divided"].to_numpy()[starts]
+        whole = np.flatnonzero(~divided)
+        out = []
+        step = max(1, VOTE_CELLS // len(g))
+        for i in range(0, len(q), step):
+            w = vote_weights(euclidean_distances(q[i:i + step], g))
             sums = np.add.reduceat(w, starts, axis=1)
-            divided = gallery["_divided"].to_numpy()[starts]
             # A class that lies here whole and is not among the best here is not among the best anywhere.
-            wanted = np.tile(divided, (len(qids), 1))
-            whole = np.flatnonzero(~divided)
+            wanted = np.tile(divided, (len(w), 1))
             best = np.argsort(-sums[:, whole], axis=1, kind="stable")[:, :top_classes]
             np.put_along_axis(wanted, whole[best], True, axis=1)
-            for c, (s, e) in enumerate(zip(starts, ends, strict=True)):
+            w[:, later_copies] = -1
+            row, col, of = [], [], []
+            for c in np.flatnonzero(wanted.any(axis=0)):
                 asked = np.flatnonzero(wanted[:, c])
-                block = w[asked, s:e]
-                order = np.argsort(-block, axis=1, kind="stable")[:, :rows_per_class]
-                for j in range(order.shape[1]):
-                    out["query_id"].append(qids[asked])
-                    out["label"].append(np.repeat(labels[s], len(asked)))
-                    out["class_score"].append(sums[asked, c] if j == 0 else np.full(len(asked), np.nan))
-                    out["ref_id"].append(ref_ids[s + order[:, j]])
-                    out["weight"].append(block[np.arange(len(asked)), order[:, j]])
-        if not out["query_id"]:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "label": pd.Series([], dtype="object"),
-                                 "class_score": pd.Series([], dtype="float64"),
-                                 "ref_id": pd.Series([], dtype="int64"), "weight": pd.Series([], dtype="float64")})
-        return pd.DataFrame({k: np.concatenate(v) for k, v in out.items()})
+                block = w[asked, starts[c]:ends[c]]
+                kth = max(0, block.shape[1] - rows_per_class)
+                least = np.maximum(np.partition(block, kth, axis=1)[:, kth], 0)
+                # Weights that differ by rounding only are compared again below.
+                r, x = np.nonzero(block >= least[:, None] * (1 - 1e-9))
+                row.append(asked[r])
+                col.append(starts[c] + x)
+                of.append(np.full(len(r), c))
+            row, col, of = (np.concatenate(part) for part in (row, col, of))
+            weight = vote_weights(_pairwise(_distance, q, g, i + row, col))
+            group = row * len(starts) + of
+            kept = leading(group, weight, ids[col], rows_per_class)
+            once = np.diff(group[kept], prepend=-1) != 0
+            out.append((i + row[kept], col[kept], np.where(once, sums[row[kept], of[kept]], np.nan), weight[kept]))
+        row, col, class_score, weight = (np.concatenate(part) for part in zip(*out, strict=True))
+        return pa.table([queries["query_id"].take(pa.array(row)), pa.array(labels[col], pa.string()),
+                         pa.array(class_score, from_pandas=True), pa.array(ids[col]), pa.array(weight)], schema=_VOTE_ARROW)
     return run
 
 
@@ -175,15 +298,10 @@ def vote_search(queries: DataFrame, gallery: DataFrame, top_classes: int = 5, ro
     are returned, scored by their weight. A block of the gallery holds whole
     classes, so it passes on only its best ones for each query.
     """
-    qb = _blocks(queries.count(), block_rows)
-    gb = _blocks(gallery.count(), block_rows)
-    q = _replicated(queries.select("query_id", on, "embedding"), "query_id", "_qb", "_gb", qb, gb)
-    g = _by_class(gallery.select("ref_id", "label", on, "embedding"), on, gb, block_rows).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    g = g.select(*[F.col(c).alias(c) for c in g.columns])
-    keys = [on, "_qb", "_gb"]
-    local = clustered(q, *keys).groupBy(*keys).cogroup(clustered(g, *keys).groupBy(*keys)).applyInPandas(
-        _vote_block(top_classes, rows_per_class), VOTE_SCHEMA)
+    qb, gb = block_counts(queries, gallery, block_rows, few_gallery_blocks=True)
+    q = _copied(queries.select("query_id", on, "embedding"), "_qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)), "_gb", gb)
+    g = _by_class(gallery.select("ref_id", "label", on, "embedding"), on, gb, block_rows)
+    local = meet(q, _copied(g, "_gb", F.col("_gb"), "_qb", qb), on, _vote_block(top_classes, rows_per_class), VOTE_SCHEMA, qb * gb)
     scores = local.groupBy("query_id", "label").agg(F.sum("class_score").alias("class_score"))
     best_classes = scores.withColumn("_cr", F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("class_score"), F.asc("label")))).where(

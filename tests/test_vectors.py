@@ -1,12 +1,14 @@
 """Vector search: clustered search against exact search, and normalisation laws."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lunette.operators import ann
-from lunette.operators.vectors import cosine_top_k, vote_search
+from lunette.operators.vectors import BLOCK_ROWS, block_counts, cosine_top_k, euclidean_distances, top_cosines, vote_search
 from lunette.plans import vision
 
 
@@ -117,3 +119,39 @@ def test_vote_search_in_blocks_equals_a_plain_vote(spark):
         for rank, (weight, j, label) in enumerate(sorted(kept)[:5], 1):
             want[1000 + i, rank] = (j, label, round(-weight, 9))
     assert found == want
+
+
+def test_a_query_goes_once_to_each_block_of_clusters():
+    """Nine small clusters share block 0 and one large cluster fills blocks 1 and 2."""
+    first, pieces = np.array([0] * 9 + [1]), np.array([1] * 9 + [2])
+    queries = pa.table({"query_id": [7, 8], "clusters": pa.array([list(range(10)), [4]], pa.list_(pa.int32()))})
+    sent = ann._sent(queries, first, pieces).to_pylist()
+    assert [(r["query_id"], r["_gb"], r["clusters"]) for r in sent] == [(7, 0, list(range(9))), (7, 1, [9]), (7, 2, [9]), (8, 0, [4])]
+
+
+def test_distances_of_many_pairs_need_no_table_of_differences():
+    rng = np.random.default_rng(3)
+    q, g = rng.normal(size=(100, 256)), rng.normal(size=(2000, 256))
+    g[5] = q[7]
+    g[6] = q[7] + 1e-9
+    tracemalloc.start()
+    found = euclidean_distances(q, g)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * found.nbytes
+    assert found[7, 5] == 0 and np.allclose(found, [np.linalg.norm(g - row, axis=1) for row in q], rtol=1e-10, atol=0)
+
+
+def test_large_searches_copy_each_row_a_few_times(spark):
+    queries, gallery = spark.range(45_000), spark.range(187_000)
+    n_queries, n_gallery = block_counts(queries, gallery, BLOCK_ROWS)
+    assert n_queries * n_gallery >= spark.sparkContext.defaultParallelism
+    assert 45_000 * n_gallery + 187_000 * n_queries <= 8 * (45_000 + 187_000)
+
+
+def test_copies_of_the_best_vector_rank_by_id():
+    rng = np.random.default_rng(8)
+    g = np.concatenate([np.tile(rng.normal(size=(1, 16)), (5000, 1)), rng.normal(size=(5000, 16))]).astype(np.float32)
+    ids = rng.permutation(10_000)
+    rows, cols, scores = top_cosines(g[:1], g, ids, 5)
+    assert ids[cols].tolist() == np.sort(ids[:5000])[:5].tolist() and np.allclose(scores, 1) and not rows.any()
