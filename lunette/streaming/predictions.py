@@ -32,6 +32,8 @@ HISTORY_COLUMNS = ["seq", "ts", "client", "kind", "predicted_label", "confidence
                    "original_prediction"]
 REPORT_SCHEMA = ("client string, validation_seq long, n_predictions long, avg_confidence double, "
                  "avg_processing_time double, prediction_accuracy double, late boolean")
+#: Rows of a micro-batch for which each day gets one more file.
+FILE_ROWS = 4_000_000
 STATE_SCHEMA = "last_seq long, stack string, recent string"
 
 
@@ -47,7 +49,7 @@ def _history_batch(history: str, quarantine: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         checked = check_records(batch.dropDuplicates(["seq"]))
-        seq_range = checked.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        seq_range = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("rows")).first()
         if seq_range is None or seq_range["lo"] is None:
             return
         in_range = (F.col("seq") >= seq_range["lo"]) & (F.col("seq") <= seq_range["hi"])
@@ -60,7 +62,9 @@ def _history_batch(history: str, quarantine: str):
         valid = fresh.where(F.col("status") == "valid").select(
             "seq", "ts", "client", "kind", "predicted_label", F.col("_conf").alias("confidence"),
             F.col("_latency").alias("processing_time"), "original_prediction", F.to_date("ts").alias("date"))
-        valid.write.mode("append").partitionBy("date").parquet(history)
+        # One file per day unless the batch is large: later batches and readers open every file.
+        slices = math.ceil(seq_range["rows"] / FILE_ROWS)
+        valid.repartition("date", F.pmod(F.xxhash64("seq"), F.lit(slices))).write.mode("append").partitionBy("date").parquet(history)
         fresh.where(F.col("status") == "rejected").select(*HISTORY_COLUMNS, "reason").write.mode("append").parquet(
             quarantine)
         fresh.unpersist()
