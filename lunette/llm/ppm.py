@@ -34,10 +34,19 @@ BEFORE, END = 0xFE, 0xFF  # never bytes of UTF-8: the place before a text, and i
 #: Contexts up to this long are few whatever the corpus; longer ones are dealt out by their last bytes.
 SHORT = 2
 IN_MEMORY = 1 << 20
+#: Bytes of text scanned at once: every byte takes some hundred bytes of arrays.
+SCAN_BYTES = 1 << 19
+#: Distinct words or grams that a task gathers before it passes on their counts.
+GATHERED = 2_000_000
 WORD, GRAM = 0, 1
 END_WORD = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def scanned(texts: pa.Array) -> Iterator[Chunk]:
+    """The texts in runs short enough to be held with all their grams."""
+    return text_chunks(texts, SCAN_BYTES)
+
+
 def grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Every byte and text end with its ``ORDER`` preceding bytes, packed in one integer, and where texts start."""
     sizes = np.diff(chunk.bounds)
@@ -56,7 +65,7 @@ def grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 def count_training(docs: DataFrame, text: str = "text") -> DataFrame:
     """``kind, key, n``: how often each word (and text end) and each gram of ``ORDER`` + 1 bytes occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = {WORD: Tally(), GRAM: Tally()}
+        tallies = {WORD: Tally(GATHERED), GRAM: Tally(GATHERED)}
 
         def ready(last: bool = False) -> Iterator[pa.RecordBatch]:
             for kind, tally in tallies.items():
@@ -65,7 +74,7 @@ def count_training(docs: DataFrame, text: str = "text") -> DataFrame:
                                            "key": pa.array(keys.view(np.int64)), "n": pa.array(n.astype(np.int64))})
 
         for batch in batches:
-            for chunk in text_chunks(batch.column(0)):
+            for chunk in scanned(batch.column(0)):
                 tallies[WORD].add(np.concatenate([words(chunk).hash, np.full(chunk.rows, END_WORD)]))
                 tallies[GRAM].add(grams(chunk)[0])
                 yield from ready()
@@ -225,7 +234,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: s
         common_grams, gram_value, common, value = model.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for chunk in text_chunks(batch.column(0)):
+            for chunk in scanned(batch.column(0)):
                 found = words(chunk)
                 tokens = np.insert(found.hash, found.bounds[1:], END_WORD)
                 bounds = found.bounds + np.arange(chunk.rows + 1)

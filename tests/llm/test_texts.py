@@ -4,6 +4,7 @@ import math
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -222,3 +223,13 @@ def test_words_share_ids_with_their_plain_forms():
     samples += ["2×. 4÷, naïve. Ÿ. x\u00a0y. \u2028 „q“. …. a…, ñ?", None]
     want = [Tokenizer.from_file(path).encode(s or "", add_special_tokens=False).ids for s in samples]
     assert [ids.tolist() for ids in packing.WordTokenizer(path).encode(pa.array(samples))] == want
+
+
+def test_likelihood_scans_texts_in_little_memory():
+    batch = pa.array([prose(seed, 300) for seed in range(40)] * 100)
+    tracemalloc.start()
+    total = sum(len(ppm.grams(chunk)[0]) for chunk in ppm.scanned(batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == sum(len(text) + 1 for text in batch.to_pylist())
+    assert peak < 32 << 20
