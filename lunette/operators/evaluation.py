@@ -12,11 +12,13 @@ def retrieval_outcomes(queries: DataFrame, top: DataFrame, ks=(1, 3, 5)) -> Data
     ``queries`` has ``query_id, true_label``; ``top`` is a ranked result with
     at least max(ks) ranks. Queries without any gallery row miss every k.
     """
-    first_hit = top.join(queries, "query_id").where(F.col("label") == F.col("true_label")).groupBy(
-        "query_id").agg(F.min("rank").alias("_hit_rank"))
-    first = top.where(F.col("rank") == 1).select("query_id", F.col("label").alias("predicted_label"), "score")
-    out = queries.join(first, "query_id", "left").join(first_hit, "query_id", "left")
-    return out.select("query_id", "true_label", "predicted_label", "score",
+    answer = F.struct("rank", "label", "score")
+    # One row per query holds all that is asked of ``top``, so the search behind it runs once.
+    answers = top.groupBy("query_id").agg(F.sort_array(F.collect_list(answer)).alias("_top"))
+    out = queries.join(answers, "query_id", "left").withColumn(
+        "_hit_rank", F.array_min(F.filter("_top", lambda a: a["label"] == F.col("true_label"))["rank"]))
+    first = F.get("_top", F.lit(0))
+    return out.select("query_id", "true_label", first["label"].alias("predicted_label"), first["score"].alias("score"),
                       *[F.coalesce(F.col("_hit_rank") <= k, F.lit(False)).alias(f"hit_at_{k}") for k in ks])
 
 
