@@ -21,17 +21,23 @@ from pyspark.sql import functions as F
 
 from lunette.operators.joins import grid
 from lunette.operators.partitions import clustered
+from lunette.sources.tables import stored
 
 #: Most rows of either side that meet in one block.
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 98_304
 #: Fewest pairs that are worth a block of their own.
-BLOCK_PAIRS = 1 << 23
+BLOCK_PAIRS = 1 << 21
 #: Rows of the gallery and of the queries that are scored at once.
 TILE = (4096, 512)
-#: Scores held at once by the class vote.
-VOTE_CELLS = 1 << 20
+#: Most rows of either side in one block of the class vote.
+VOTE_ROWS = 32_768
+#: Weights held at once by the class vote, and gallery rows weighed at once, which fit a core's cache.
+VOTE_CELLS = 1 << 23
+VOTE_TILE = 1024
+#: Distance at which the weight of a pair steps from the square to the cube.
+VOTE_STEP = math.log(2) / 1.5
 #: Pairs whose exact scores are computed at once.
-EXACT_PAIRS = 1 << 15
+EXACT_PAIRS = 1 << 12
 
 
 def l2_normalize(df: DataFrame, col: str = "embedding") -> DataFrame:
@@ -103,8 +109,14 @@ def _directions(m: np.ndarray) -> np.ndarray:
 
 def first_copies(m: np.ndarray, k: int, within: np.ndarray | None = None) -> np.ndarray:
     """Which rows are among the first ``k`` of all equal rows (with equal ``within``): later copies never rank among k."""
-    rows = pd.DataFrame({"row": [row.tobytes() for row in m], "within": 0 if within is None else within})
-    return (rows.groupby(["row", "within"], sort=False).cumcount() < k).to_numpy()
+    rows = pd.DataFrame({"row": np.fromiter((hash(row.tobytes()) for row in m), np.int64, len(m)), "within": 0 if within is None else within})
+    first = np.ones(len(m), dtype=bool)
+    # Rows with equal hashes are compared in full, where there are more than k of them.
+    often = np.flatnonzero(rows.groupby(["row", "within"], sort=False)["row"].transform("size") > k)
+    if len(often):
+        copies = pd.DataFrame({"row": [m[i].tobytes() for i in often], "within": rows["within"].to_numpy()[often]})
+        first[often] = copies.groupby(["row", "within"], sort=False).cumcount() < k
+    return first
 
 
 def leading(group: np.ndarray, score: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
@@ -147,20 +159,27 @@ def top_cosines(q: np.ndarray, g: np.ndarray, ids: np.ndarray, k: int) -> tuple[
     Single precision finds the rows that may be among them; their cosines are then computed in double.
     """
     order = np.argsort(ids, kind="stable")
-    order = order[first_copies(g[order], k)]
     g, ids = g[order], ids[order]
-    near_q, near_g = _directions(q), _directions(g)
+    kept = np.flatnonzero(first_copies(g, k))
+    near_g = _directions(g[kept] if len(kept) < len(g) else g)
+    # A query of zeros is as similar to one row as to any other, so the first rows by id are its answer.
+    blank = ~q.any(axis=1)
+    first = kept[np.isfinite(g[kept[:64 * k]]).all(axis=1).nonzero()[0][:k]] if blank.any() else kept[:0]
+    blank &= len(first) == min(k, len(kept))
     # Both the score and the bar may be off by the rounding of a sum over all dimensions.
     slack = np.float32(2 * (q.shape[1] + 4) * np.finfo(np.float32).eps)
     found = []
     for i in range(0, len(q), TILE[1]):
-        part, bar, rows, cols = near_q[i:i + TILE[1]].T, -np.inf, [], []
-        for j in range(0, len(g), TILE[0]):
+        zeros = np.flatnonzero(blank[i:i + TILE[1]])
+        part, bar = _directions(q[i:i + TILE[1]]).T, np.full(len(q[i:i + TILE[1]]), -np.inf, dtype=np.float32)
+        bar[zeros] = np.inf
+        rows, cols = [i + np.repeat(zeros, len(first))], [np.tile(first, len(zeros))]
+        for j in range(0, len(near_g), TILE[0]):
             scores = near_g[j:j + TILE[0]] @ part
             bar = np.maximum(bar, _kth_at_least(scores, k))
             col, row = np.divmod(np.flatnonzero(scores >= bar - slack), scores.shape[1])
             rows.append(i + row)
-            cols.append(j + col)
+            cols.append(kept[j + col])
         rows, cols = np.concatenate(rows), np.concatenate(cols)
         exact = _pairwise(_cosine, q, g, rows, cols)
         best = leading(rows, exact, ids[cols], k)
@@ -208,8 +227,8 @@ def cosine_top_k(queries: DataFrame, gallery: DataFrame, k: int = 5, on: str = "
     return ranked(meet(q, g, on, _cosine_block(k), TOPK_SCHEMA, qb * gb), k)
 
 
-VOTE_SCHEMA = "query_id long, label string, class_score double, ref_id long, weight double"
-_VOTE_ARROW = pa.schema([("query_id", pa.int64()), ("label", pa.string()), ("class_score", pa.float64()),
+VOTE_SCHEMA = "query_id long, label string, least double, most double, ref_id long, weight double"
+_VOTE_ARROW = pa.schema([("query_id", pa.int64()), ("label", pa.string()), ("least", pa.float64()), ("most", pa.float64()),
                          ("ref_id", pa.int64()), ("weight", pa.float64())])
 
 
@@ -232,37 +251,97 @@ def vote_weights(distance: np.ndarray) -> np.ndarray:
     return s * s * np.where(s > 0.5, 1.0, s)
 
 
-def _vote_block(top_classes: int, rows_per_class: int):
+class RoughWeights:
+    """Pair weights in single precision, each off by a factor of at most ``1 + error``."""
+
+    def __init__(self, q: np.ndarray, g: np.ndarray):
+        self.q, self.g = q.astype(np.float32), g.astype(np.float32)
+        self.q_squares, self.g_squares = (np.einsum("ij,ij->i", m, m) for m in (self.q, self.g))
+        longest = float(self.q_squares.max()) + float(self.g_squares.max())
+        # What rounding can change in a squared distance; pairs that it would change much are computed again.
+        self.slack = (q.shape[1] + 8) * float(np.finfo(np.float32).eps) / 2 * longest
+        self.near = longest / 50 + self.slack
+        self.error = math.expm1(min(4.5 * self.slack / math.sqrt(4 * longest / 50), 100)) + 1e-5 if longest else 1e-5
+        self.usable = self.error < 0.1  # false for missing values too
+
+    def of(self, i: int, n: int) -> np.ndarray:
+        """The weights of ``n`` queries from number ``i`` with all gallery rows."""
+        q, lengths = self.q[i:i + n], self.q_squares[i:i + n, None]
+        out = np.empty((len(q), len(self.g)), dtype=np.float32)
+        for j in range(0, len(self.g), VOTE_TILE):
+            g = self.g[j:j + VOTE_TILE]
+            w = q @ g.T
+            w *= -2
+            w += lengths
+            w += self.g_squares[j:j + VOTE_TILE]
+            again = np.flatnonzero((w <= self.near) | (np.abs(w - np.float32(VOTE_STEP ** 2)) <= self.slack))
+            np.sqrt(np.maximum(w, 0, out=w), out=w)
+            w *= np.where(w > np.float32(VOTE_STEP), np.float32(-4.5), np.float32(-3))
+            np.exp(w, out=w)
+            w.reshape(-1)[again] = vote_weights(_pairwise(_distance, q, g, *np.divmod(again, len(g))))
+            out[:, j:j + VOTE_TILE] = w
+        return out
+
+
+class ExactWeights:
+    """Pair weights in double precision."""
+
+    error = 0.0
+
+    def __init__(self, q: np.ndarray, g: np.ndarray):
+        self.q, self.g = q.astype(np.float64), g.astype(np.float64)
+
+    def of(self, i: int, n: int) -> np.ndarray:
+        tiles = [vote_weights(euclidean_distances(self.q[i:i + n], self.g[j:j + VOTE_TILE])) for j in range(0, len(self.g), VOTE_TILE)]
+        return np.concatenate(tiles, axis=1)
+
+
+def _kth_per_row(weights: np.ndarray, k: int) -> np.ndarray:
+    """For each row a value that its k-th highest weight reaches, 0 if it has fewer than k."""
+    run = max(1, min(32, weights.shape[1] // (4 * k)))
+    runs = weights.shape[1] // run
+    if runs < k:
+        return np.zeros(len(weights), dtype=weights.dtype)
+    best = weights[:, :runs * run].reshape(len(weights), runs, run).max(axis=2)
+    return np.maximum(np.partition(best, runs - k, axis=1)[:, runs - k], 0)
+
+
+def _vote_block(top_classes: int, rows_per_class: int, exact: bool):
     def run(queries: pa.Table, gallery: pa.Table) -> pa.Table:
         if not queries.num_rows or not gallery.num_rows:
             return _VOTE_ARROW.empty_table()
         rows = gallery.select(["label", "ref_id", "_divided"]).to_pandas().sort_values(["label", "ref_id"], kind="stable")
         labels, ids = rows["label"].to_numpy(), rows["ref_id"].to_numpy()
-        g = matrix(gallery["embedding"])[rows.index].astype(np.float64)
-        q = matrix(queries["embedding"]).astype(np.float64)
+        g = matrix(gallery["embedding"])[rows.index]
+        q = matrix(queries["embedding"])
         starts = np.flatnonzero(np.r_[True, labels[1:] != labels[:-1]])
         ends = np.r_[starts[1:], len(labels)]
-        later_copies = ~first_copies(g, rows_per_class, np.repeat(np.arange(len(starts)), ends - starts))
+        later_copies = np.flatnonzero(~first_copies(g, rows_per_class, np.repeat(np.arange(len(starts)), ends - starts)))
         divided = rows["_divided"].to_numpy()[starts]
         whole = np.flatnonzero(~divided)
+        weights = None if exact else RoughWeights(q, g)
+        if exact or not weights.usable:
+            weights = ExactWeights(q, g)
         out = []
         step = max(1, VOTE_CELLS // len(g))
         for i in range(0, len(q), step):
-            w = vote_weights(euclidean_distances(q[i:i + step], g))
-            sums = np.add.reduceat(w, starts, axis=1)
+            w = weights.of(i, step)
+            sums = np.add.reduceat(w, starts, axis=1).astype(np.float64)
+            # Underflow hides weights below the smallest single precision number.
+            least, most = sums * (1 - weights.error), sums * (1 + weights.error) + (ends - starts) * (1e-37 if weights.error else 0)
             # A class that lies here whole and is not among the best here is not among the best anywhere.
-            wanted = np.tile(divided, (len(w), 1))
-            best = np.argsort(-sums[:, whole], axis=1, kind="stable")[:, :top_classes]
-            np.put_along_axis(wanted, whole[best], True, axis=1)
+            wanted = np.ones(sums.shape, dtype=bool)
+            if len(whole) > top_classes:
+                bar = np.partition(least[:, whole], len(whole) - top_classes, axis=1)[:, len(whole) - top_classes]
+                wanted[:, whole] = ~(most[:, whole] < bar[:, None])
             w[:, later_copies] = -1
             row, col, of = [], [], []
             for c in np.flatnonzero(wanted.any(axis=0)):
                 asked = np.flatnonzero(wanted[:, c])
                 block = w[asked, starts[c]:ends[c]]
-                kth = max(0, block.shape[1] - rows_per_class)
-                least = np.maximum(np.partition(block, kth, axis=1)[:, kth], 0)
+                bar = _kth_per_row(block, rows_per_class)
                 # Weights that differ by rounding only are compared again below.
-                r, x = np.nonzero(block >= least[:, None] * (1 - 1e-9))
+                r, x = np.nonzero(block >= (bar * (1 - 2 * weights.error - 1e-9))[:, None])
                 row.append(asked[r])
                 col.append(starts[c] + x)
                 of.append(np.full(len(r), c))
@@ -271,10 +350,11 @@ def _vote_block(top_classes: int, rows_per_class: int):
             group = row * len(starts) + of
             kept = leading(group, weight, ids[col], rows_per_class)
             once = np.diff(group[kept], prepend=-1) != 0
-            out.append((i + row[kept], col[kept], np.where(once, sums[row[kept], of[kept]], np.nan), weight[kept]))
-        row, col, class_score, weight = (np.concatenate(part) for part in zip(*out, strict=True))
-        return pa.table([queries["query_id"].take(pa.array(row)), pa.array(labels[col], pa.string()),
-                         pa.array(class_score, from_pandas=True), pa.array(ids[col]), pa.array(weight)], schema=_VOTE_ARROW)
+            scores = [np.where(once, bound[row[kept], of[kept]], np.nan) for bound in (least, most)]
+            out.append((i + row[kept], col[kept], *scores, weight[kept]))
+        row, col, least, most, weight = (np.concatenate(part) for part in zip(*out, strict=True))
+        return pa.table([queries["query_id"].take(pa.array(row)), pa.array(labels[col], pa.string()), pa.array(least, from_pandas=True),
+                         pa.array(most, from_pandas=True), pa.array(ids[col]), pa.array(weight)], schema=_VOTE_ARROW)
     return run
 
 
@@ -288,8 +368,29 @@ def _by_class(gallery: DataFrame, on: str, n_blocks: int, block_rows: int) -> Da
         "_gb": placed, "_divided": F.col("_n").isNotNull()}).drop("_n")
 
 
+def _vote(queries: DataFrame, gallery: DataFrame, top_classes: int, rows_per_class: int, top_n: int, on: str,
+          block_rows: int, exact: bool) -> DataFrame:
+    """The answers of ``vote_search``, and whether rounding leaves the best classes of the query ``sure``."""
+    # The exact search has few queries, so it is rather the gallery that is cut.
+    qb, gb = block_counts(queries, gallery, block_rows, few_gallery_blocks=not exact)
+    q = _copied(queries.select("query_id", on, "embedding"), "_qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)), "_gb", gb)
+    g = _by_class(gallery.select("ref_id", "label", on, "embedding"), on, gb, block_rows)
+    local = meet(q, _copied(g, "_gb", F.col("_gb"), "_qb", qb), on, _vote_block(top_classes, rows_per_class, exact), VOTE_SCHEMA, qb * gb)
+    # One shuffle by query serves all windows, so the blocks are compared once.
+    query, of_class = Window.partitionBy("query_id"), Window.partitionBy("query_id", "label")
+    scored = local.repartition("query_id").withColumns({c: F.sum(c).over(of_class) for c in ("least", "most")})
+    placed = scored.withColumns({
+        "_cr": F.dense_rank().over(query.orderBy(F.desc("least"), F.asc("label"))),
+        "_rr": F.row_number().over(of_class.orderBy(F.desc("weight"), F.asc("ref_id")))})
+    best = F.col("_cr") <= top_classes
+    sure = F.coalesce(F.min(F.when(best, F.col("least"))).over(query) > F.max(F.when(~best, F.col("most"))).over(query), F.lit(True))
+    rows = placed.withColumn("sure", sure).where(best & (F.col("_rr") <= rows_per_class))
+    return rows.withColumn("rank", F.row_number().over(query.orderBy(F.desc("weight"), F.asc("ref_id")))).where(
+        F.col("rank") <= top_n).select("query_id", "rank", "ref_id", "label", F.col("weight").alias("score"), "sure")
+
+
 def vote_search(queries: DataFrame, gallery: DataFrame, top_classes: int = 5, rows_per_class: int = 3,
-                top_n: int = 5, on: str = "model", block_rows: int = BLOCK_ROWS) -> DataFrame:
+                top_n: int = 5, on: str = "model", block_rows: int = VOTE_ROWS) -> DataFrame:
     """``(query_id, rank, ref_id, label, score)`` by class vote over the whole gallery.
 
     Class score: the sum of pair weights over every gallery row of the class.
@@ -297,23 +398,17 @@ def vote_search(queries: DataFrame, gallery: DataFrame, top_classes: int = 5, ro
     ``rows_per_class`` best rows (ties by ref_id); the ``top_n`` best of those
     are returned, scored by their weight. A block of the gallery holds whole
     classes, so it passes on only its best ones for each query.
+
+    Classes are first scored in single precision with a bound on the error.
+    Queries whose best classes it leaves open are searched again in double.
     """
-    qb, gb = block_counts(queries, gallery, block_rows, few_gallery_blocks=True)
-    q = _copied(queries.select("query_id", on, "embedding"), "_qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)), "_gb", gb)
-    g = _by_class(gallery.select("ref_id", "label", on, "embedding"), on, gb, block_rows)
-    local = meet(q, _copied(g, "_gb", F.col("_gb"), "_qb", qb), on, _vote_block(top_classes, rows_per_class), VOTE_SCHEMA, qb * gb)
-    scores = local.groupBy("query_id", "label").agg(F.sum("class_score").alias("class_score"))
-    best_classes = scores.withColumn("_cr", F.row_number().over(
-        Window.partitionBy("query_id").orderBy(F.desc("class_score"), F.asc("label")))).where(
-        F.col("_cr") <= top_classes).select("query_id", "label")
-    rows = local.select("query_id", "label", "ref_id", "weight").join(best_classes, ["query_id", "label"],
-                                                                      "left_semi")
-    rows = rows.withColumn("_rr", F.row_number().over(
-        Window.partitionBy("query_id", "label").orderBy(F.desc("weight"), F.asc("ref_id")))).where(
-        F.col("_rr") <= rows_per_class)
-    ranked = rows.withColumn("rank", F.row_number().over(
-        Window.partitionBy("query_id").orderBy(F.desc("weight"), F.asc("ref_id")))).where(F.col("rank") <= top_n)
-    return ranked.select("query_id", "rank", "ref_id", "label", F.col("weight").alias("score"))
+    sizes = top_classes, rows_per_class, top_n, on, block_rows
+    found = stored(_vote(queries, gallery, *sizes, exact=False), "votes")
+    unsure = found.where(~F.col("sure")).select("query_id").distinct()
+    if not unsure.isEmpty():
+        again = _vote(queries.join(unsure, "query_id", "left_semi"), gallery, *sizes, exact=True)
+        found = found.where("sure").unionByName(again)
+    return found.drop("sure")
 
 
 def pool_votes(hits: DataFrame, group_col: str = "group_id") -> DataFrame:

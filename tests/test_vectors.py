@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from lunette.operators import ann
+from lunette.operators import ann, evaluation, vectors
 from lunette.operators.vectors import BLOCK_ROWS, block_counts, cosine_top_k, euclidean_distances, top_cosines, vote_search
 from lunette.plans import vision
 
@@ -155,3 +155,50 @@ def test_copies_of_the_best_vector_rank_by_id():
     ids = rng.permutation(10_000)
     rows, cols, scores = top_cosines(g[:1], g, ids, 5)
     assert ids[cols].tolist() == np.sort(ids[:5000])[:5].tolist() and np.allclose(scores, 1) and not rows.any()
+
+
+def test_queries_of_zeros_are_answered_without_scoring_the_gallery(monkeypatch):
+    """Every cosine of such a query is 0, so all rows used to be candidates and were held at once."""
+    scored = []
+    pairwise = vectors._pairwise
+    monkeypatch.setattr(vectors, "_pairwise", lambda score, q, g, rows, cols: scored.append(len(rows)) or pairwise(score, q, g, rows, cols))
+    rng = np.random.default_rng(4)
+    q, g = np.zeros((300, 8), dtype=np.float32), rng.normal(size=(5000, 8)).astype(np.float32)
+    q[7] = g[40]
+    ids = rng.permutation(5000)
+    rows, cols, scores = top_cosines(q, g, ids, 2)
+    found = {i: ids[cols[rows == i]].tolist() for i in range(300)}
+    assert found.pop(7)[0] == ids[40] and all(best == [0, 1] for best in found.values())
+    assert sum(scored) < 10 * len(q) and (scores[rows != 7] == 0).all()
+
+
+def test_very_large_searches_copy_each_row_a_few_times(spark):
+    n_queries, n_gallery = block_counts(spark.range(270_000), spark.range(1_120_000), BLOCK_ROWS)
+    assert 270_000 * n_gallery + 1_120_000 * n_queries <= 6 * (270_000 + 1_120_000)
+
+
+def test_outcomes_run_the_search_once(spark):
+    """The search is counted by the rows that its Python stage passes on."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def search(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    answers = [(1, 1, "a", 0.9), (1, 2, "b", 0.8), (2, 1, "a", 0.7), (2, 2, "c", 0.6)]
+    top = spark.createDataFrame(answers, "query_id long, rank int, label string, score double")
+    top = top.mapInArrow(search, top.schema).repartition("query_id")
+    queries = spark.createDataFrame([(1, "b"), (2, "a"), (3, "a")], "query_id long, true_label string")
+    got = {r.query_id: tuple(r)[1:] for r in evaluation.retrieval_outcomes(queries, top).collect()}
+    assert got == {1: ("b", "a", 0.9, False, True, True), 2: ("a", "a", 0.7, True, True, True), 3: ("a", None, None, False, False, False)}
+    assert calls.value == len(answers)
+
+
+def test_classes_too_close_for_single_precision_are_ranked_exactly(spark):
+    """Six classes of one row each, whose distances to the query differ by a millionth, compete for five places."""
+    rows = [(i, f"c{i}", "m", [1.0 + 1e-6 * ((i * 5) % 6), 0.0, 0.0]) for i in range(6)]
+    gallery = spark.createDataFrame(rows, "ref_id long, label string, model string, embedding array<double>")
+    queries = spark.createDataFrame([(9, "m", [0.0, 0.0, 0.0])], "query_id long, model string, embedding array<double>")
+    found = vote_search(queries, gallery).orderBy("rank").collect()
+    assert [r.ref_id for r in found] == sorted(range(6), key=lambda i: (i * 5) % 6)[:5]
