@@ -35,9 +35,9 @@ BEFORE, END = 0xFE, 0xFF  # never bytes of UTF-8: the place before a text, and i
 SHORT = 2
 IN_MEMORY = 1 << 20
 #: Bytes of text scanned at once: every byte takes some hundred bytes of arrays.
-SCAN_BYTES = 1 << 19
+SCAN_BYTES = 1 << 18
 #: Distinct words or grams that a task gathers before it passes on their counts.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 WORD, GRAM = 0, 1
 END_WORD = np.uint64(0xFFFFFFFFFFFFFFFF)
 
