@@ -27,8 +27,10 @@ from lunette.sources.tables import stored
 BLOCK_ROWS = 98_304
 #: Fewest pairs that are worth a block of their own.
 BLOCK_PAIRS = 1 << 21
-#: Rows of the gallery and of the queries that are scored at once.
-TILE = (4096, 512)
+#: Rows of the gallery and of the queries that are scored at once, which fit a core's cache.
+TILE = (1024, 512)
+#: Queries of a block whose vectors are held as a matrix at once.
+QUERY_ROWS = 16_384
 #: Most rows of either side in one block of the class vote.
 VOTE_ROWS = 32_768
 #: Weights held at once by the class vote, and gallery rows weighed at once, which fit a core's cache.
@@ -98,23 +100,27 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
 
 
-def _directions(m: np.ndarray) -> np.ndarray:
-    """The unit rows in single precision; rows with missing or infinite values count as all zeros."""
-    out = np.empty(m.shape, dtype=np.float32)
-    for i in range(0, len(m), TILE[0]):
-        units = _unit_rows(m[i:i + TILE[0]].astype(np.float64))
+def _directions(m: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The chosen rows as unit vectors in single precision; those with missing or infinite values count as all zeros."""
+    out = np.empty((len(rows), m.shape[1]), dtype=np.float32)
+    for i in range(0, len(rows), TILE[0]):
+        units = _unit_rows(m[rows[i:i + TILE[0]]].astype(np.float64))
         out[i:i + TILE[0]] = np.where(np.isfinite(units).all(axis=1, keepdims=True), units, 0)
     return out
 
 
-def first_copies(m: np.ndarray, k: int, within: np.ndarray | None = None) -> np.ndarray:
-    """Which rows are among the first ``k`` of all equal rows (with equal ``within``): later copies never rank among k."""
-    rows = pd.DataFrame({"row": np.fromiter((hash(row.tobytes()) for row in m), np.int64, len(m)), "within": 0 if within is None else within})
+def first_copies(m: np.ndarray, k: int, within: np.ndarray | None = None, order: np.ndarray | None = None) -> np.ndarray:
+    """Which rows are among the first ``k`` of all equal rows (with equal ``within``): later copies never rank among k.
+
+    Rows are taken, and the answer is given, in the ``order`` of the given row numbers.
+    """
+    order = np.arange(len(m)) if order is None else order
+    rows = pd.DataFrame({"row": np.fromiter((hash(m[i].tobytes()) for i in order), np.int64, len(m)), "within": 0 if within is None else within})
     first = np.ones(len(m), dtype=bool)
     # Rows with equal hashes are compared in full, where there are more than k of them.
     often = np.flatnonzero(rows.groupby(["row", "within"], sort=False)["row"].transform("size") > k)
     if len(often):
-        copies = pd.DataFrame({"row": [m[i].tobytes() for i in often], "within": rows["within"].to_numpy()[often]})
+        copies = pd.DataFrame({"row": [m[i].tobytes() for i in order[often]], "within": rows["within"].to_numpy()[often]})
         first[often] = copies.groupby(["row", "within"], sort=False).cumcount() < k
     return first
 
@@ -143,14 +149,33 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.linalg.norm(a - b, axis=1)
 
 
-def _kth_at_least(scores: np.ndarray, k: int) -> np.ndarray | float:
-    """For each column a value that its k-th highest score reaches: the k-th highest of the best scores of runs of rows."""
-    run = max(1, min(64, len(scores) // (4 * k)))
-    runs = len(scores) // run
-    if runs < k:
-        return -np.inf
-    best = scores[:runs * run].reshape(runs, run, -1).max(axis=1)
-    return np.partition(best, runs - k, axis=0)[runs - k]
+def _candidates(near_q: np.ndarray, near_g: np.ndarray, k: int, slack: float, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Query and gallery rows of all pairs whose score is less than ``slack`` below the query's k-th highest.
+
+    Scores are read once, for the best of each run of gallery rows. The k-th highest of
+    these is reached by k rows, so only runs that come near it are looked into.
+    """
+    part, top = near_q.T, np.full((k, len(near_q)), -np.inf, dtype=np.float32)
+    top[:, skipped] = np.inf
+    run = max(1, min(32, min(TILE[0], len(near_g)) // (4 * k)))
+    found = []
+    for j in range(0, len(near_g), TILE[0]):
+        scores = near_g[j:j + TILE[0]] @ part
+        whole = len(scores) // run * run
+        best = scores[:whole].reshape(-1, run, len(near_q)).max(axis=1)
+        if whole < len(scores):
+            best = np.concatenate([best, scores[whole:].max(axis=0, keepdims=True)])
+        top = np.partition(np.concatenate([top, best]), len(best), axis=0)[len(best):]
+        first, row = np.nonzero(best >= top[0] - slack)
+        row, col = np.repeat(row, run), (first[:, None] * run + np.arange(run)).reshape(-1)
+        inside = col < len(scores)
+        row, col = row[inside], col[inside]
+        score = scores[col, row]
+        near = score >= top[0, row] - slack
+        found.append((row[near], j + col[near], score[near]))
+    row, col, score = (np.concatenate(part) for part in zip(*found, strict=True))
+    near = score >= top[0, row] - slack
+    return row[near], col[near]
 
 
 def top_cosines(q: np.ndarray, g: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,9 +184,8 @@ def top_cosines(q: np.ndarray, g: np.ndarray, ids: np.ndarray, k: int) -> tuple[
     Single precision finds the rows that may be among them; their cosines are then computed in double.
     """
     order = np.argsort(ids, kind="stable")
-    g, ids = g[order], ids[order]
-    kept = np.flatnonzero(first_copies(g, k))
-    near_g = _directions(g[kept] if len(kept) < len(g) else g)
+    kept = order[first_copies(g, k, order=order)]
+    near_g = _directions(g, kept)
     # A query of zeros is as similar to one row as to any other, so the first rows by id are its answer.
     blank = ~q.any(axis=1)
     first = kept[np.isfinite(g[kept[:64 * k]]).all(axis=1).nonzero()[0][:k]] if blank.any() else kept[:0]
@@ -170,20 +194,14 @@ def top_cosines(q: np.ndarray, g: np.ndarray, ids: np.ndarray, k: int) -> tuple[
     slack = np.float32(2 * (q.shape[1] + 4) * np.finfo(np.float32).eps)
     found = []
     for i in range(0, len(q), TILE[1]):
-        zeros = np.flatnonzero(blank[i:i + TILE[1]])
-        part, bar = _directions(q[i:i + TILE[1]]).T, np.full(len(q[i:i + TILE[1]]), -np.inf, dtype=np.float32)
-        bar[zeros] = np.inf
-        rows, cols = [i + np.repeat(zeros, len(first))], [np.tile(first, len(zeros))]
-        for j in range(0, len(near_g), TILE[0]):
-            scores = near_g[j:j + TILE[0]] @ part
-            bar = np.maximum(bar, _kth_at_least(scores, k))
-            col, row = np.divmod(np.flatnonzero(scores >= bar - slack), scores.shape[1])
-            rows.append(i + row)
-            cols.append(kept[j + col])
-        rows, cols = np.concatenate(rows), np.concatenate(cols)
+        asked = np.arange(i, min(i + TILE[1], len(q)))
+        zeros = np.flatnonzero(blank[asked])
+        row, col = _candidates(_directions(q, asked), near_g, k, slack, zeros)
+        rows = i + np.concatenate([np.repeat(zeros, len(first)), row])
+        cols = np.concatenate([np.tile(first, len(zeros)), kept[col]])
         exact = _pairwise(_cosine, q, g, rows, cols)
         best = leading(rows, exact, ids[cols], k)
-        found.append((rows[best], order[cols[best]], exact[best]))
+        found.append((rows[best], cols[best], exact[best]))
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
@@ -200,8 +218,9 @@ def _cosine_block(k: int):
     def run(queries: pa.Table, gallery: pa.Table) -> pa.Table:
         if not queries.num_rows or not gallery.num_rows:
             return _TOPK_ARROW.empty_table()
-        return top_k_table(queries, gallery, *top_cosines(
-            matrix(queries["embedding"]), matrix(gallery["embedding"]), gallery["ref_id"].to_numpy(), k))
+        g, ids = matrix(gallery["embedding"]), gallery["ref_id"].to_numpy()
+        parts = [queries.slice(i, QUERY_ROWS) for i in range(0, queries.num_rows, QUERY_ROWS)]
+        return pa.concat_tables([top_k_table(part, gallery, *top_cosines(matrix(part["embedding"]), g, ids, k)) for part in parts])
     return run
 
 

@@ -202,3 +202,27 @@ def test_classes_too_close_for_single_precision_are_ranked_exactly(spark):
     queries = spark.createDataFrame([(9, "m", [0.0, 0.0, 0.0])], "query_id long, model string, embedding array<double>")
     found = vote_search(queries, gallery).orderBy("rank").collect()
     assert [r.ref_id for r in found] == sorted(range(6), key=lambda i: (i * 5) % 6)[:5]
+
+
+def test_a_search_holds_one_copy_of_the_gallery():
+    rng = np.random.default_rng(6)
+    g = rng.normal(size=(30_000, 128)).astype(np.float32)
+    ids = rng.permutation(len(g))
+    tracemalloc.start()
+    rows, cols, scores = top_cosines(g[:50], g, ids, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cols.tolist() == rows.tolist() == list(range(50)) and np.allclose(scores, 1)
+    assert peak < 1.6 * g.nbytes
+
+
+def test_few_pairs_are_scored_twice(monkeypatch):
+    scored = []
+    pairwise = vectors._pairwise
+    monkeypatch.setattr(vectors, "_pairwise", lambda score, q, g, rows, cols: scored.append(len(rows)) or pairwise(score, q, g, rows, cols))
+    rng = np.random.default_rng(9)
+    q, g = (rng.normal(size=(n, 32)).astype(np.float32) for n in (700, 20_007))
+    rows, cols, scores = top_cosines(q, g, np.arange(len(g)), 5)
+    unit_q, unit_g = (m.astype(float) / np.linalg.norm(m.astype(float), axis=1, keepdims=True) for m in (q, g))
+    assert cols.reshape(-1, 5).tolist() == np.argsort(-(unit_q @ unit_g.T), axis=1)[:, :5].tolist()
+    assert sum(scored) < 6 * len(q)
