@@ -226,3 +226,25 @@ def test_few_pairs_are_scored_twice(monkeypatch):
     unit_q, unit_g = (m.astype(float) / np.linalg.norm(m.astype(float), axis=1, keepdims=True) for m in (q, g))
     assert cols.reshape(-1, 5).tolist() == np.argsort(-(unit_q @ unit_g.T), axis=1)[:, :5].tolist()
     assert sum(scored) < 6 * len(q)
+
+
+def test_pooled_votes_compare_each_pair_once(spark, monkeypatch):
+    pairs = spark.sparkContext.accumulator(0)
+    block = vectors._vote_block
+
+    def counted(*sizes):
+        run = block(*sizes)
+
+        def count(queries, gallery):
+            pairs.add(queries.num_rows * gallery.num_rows)
+            return run(queries, gallery)
+        return count
+
+    monkeypatch.setattr(vectors, "_vote_block", counted)
+    rows = [(i, f"c{i % 4}", "m", [float(i % 4), 0.01 * i]) for i in range(40)]
+    gallery = spark.createDataFrame(rows, "ref_id long, label string, model string, embedding array<float>")
+    queries = gallery.where("ref_id % 4 = 0").select(F.col("ref_id").alias("query_id"), "model", "embedding")
+    hits = vote_search(queries, gallery, top_classes=3, rows_per_class=3, top_n=3)
+    best = vectors.pool_votes(hits.withColumn("group_id", F.col("query_id") % 8)).where("is_best").collect()
+    assert {r.group_id: r.label for r in best} == {0: "c0", 4: "c0"}
+    assert pairs.value == 10 * 40
